@@ -28,14 +28,24 @@ def _digit_tables() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
+def let(value: Column, body) -> Column:
+    """Evaluates ``value`` once and passes it to ``body`` (Column -> Column).
+
+    Reusing a Column object in Python copies its expression tree, and inside
+    higher-order lambdas Spark does not share common subexpressions; binding
+    through a one-element array evaluates an expensive parse exactly once."""
+    return F.transform(F.array(value), body)[0]
+
+
+INTEGER_PATTERN = r"(?U)^\s*([+-]?[0-9]+)\s*$"
+
+
 def read_integer(col: Column) -> Column:
     """Text -> long: an optional sign and decimal digits of any script, with
     optional surrounding white space.  Anything else, or an overflow, is null."""
     src, dst = _digit_tables()
-    ascii_text = F.translate(col, src, dst)
-    ok = ascii_text.rlike(r"(?U)^\s*[+-]?[0-9]+\s*$")
-    digits = F.regexp_extract(ascii_text, r"(?U)^\s*([+-]?[0-9]+)\s*$", 1)
-    return F.when(ok, digits.try_cast("long"))
+    digits = F.regexp_extract(F.translate(col, src, dst), INTEGER_PATTERN, 1)
+    return F.nullif(digits, F.lit("")).try_cast("long")
 
 
 def parse_object(text: Column) -> Column:
@@ -48,15 +58,16 @@ def parse_object(text: Column) -> Column:
 def dedup_entries(obj: Column) -> Column:
     """Entries of a parsed object with each repeated key once: its last value
     at its first position (the way a JSON object is read into a dictionary)."""
-    entries = F.map_entries(obj)
-    keys = F.array_distinct(F.transform(entries, lambda e: e["key"]))
-    return F.transform(
-        keys,
-        lambda k: F.struct(
-            k.alias("key"),
-            F.try_element_at(F.filter(entries, lambda e: e["key"] == k), F.lit(-1))["value"].alias("value"),
-        ),
-    )
+    def from_entries(entries):
+        keys = F.array_distinct(F.transform(entries, lambda e: e["key"]))
+        return F.transform(
+            keys,
+            lambda k: F.struct(
+                k.alias("key"),
+                F.try_element_at(F.filter(entries, lambda e: e["key"] == k), F.lit(-1))["value"].alias("value"),
+            ),
+        )
+    return let(F.map_entries(obj), from_entries)
 
 
 def last_value(obj: Column, key: str) -> Column:

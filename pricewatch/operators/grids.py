@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewatch.functions.text import (
-    ENTRIES, MAP_SS, dedup_entries, has_key, is_array_text, is_object_text, last_value, parse_object, read_integer,
+    ENTRIES, MAP_SS, dedup_entries, has_key, is_array_text, is_object_text, last_value, let, parse_object,
+    read_integer,
 )
 
 WRAPPED_PRODUCTS = ("sticker", "multi")
@@ -24,85 +25,90 @@ def _empty_entries() -> Column:
     return F.array().cast(ENTRIES)
 
 
-def grid_kind(body: Column) -> tuple[Column, Column, Column]:
-    """(json_ok, grid_kind, grid text) of a response body."""
-    top = parse_object(body)
-    json_ok = top.isNotNull()
-    tbody = F.from_json(last_value(top, "tbody"), MAP_SS)
-    grid_text = last_value(tbody, "body")
-    kind = (F.when(~json_ok | tbody.isNull() | ~has_key(tbody, "body"), F.lit("missing"))
-            .when(is_object_text(grid_text), F.lit("object"))
-            .when(is_array_text(grid_text), F.lit("array"))
-            .otherwise(F.lit("other")))
-    return json_ok, kind, grid_text
+# A leaf cell read in one pass: strings unquoted, numbers as text, null or
+# missing as null.  Key presence (price2) is checked separately.
+LEAF = T.StructType([T.StructField(n, T.StringType())
+                     for n in ("s_id", "t_id", "price", "price2", "irokazu_id", "tax", "tax2")])
+WRAPPER = T.StructType([T.StructField("1", T.StringType())])
+
+
+def with_grid(responses: DataFrame, body: str = "body") -> DataFrame:
+    """Adds json_ok, grid_kind and _grid (the tbody.body text)."""
+    return (responses
+            .withColumn("_top", parse_object(F.col(body)))
+            .withColumn("json_ok", F.col("_top").isNotNull())
+            .withColumn("_tbody", F.from_json(last_value(F.col("_top"), "tbody"), MAP_SS))
+            .withColumn("_grid", last_value(F.col("_tbody"), "body"))
+            .withColumn("grid_kind",
+                        F.when(~F.col("json_ok") | F.col("_tbody").isNull() | ~has_key(F.col("_tbody"), "body"),
+                               F.lit("missing"))
+                        .when(is_object_text(F.col("_grid")), F.lit("object"))
+                        .when(is_array_text(F.col("_grid")), F.lit("array"))
+                        .otherwise(F.lit("other")))
+            .drop("_top", "_tbody"))
 
 
 def grid_cells(kind: Column, grid_text: Column, wrapped: Column) -> Column:
     """array<struct> of every (quantity, lead time) pair whose quantity value is
     an object, in first-appearance order, with the leaf fields as text."""
-    grid = F.when(kind == "object", F.from_json(grid_text, MAP_SS))
-    quantities = F.coalesce(dedup_entries(grid), _empty_entries())
+    quantities = F.coalesce(dedup_entries(F.when(kind == "object", F.from_json(grid_text, MAP_SS))),
+                            _empty_entries())
 
     def per_quantity(q, qi):
-        leads = F.when(is_object_text(q["value"]), F.from_json(q["value"], MAP_SS))
-        entries = F.coalesce(dedup_entries(leads), _empty_entries())
-        return F.transform(entries, lambda e, li: F.struct(
+        leads = F.coalesce(dedup_entries(F.when(is_object_text(q["value"]), F.from_json(q["value"], MAP_SS))),
+                           _empty_entries())
+        return F.transform(leads, lambda e, li: F.struct(
             q["key"].alias("qty_key"), e["key"].alias("lead_key"),
             (qi + 1).alias("q_pos"), (li + 1).alias("l_pos"), e["value"].alias("cell")))
 
     pairs = F.flatten(F.transform(quantities, per_quantity))
 
     def leaf(c):
-        cell_obj = F.when(is_object_text(c["cell"]), F.from_json(c["cell"], MAP_SS))
-        one_text = last_value(cell_obj, "1")
-        has_one = is_object_text(one_text)
-        obj = F.when(wrapped, F.when(has_one, F.from_json(one_text, MAP_SS))).otherwise(cell_obj)
-        return F.struct(
-            c["qty_key"].alias("qty_key"), c["lead_key"].alias("lead_key"),
-            c["q_pos"].alias("q_pos"), c["l_pos"].alias("l_pos"),
-            is_object_text(c["cell"]).alias("is_obj"), has_one.alias("has_one"),
-            last_value(obj, "s_id").alias("s_id"), last_value(obj, "t_id").alias("t_id"),
-            last_value(obj, "price").alias("price"), last_value(obj, "price2").alias("price2"),
-            has_key(obj, "price2").alias("has_price2"),
-            last_value(obj, "irokazu_id").alias("irokazu_id"),
-            last_value(obj, "tax").alias("tax"), last_value(obj, "tax2").alias("tax2"),
-        )
+        leaf_text = F.when(wrapped, F.from_json(c["cell"], WRAPPER)["1"]).otherwise(c["cell"])
+
+        def fields(t):
+            keys = F.json_object_keys(t)
+            return let(F.from_json(t, LEAF), lambda v: F.struct(
+                c["qty_key"].alias("qty_key"), c["lead_key"].alias("lead_key"),
+                c["q_pos"].alias("q_pos"), c["l_pos"].alias("l_pos"),
+                is_object_text(c["cell"]).alias("is_obj"), is_object_text(t).alias("has_one"),
+                v["s_id"].alias("s_id"), v["t_id"].alias("t_id"), v["price"].alias("price"),
+                v["price2"].alias("price2"),
+                F.coalesce(F.array_contains(keys, "price2"), F.lit(False)).alias("has_price2"),
+                v["irokazu_id"].alias("irokazu_id"), v["tax"].alias("tax"), v["tax2"].alias("tax2")))
+        return let(leaf_text, fields)
 
     return F.transform(pairs, leaf)
 
 
 def with_integers(cells: Column) -> Column:
-    """Adds set, day, price_n, price2_n (integers read from text) and valid."""
-    def add(c):
-        set_ = read_integer(c["qty_key"])
-        day = read_integer(c["lead_key"])
-        price = read_integer(c["price"])
-        price2 = read_integer(c["price2"])
-        ok = (set_.isNotNull() & day.isNotNull() & price.isNotNull() & c["has_price2"]
-              & (c["price2"].isNull() | price2.isNotNull()))
-        return c.withField("set", set_).withField("day", day).withField("price_n", price).withField(
-            "price2_n", price2).withField("cell_ok", F.coalesce(ok, F.lit(False)))
-    return F.transform(cells, add)
+    """Adds set, day, price_n, price2_n (integers read from text) and cell_ok."""
+    typed = F.transform(cells, lambda c: c.withField("set", read_integer(c["qty_key"]))
+                        .withField("day", read_integer(c["lead_key"]))
+                        .withField("price_n", read_integer(c["price"]))
+                        .withField("price2_n", read_integer(c["price2"])))
+    return F.transform(typed, lambda c: c.withField("cell_ok", F.coalesce(
+        c["set"].isNotNull() & c["day"].isNotNull() & c["price_n"].isNotNull() & c["has_price2"]
+        & (c["price2"].isNull() | c["price2_n"].isNotNull()), F.lit(False))))
 
 
 def parse_grids(responses: DataFrame, product_col: str = "product") -> DataFrame:
     """Adds json_ok, grid_kind and cells (typed, validated) to each response."""
-    json_ok, kind, grid_text = grid_kind(F.col("body"))
     wrapped = F.col(product_col).isin(*WRAPPED_PRODUCTS)
-    return (responses
-            .withColumn("json_ok", json_ok)
-            .withColumn("grid_kind", kind)
-            .withColumn("cells", with_integers(grid_cells(F.col("grid_kind"), grid_text, wrapped))))
+    return (with_grid(responses)
+            .withColumn("cells", with_integers(grid_cells(F.col("grid_kind"), F.col("_grid"), wrapped)))
+            .drop("_grid"))
 
 
 def response_grid_summary(responses: DataFrame) -> DataFrame:
     """Per response: json_ok, grid_kind, n_quantities, n_cells (object cells)."""
-    json_ok, kind, grid_text = grid_kind(F.col("body"))
-    df = responses.select("response_id", json_ok.alias("json_ok"), kind.alias("grid_kind"), grid_text.alias("g"))
-    grid = F.when(F.col("grid_kind") == "object", F.from_json(F.col("g"), MAP_SS))
+    df = with_grid(responses.select("response_id", "body"))
+    grid = F.when(F.col("grid_kind") == "object", F.from_json(F.col("_grid"), MAP_SS))
     n_q = F.coalesce(F.size(F.array_distinct(F.map_keys(grid))), F.lit(0))
-    cells = grid_cells(F.col("grid_kind"), F.col("g"), F.lit(False))
-    n_cells = F.size(F.filter(cells, lambda c: c["is_obj"]))
+    quantities = F.coalesce(dedup_entries(grid), _empty_entries())
+    n_cells = F.aggregate(quantities, F.lit(0), lambda acc, q: acc + F.coalesce(let(
+        F.when(is_object_text(q["value"]), F.from_json(q["value"], MAP_SS)),
+        lambda m: F.size(F.filter(dedup_entries(m), lambda e: is_object_text(e["value"])))), F.lit(0)))
     return df.select("response_id", "json_ok", "grid_kind", n_q.cast("int").alias("n_quantities"),
                      n_cells.cast("int").alias("n_cells"))
 

@@ -21,8 +21,11 @@ def _resolved():
 def accepted_cells(classified: DataFrame, products) -> DataFrame:
     """One row per cell of accepted responses of the given products; the cell
     struct is ``c`` and its 1-based position in the response is ``cell_no``."""
-    return (classified.filter(F.col("accepted") & F.col("product").isin(*products))
-            .select("*", F.posexplode("cells").alias("cell_no", "c"))
+    # The acceptance test goes into the generator rather than a filter: a
+    # filter on it would be pushed below the projection that parses the grid
+    # and repeat that parse.
+    return (classified.filter(F.col("product").isin(*products))
+            .select("*", F.posexplode(F.when(F.col("accepted"), F.col("cells"))).alias("cell_no", "c"))
             .withColumn("cell_no", F.col("cell_no") + 1)
             .drop("cells"))
 
@@ -124,10 +127,11 @@ def number_rows(rows: DataFrame, classified_accepted: DataFrame) -> DataFrame:
 def crawl_prices(counted_classified: DataFrame, product: str) -> DataFrame:
     """Numbered price rows of one production product over counted responses:
     run_id, response_id, idx and the 18 fields."""
-    acc = counted_classified.filter(F.col("accepted") & (F.col("product") == product))
-    cells = accepted_cells(acc, [product])
+    mine = counted_classified.filter(F.col("product") == product)
+    cells = accepted_cells(mine, [product])
     rows = cells.select("run_id", "response_id", "cell_no", *ROW_BUILDERS[product]())
-    numbered = number_rows(rows, acc)
+    # Rejected responses carry n_cells = 0, so they shift no offsets.
+    numbered = number_rows(rows, mine)
     return numbered.select("run_id", "response_id", "idx", *PRICE_ROW_COLUMNS)
 
 
@@ -148,7 +152,9 @@ def crawl_summary(runs: DataFrame, all_classified: DataFrame, counted_classified
 
 
 def reject_report(runs: DataFrame, counted_classified: DataFrame) -> DataFrame:
-    rej = counted_classified.filter(~F.col("accepted")).select("run_id", "reason")
-    return (rej.join(runs.select("run_id", "line_id", F.to_date("started_at").alias("crawl_date")), "run_id")
-            .groupBy("line_id", "crawl_date", "reason")
-            .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("run_id").alias("runs")))
+    rej = counted_classified.select("run_id", "reason")
+    rejected = F.col("reason").isNotNull()
+    g = (rej.join(runs.select("run_id", "line_id", F.to_date("started_at").alias("crawl_date")), "run_id")
+         .groupBy("line_id", "crawl_date", "reason")
+         .agg(F.count_if(rejected).alias("n"), F.count_distinct(F.when(rejected, F.col("run_id"))).alias("runs")))
+    return g.filter(F.col("n") > 0)

@@ -16,15 +16,26 @@ from pricewatch.operators import combinations as C
 from pricewatch.operators import normalize as N
 from pricewatch.operators import responses as R
 from pricewatch.sources.pages import page_options
+from pricewatch.session import work_dir
 from pricewatch.sources.tables import Tables
 
 
 class CrawlInputs:
     """Input tables of one folder and the frames derived from them."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, materialize: bool = True):
         self.spark = spark
         self.t = Tables(spark, base_dir)
+        self.materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Writes an intermediate once to the shared checkpoint folder, so the
+        several outputs built on it read it instead of re-parsing responses,
+        and a lost executor costs a re-read rather than a re-parse."""
+        if not self.materialize:
+            return df
+        work_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -50,12 +61,12 @@ class CrawlInputs:
     @cached_property
     def classified(self) -> DataFrame:
         """Every response, classified."""
-        return R.classify_responses(self.responses, self.lines, self.opts)
+        return self._keep(R.classify_responses(self.responses, self.lines, self.opts).drop("body"))
 
     @cached_property
     def counted(self) -> DataFrame:
         """Counted responses only (one per run and request), classified."""
-        return R.classify_responses(R.counted(self.responses), self.lines, self.opts)
+        return self._keep(R.classify_responses(R.counted(self.responses), self.lines, self.opts).drop("body"))
 
     def crawl_prices(self, product: str) -> DataFrame:
         return N.crawl_prices(self.counted, product)

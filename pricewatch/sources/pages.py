@@ -14,9 +14,11 @@ Dimensions written:
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -183,6 +185,10 @@ def _parse_batches(batches):
         yield out
 
 
+# Executors receive the parser by value, so they need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def page_options(pages: DataFrame, lines: DataFrame) -> DataFrame:
     """All option rows of status-200 pages of seal, sticker and multi lines.
 
