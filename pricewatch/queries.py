@@ -523,3 +523,58 @@ def query_tables(spark: SparkSession, base_dir: str, sql: str = DEFAULT_REPORT_S
     """Runs a caller's SQL (with optional named parameters) over the price tables."""
     register_price_tables(spark, base_dir)
     return spark.sql(sql, args=args)
+
+
+# -- jobs with outputs ----------------------------------------------------------------------------
+def write_snapshot(spark, base_dir):
+    """Each production run's keyed JSON snapshot: run_id, file_name, content, n_rows."""
+    from pricewatch.plans.snapshots import snapshot_contents
+
+    ci = CrawlInputs(spark, base_dir)
+    return snapshot_contents(ci.union_batches(), ci.runs, ci.lines)
+
+
+def snapshot_roundtrip(spark, base_dir):
+    """Writes every snapshot to a fresh landing folder, reads each back with the
+    snapshot scanner and compares the two multisets of rows per run."""
+    from pricewatch.plans.snapshots import read_snapshots, snapshot_contents, write_snapshots
+    from pricewatch.session import new_job_dir
+
+    ci = CrawlInputs(spark, base_dir)
+    rows = ci.union_batches().select("run_id", "idx", *PRICE_ROW_COLUMNS)
+    contents = snapshot_contents(rows, ci.runs, ci.lines).checkpoint()
+    folder = new_job_dir(spark, "snapshots")
+    write_snapshots(contents, folder)
+    back = S.scan_rows(S.with_entries(read_snapshots(spark, folder)), keep=("file_key",))
+    back = back.join(contents.select("run_id", F.col("file_name").alias("file_key")), "file_key")
+    row = F.to_json(F.struct("idx", *PRICE_ROW_COLUMNS), {"ignoreNullFields": "false"})
+    w = rows.groupBy("run_id", row.alias("r")).agg(F.count(F.lit(1)).alias("nw"))
+    r = back.groupBy("run_id", row.alias("r")).agg(F.count(F.lit(1)).alias("nr"))
+    cmp = (w.join(r, ["run_id", "r"], "full")
+           .groupBy("run_id")
+           .agg(F.sum(F.coalesce("nw", F.lit(0))).alias("rows_written"),
+                F.sum(F.coalesce("nr", F.lit(0))).alias("rows_read"),
+                F.bool_and(F.coalesce("nw", F.lit(0)) == F.coalesce("nr", F.lit(0))).alias("same")))
+    return contents.select("run_id").join(cmp, "run_id", "left").select(
+        "run_id", F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written"),
+        F.coalesce("rows_read", F.lit(0)).cast("long").alias("rows_read"), F.coalesce("same", F.lit(False)).alias("same"))
+
+
+def verify_row_counts(spark, base_dir):
+    """Refreshes every target table into a fresh warehouse and reports the
+    expected, staged and published row counts."""
+    from pricewatch.plans.register import register_snapshots
+    from pricewatch.session import new_job_dir
+
+    t = Tables(spark, base_dir)
+    return register_snapshots(spark, t.snapshot_files, t.product_lines, new_job_dir(spark, "warehouse"),
+                              strict=False)
+
+
+def append_history(spark, base_dir):
+    """The history after appending the fixed-option crawl's rows: every
+    (line, day) the crawl covers is replaced by the new rows."""
+    new = CrawlInputs(spark, base_dir).fixed_seal_rows().select(*HISTORY_COLUMNS)
+    keys = new.select("line_id", "start_date").distinct()
+    kept = _history(spark, base_dir).join(keys, ["line_id", "start_date"], "left_anti").select(*HISTORY_COLUMNS)
+    return kept.unionByName(new)
