@@ -578,3 +578,43 @@ def append_history(spark, base_dir):
     keys = new.select("line_id", "start_date").distinct()
     kept = _history(spark, base_dir).join(keys, ["line_id", "start_date"], "left_anti").select(*HISTORY_COLUMNS)
     return kept.unionByName(new)
+
+
+# -- streams -------------------------------------------------------------------------------------------
+def stream_price_alerts(spark, base_dir):
+    """Runs the streaming change job over the history table's files and returns
+    the alerts it keeps, for every day after the first."""
+    from pricewatch.session import new_job_dir
+    from pricewatch.streaming.alerts import read_alerts, stream_alerts
+
+    out = stream_alerts(spark, base_dir, new_job_dir(spark, "stream-alerts"))
+    return read_alerts(spark, out)
+
+
+def stream_flatten_responses(spark, base_dir):
+    from pricewatch.session import new_job_dir
+    from pricewatch.streaming.crawl import read_rows, stream_responses
+
+    t = Tables(spark, base_dir)
+    outs = stream_responses(spark, base_dir, t.option_pages, t.product_lines, t.crawl_runs,
+                            new_job_dir(spark, "stream-crawl"))
+    return read_rows(spark, outs["rows"])
+
+
+def stream_crawl_summary(spark, base_dir):
+    from pricewatch.session import new_job_dir
+    from pricewatch.streaming.crawl import read_summary, stream_responses
+
+    t = Tables(spark, base_dir)
+    outs = stream_responses(spark, base_dir, t.option_pages, t.product_lines, t.crawl_runs,
+                            new_job_dir(spark, "stream-crawl"))
+    return read_summary(spark, outs["summary"])
+
+
+def stream_register_snapshots(spark, base_dir):
+    from pricewatch.session import new_job_dir
+    from pricewatch.streaming.register import published_rows, stream_register
+
+    t = Tables(spark, base_dir)
+    outs = stream_register(spark, base_dir, t.snapshot_files, t.product_lines, new_job_dir(spark, "stream-register"))
+    return published_rows(spark, outs["warehouse"])
