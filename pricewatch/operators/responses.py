@@ -94,10 +94,12 @@ def classify_responses(responses: DataFrame, lines: DataFrame, opts: DataFrame)
     """One row per response: ids, product, crawl attributes, cells, reason,
     accepted and n_cells.  Responses of unknown lines keep a null product and
     are rejected as 'lookup' when they parse."""
-    df = with_product(responses, lines)
+    # Grids are parsed before any shuffle, in the scan's own partitions, and
+    # the raw body is dropped straight after: the label joins that follow move
+    # parsed cells, never the JSON text.
+    df = parse_grids(with_product(responses, lines)).drop("body")
     df = decode_request(df)
     df = attach_labels(df, opts)
-    df = parse_grids(df)
     reason = quarantine_reason()
     return (df.withColumn("reason", F.when(F.col("product").isNull() & reason.isNull(), F.lit("lookup")).otherwise(reason))
             .withColumn("accepted", F.col("reason").isNull())
@@ -117,7 +119,11 @@ def counted(responses: DataFrame) -> DataFrame:
     crawl_ts, ties to the greatest response_id; retries and late copies drop out.
 
     Applied to the raw responses before any parsing, so only counted bodies are
-    decoded.  The window key (run, request) is fine-grained: no task ever holds
-    more than one combination's copies, however large a run is."""
-    w = Window.partitionBy("run_id", "request_body").orderBy(F.col("crawl_ts").desc(), F.col("response_id").desc())
-    return responses.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    decoded.  The choice is made on the narrow key columns with a partially
+    aggregated maximum (the key is fine-grained, so no task holds more than one
+    combination's copies); the chosen ids are then semi-joined back, which
+    adaptive execution broadcasts while the id set is small and sort-merges
+    when it is not."""
+    best = (responses.groupBy("run_id", "request_body")
+            .agg(F.max(F.struct("crawl_ts", "response_id"))["response_id"].alias("response_id")))
+    return responses.join(best.select("response_id"), "response_id", "left_semi")

@@ -16,7 +16,7 @@ from pricewatch.operators import combinations as C
 from pricewatch.operators import normalize as N
 from pricewatch.operators import responses as R
 from pricewatch.sources.pages import page_options
-from pricewatch.session import work_dir
+from pricewatch.session import spread, work_dir
 from pricewatch.sources.tables import Tables
 
 
@@ -47,7 +47,7 @@ class CrawlInputs:
 
     @cached_property
     def pages(self) -> DataFrame:
-        return self.t.option_pages
+        return spread(self.t.option_pages)
 
     @cached_property
     def responses(self) -> DataFrame:
@@ -55,18 +55,19 @@ class CrawlInputs:
 
     @cached_property
     def opts(self) -> DataFrame:
-        """Parsed options of every status-200 page of seal, sticker and multi lines."""
-        return page_options(self.pages, self.lines)
+        """Parsed options of every status-200 page of seal, sticker and multi
+        lines, parsed once per job and shared by every step that needs them."""
+        return self._keep(page_options(self.pages, self.lines))
 
     @cached_property
     def classified(self) -> DataFrame:
         """Every response, classified."""
-        return self._keep(R.classify_responses(self.responses, self.lines, self.opts).drop("body"))
+        return self._keep(R.classify_responses(spread(self.responses), self.lines, self.opts))
 
     @cached_property
     def counted(self) -> DataFrame:
         """Counted responses only (one per run and request), classified."""
-        return self._keep(R.classify_responses(R.counted(self.responses), self.lines, self.opts).drop("body"))
+        return self._keep(R.classify_responses(spread(R.counted(self.responses)), self.lines, self.opts))
 
     def crawl_prices(self, product: str) -> DataFrame:
         return N.crawl_prices(self.counted, product)

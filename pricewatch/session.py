@@ -56,3 +56,18 @@ def new_job_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df, factor: int = 2):
+    """Spreads a small, CPU-heavy input over every core.
+
+    A scan yields one task per file split; a table stored as a few large row
+    groups would leave most cores idle while its rows are parsed.  When the
+    scan has fewer partitions than the cluster's parallelism, the rows are
+    redistributed round-robin; a large table already has enough splits and is
+    left as it is, so no shuffle is added at scale."""
+    sc = df.sparkSession.sparkContext
+    target = sc.defaultParallelism * factor
+    if df.rdd.getNumPartitions() < sc.defaultParallelism:
+        return df.repartition(target)
+    return df
