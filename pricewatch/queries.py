@@ -162,7 +162,8 @@ def seal_combinations(spark, base_dir):
     return C.seal_combinations(_opts(spark, base_dir))[0]
 
 
-def seal_combination_rejects(spark, base_dir):
+def unknown_seal_groups(spark, base_dir):
+    """Seal paper groups on option pages that the seal paper table lacks."""
     return C.seal_combinations(_opts(spark, base_dir))[1]
 
 
@@ -332,7 +333,8 @@ def scan_snapshots(spark, base_dir):
     return S.scan_rows(S.with_entries(_files(spark, base_dir))).drop("pos")
 
 
-def snapshot_malformed(spark, base_dir):
+def malformed_snapshots(spark, base_dir):
+    """Landed snapshot files that are not one JSON object of row objects."""
     return S.malformed_files(S.with_entries(_files(spark, base_dir)))
 
 
@@ -488,7 +490,7 @@ def expire_history(spark, base_dir, cutoff=None):
     return H.expire(hist, cutoff)
 
 
-def all_day_alerts(spark, base_dir):
+def alert_history(spark, base_dir):
     """The alerts of every day after the first, tagged with alert_date."""
     diffs = H.all_day_diffs(_history(spark, base_dir))
     first = _history(spark, base_dir).agg(F.min("start_date").alias("d0"))
