@@ -34,17 +34,15 @@ WRAPPER = T.StructType([T.StructField("1", T.StringType())])
 
 def with_grid(responses: DataFrame, body: str = "body") -> DataFrame:
     """Adds json_ok, grid_kind and _grid (the tbody.body text)."""
-    return (responses
-            .withColumn("_top", parse_object(F.col(body)))
-            .withColumn("json_ok", F.col("_top").isNotNull())
-            .withColumn("_tbody", F.from_json(last_value(F.col("_top"), "tbody"), MAP_SS))
-            .withColumn("_grid", last_value(F.col("_tbody"), "body"))
-            .withColumn("grid_kind",
-                        F.when(~F.col("json_ok") | F.col("_tbody").isNull() | ~has_key(F.col("_tbody"), "body"),
-                               F.lit("missing"))
-                        .when(is_object_text(F.col("_grid")), F.lit("object"))
-                        .when(is_array_text(F.col("_grid")), F.lit("array"))
-                        .otherwise(F.lit("other")))
+    top = responses.withColumn("_top", parse_object(F.col(body)))
+    tb = top.withColumns({"json_ok": F.col("_top").isNotNull(),
+                          "_tbody": F.from_json(last_value(F.col("_top"), "tbody"), MAP_SS)})
+    kind = (F.when(~F.col("json_ok") | F.col("_tbody").isNull() | ~has_key(F.col("_tbody"), "body"), F.lit("missing"))
+            .when(is_object_text(F.col("_grid")), F.lit("object"))
+            .when(is_array_text(F.col("_grid")), F.lit("array"))
+            .otherwise(F.lit("other")))
+    return (tb.withColumn("_grid", last_value(F.col("_tbody"), "body"))
+            .withColumn("grid_kind", kind)
             .drop("_top", "_tbody"))
 
 

@@ -35,18 +35,23 @@ def resolve_prices(classified: DataFrame) -> DataFrame:
     return cells.select("response_id", *_resolved(), F.col("c.price2_n").isNotNull().alias("has_campaign"))
 
 
-def _row(oid1, oid2, oid3, shape, size, color, path, is_variable, pid):
-    return [
-        F.lit(21).cast("long").alias("yid"), oid1.cast("long").alias("oid1"), F.lit(oid2).cast("long").alias("oid2"),
-        oid3.cast("long").alias("oid3"), F.lit(1).cast("long").alias("oid4"), shape.cast("long").alias("shape"),
-        size.alias("size"), color.cast("long").alias("color"), path.cast("string").alias("path"),
-        F.lit(is_variable).alias("is_variable"), pid.cast("long").alias("pid"), F.lit(0).cast("long").alias("weight"),
-        F.col("c.day").alias("day"), F.col("c.set").alias("set"),
-        F.coalesce(F.col("c.price2_n"), F.col("c.price_n")).alias("List_price"),
-        F.col("c.price_n").alias("campaign_price"),
-        F.coalesce(F.col("c.price2_n"), F.col("c.price_n")).alias("Actual_price"),
-        F.to_date("crawl_ts").alias("start_date"),
-    ]
+def _row(oid1, oid2, oid3, shape, size, color, path, is_variable, pid) -> dict:
+    """The 18 fields of a production row as name -> expression."""
+    return {
+        "yid": F.lit(21).cast("long"), "oid1": oid1.cast("long"), "oid2": F.lit(oid2).cast("long"),
+        "oid3": oid3.cast("long"), "oid4": F.lit(1).cast("long"), "shape": shape.cast("long"),
+        "size": size, "color": color.cast("long"), "path": path.cast("string"),
+        "is_variable": F.lit(is_variable), "pid": pid.cast("long"), "weight": F.lit(0).cast("long"),
+        "day": F.col("c.day"), "set": F.col("c.set"),
+        "List_price": F.coalesce(F.col("c.price2_n"), F.col("c.price_n")),
+        "campaign_price": F.col("c.price_n"),
+        "Actual_price": F.coalesce(F.col("c.price2_n"), F.col("c.price_n")),
+        "start_date": F.to_date("crawl_ts"),
+    }
+
+
+def _named(row: dict) -> list:
+    return [row[name].alias(name) for name in PRICE_ROW_COLUMNS]
 
 
 def seal_row():
@@ -75,7 +80,7 @@ ROW_BUILDERS = {"seal": seal_row, "sticker": sticker_row, "multi": multi_row}
 def normalize(classified: DataFrame, product: str, keep=("response_id",)) -> DataFrame:
     """Accepted cells of one production product -> the 18-field price row."""
     cells = accepted_cells(classified, [product])
-    return cells.select(*keep, *ROW_BUILDERS[product]())
+    return cells.select(*keep, *_named(ROW_BUILDERS[product]()))
 
 
 def normalize_history(classified: DataFrame, keep=("response_id",)) -> DataFrame:
@@ -124,15 +129,32 @@ def number_rows(rows: DataFrame, classified_accepted: DataFrame) -> DataFrame:
             .drop("offset"))
 
 
-def crawl_prices(counted_classified: DataFrame, product: str) -> DataFrame:
-    """Numbered price rows of one production product over counted responses:
-    run_id, response_id, idx and the 18 fields."""
-    mine = counted_classified.filter(F.col("product") == product)
-    cells = accepted_cells(mine, [product])
-    rows = cells.select("run_id", "response_id", "cell_no", *ROW_BUILDERS[product]())
+def production_row() -> list[F.Column]:
+    """The 18-field row of any production product, chosen by its product."""
+    built = {p: f() for p, f in ROW_BUILDERS.items()}
+    out = []
+    for name in PRICE_ROW_COLUMNS:
+        expr = None
+        for p, cols in built.items():
+            col = cols[name]
+            expr = F.when(F.col("product") == p, col) if expr is None else expr.when(F.col("product") == p, col)
+        out.append(expr.alias(name))
+    return out
+
+
+def crawl_prices(counted_classified: DataFrame, product: str | None = None) -> DataFrame:
+    """Numbered price rows of the production products over counted responses:
+    run_id, response_id, idx and the 18 fields (product kept when no single
+    product is asked for).  All products go through one explode and one
+    numbering; a run belongs to one line, so numbering per run is unaffected."""
+    products = [product] if product else list(ROW_BUILDERS)
+    mine = counted_classified.filter(F.col("product").isin(*products))
+    cells = accepted_cells(mine, products)
+    rows = cells.select("product", "run_id", "response_id", "cell_no", *production_row())
     # Rejected responses carry n_cells = 0, so they shift no offsets.
     numbered = number_rows(rows, mine)
-    return numbered.select("run_id", "response_id", "idx", *PRICE_ROW_COLUMNS)
+    keep = [] if product else ["product"]
+    return numbered.select(*keep, "run_id", "response_id", "idx", *PRICE_ROW_COLUMNS)
 
 
 def crawl_summary(runs: DataFrame, all_classified: DataFrame, counted_classified: DataFrame) -> DataFrame:

@@ -39,16 +39,17 @@ def decode_request(df: DataFrame) -> DataFrame:
     mu_finish, mu_cut = codes.multi_code_parts(_field("kakou1_id"))
     seal_like = p.isin("seal", "seal_fixed")
     return (df.withColumn("_pairs", form_pairs(F.col("request_body")))
-            .withColumn("size_id", F.when(seal_like | (p == "multi"), _field("size_id"))
-                        .when(p == "sticker", _field("size")))
-            .withColumn("paper_id", F.when(seal_like, _field("paper_arr[]")).when(p == "multi", _field("kami_mei_id")))
-            .withColumn("finish_id", F.when(seal_like, _field("kakou")).when(p == "sticker", st_finish)
-                        .when(p == "multi", mu_finish))
-            .withColumn("material_id", F.when(p == "sticker", codes.material_from_vendor_paper(_field("kami_mei"))))
-            .withColumn("color_id", codes.color_from_category(p, _field("c_id")))
-            .withColumn("half_cut_id", F.when(p == "sticker", st_cut).when(p == "multi", mu_cut))
-            .withColumn("sent_category", F.when(seal_like, _field("category_id"))
-                        .when(p.isin("sticker", "multi"), _field("c_id")))
+            .withColumns({
+                "size_id": F.when(seal_like | (p == "multi"), _field("size_id")).when(p == "sticker", _field("size")),
+                "paper_id": F.when(seal_like, _field("paper_arr[]")).when(p == "multi", _field("kami_mei_id")),
+                "finish_id": F.when(seal_like, _field("kakou")).when(p == "sticker", st_finish)
+                .when(p == "multi", mu_finish),
+                "material_id": F.when(p == "sticker", codes.material_from_vendor_paper(_field("kami_mei"))),
+                "color_id": codes.color_from_category(p, _field("c_id")),
+                "half_cut_id": F.when(p == "sticker", st_cut).when(p == "multi", mu_cut),
+                "sent_category": F.when(seal_like, _field("category_id"))
+                .when(p.isin("sticker", "multi"), _field("c_id")),
+            })
             .drop("_pairs"))
 
 
@@ -60,12 +61,12 @@ def attach_labels(df: DataFrame, opts: DataFrame) -> DataFrame:
              .agg(F.min_by("name", "pos").alias("_size_label")))
     labels = O.finish_labels(opts).select("page_id", F.col("id").alias("finish_id"), F.col("name").alias("_finish_label"))
     seal = F.col("product") == "seal"
-    return (df.join(sizes, ["page_id", "size_id"], "left")
-            .join(labels, ["page_id", "finish_id"], "left")
-            .withColumn("size_label", F.when(seal, F.col("_size_label")))
-            .withColumn("finish_label", F.when(seal, F.coalesce("_finish_label", F.lit("1"))))
-            .withColumn("group_id", F.when(seal, codes.seal_paper_group(F.col("paper_id"))))
-            .drop("_size_label", "_finish_label"))
+    joined = df.join(sizes, ["page_id", "size_id"], "left").join(labels, ["page_id", "finish_id"], "left")
+    return (joined.withColumns({
+        "size_label": F.when(seal, F.col("_size_label")),
+        "finish_label": F.when(seal, F.coalesce("_finish_label", F.lit("1"))),
+        "group_id": F.when(seal, codes.seal_paper_group(F.col("paper_id"))),
+    }).drop("_size_label", "_finish_label"))
 
 
 def lookup_miss():
@@ -101,9 +102,10 @@ def classify_responses(responses: DataFrame, lines: DataFrame, opts: DataFrame)
     df = decode_request(df)
     df = attach_labels(df, opts)
     reason = quarantine_reason()
-    return (df.withColumn("reason", F.when(F.col("product").isNull() & reason.isNull(), F.lit("lookup")).otherwise(reason))
-            .withColumn("accepted", F.col("reason").isNull())
-            .withColumn("n_cells", F.when(F.col("accepted"), F.size("cells")).otherwise(F.lit(0)).cast("long")))
+    reason = F.when(F.col("product").isNull() & reason.isNull(), F.lit("lookup")).otherwise(reason)
+    return (df.withColumn("reason", reason)
+            .withColumns({"accepted": F.col("reason").isNull(),
+                          "n_cells": F.when(F.col("reason").isNull(), F.size("cells")).otherwise(F.lit(0)).cast("long")}))
 
 
 ATTACH_COLUMNS = ["response_id", "product", "size_id", "size_label", "paper_id", "group_id", "material_id",

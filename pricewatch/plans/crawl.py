@@ -16,7 +16,7 @@ from pricewatch.operators import combinations as C
 from pricewatch.operators import normalize as N
 from pricewatch.operators import responses as R
 from pricewatch.sources.pages import page_options
-from pricewatch.session import spread, work_dir
+from pricewatch.session import new_job_dir, spread
 from pricewatch.sources.tables import Tables
 
 
@@ -28,14 +28,17 @@ class CrawlInputs:
         self.t = Tables(spark, base_dir)
         self.materialize = materialize
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        """Writes an intermediate once to the shared checkpoint folder, so the
-        several outputs built on it read it instead of re-parsing responses,
-        and a lost executor costs a re-read rather than a re-parse."""
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Writes an intermediate once, as a Parquet table in the shared work
+        folder, so the several outputs built on it read it instead of
+        re-parsing, and a lost executor costs a re-read rather than a re-parse.
+        Parquet stores the nested cell arrays column by column, far cheaper
+        than serialising rows into an RDD checkpoint."""
         if not self.materialize:
             return df
-        work_dir(self.spark)
-        return df.checkpoint(eager=True)
+        path = new_job_dir(self.spark, name)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -57,36 +60,34 @@ class CrawlInputs:
     def opts(self) -> DataFrame:
         """Parsed options of every status-200 page of seal, sticker and multi
         lines, parsed once per job and shared by every step that needs them."""
-        return self._keep(page_options(self.pages, self.lines))
+        return self._keep(page_options(self.pages, self.lines), "page-options")
 
     @cached_property
     def classified(self) -> DataFrame:
-        """Every response, classified."""
-        return self._keep(R.classify_responses(spread(self.responses), self.lines, self.opts))
+        """Every response, classified (each report reads it once, so it is not
+        materialised)."""
+        return R.classify_responses(spread(self.responses), self.lines, self.opts)
 
     @cached_property
     def counted(self) -> DataFrame:
         """Counted responses only (one per run and request), classified."""
-        return self._keep(R.classify_responses(spread(R.counted(self.responses)), self.lines, self.opts))
+        return self._keep(R.classify_responses(spread(R.counted(self.responses)), self.lines, self.opts),
+                          "counted-responses")
 
     def crawl_prices(self, product: str) -> DataFrame:
         return N.crawl_prices(self.counted, product)
 
     def union_batches(self) -> DataFrame:
-        parts = [self.crawl_prices(p).withColumn("product", F.lit(p)) for p in ("seal", "sticker", "multi")]
-        out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-        return out.select("product", *[c for c in out.columns if c != "product"])
+        """Price rows of all three production products with their product."""
+        return N.crawl_prices(self.counted)
 
     def fixed_seal_rows(self) -> DataFrame:
         """Counted fixed-option seal cells as history rows, with line and run."""
         return N.normalize_history(self.counted, keep=("line_id", "run_id", "response_id"))
 
     def crawl_summary(self) -> DataFrame:
-        return N.crawl_summary(self.runs, with_product_only(self.classified), self.counted)
+        return N.crawl_summary(self.runs, self.responses.select("run_id", "request_body"), self.counted)
 
     def planned_requests(self) -> DataFrame:
         return C.planned_requests(self.runs, self.pages, self.lines, self.opts)
 
-
-def with_product_only(df: DataFrame) -> DataFrame:
-    return df.select("run_id", "request_body")

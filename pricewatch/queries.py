@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.functions import codes
-from pricewatch.functions.text import encode_pairs, form_pairs
+from pricewatch.functions.text import encode_pairs, form_pairs, last_value, parse_object
 from pricewatch.operators import combinations as C
 from pricewatch.operators import grids as G
 from pricewatch.operators import history as H
@@ -80,9 +80,7 @@ def reject_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def dispatch_crawl(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each crawl trigger resolved to the product line it starts."""
     t = Tables(spark, base_dir)
-    trig = F.from_json("trigger", "map<string,string>")
-    target = F.when(F.coalesce(F.col("trigger").rlike(r"^\s*\{"), F.lit(False)),
-                    F.try_element_at(trig, F.lit("TARGET")))
+    target = last_value(parse_object(F.col("trigger")), "TARGET")
     runs = t.crawl_runs.select("run_id", target.alias("target_read"))
     lines = F.broadcast(t.product_lines.select(F.col("prefix").alias("target_read"), "line_id", "product"))
     j = runs.join(lines, "target_read", "left")
@@ -326,7 +324,9 @@ def crawl_dates(spark, base_dir):
 
 # -- snapshots and notifications ----------------------------------------------------------
 def _files(spark, base_dir):
-    return read_table(spark, base_dir, "snapshot_files")
+    from pricewatch.session import spread
+
+    return spread(read_table(spark, base_dir, "snapshot_files"))
 
 
 def scan_snapshots(spark, base_dir):
