@@ -36,12 +36,19 @@ def item_name(shape="shape", set_="set", day="day") -> Column:
                     F.col(day).cast("string"))
 
 
-def _latest_load_order() -> list[Column]:
-    # Latest load first; then the greater actual price (nulls last); the
-    # remaining columns only make the choice among identical rows deterministic.
-    rest = [c for c in HISTORY_COLUMNS if c not in ("org_spec_id", "start_date", "create_at", "Actual_price")]
+# Columns the day-diff reports output besides the price; ties between loads of
+# the same spec and day that agree on create_at and Actual_price are broken on
+# these only, so a scan reads just the columns a report needs.
+REPORT_TIE_BREAK = ["line_id", "shape", "set", "day", "campaign_price"]
+
+
+def _latest_load_order(tie_break: list[str] | None = None) -> list[Column]:
+    # Latest load first, then the greater actual price (nulls last); the
+    # remaining columns only make the choice among tied rows deterministic.
+    if tie_break is None:
+        tie_break = [c for c in HISTORY_COLUMNS if c not in ("org_spec_id", "start_date", "create_at", "Actual_price")]
     return ([F.col("create_at").desc_nulls_last(), F.col("Actual_price").desc_nulls_last()]
-            + [F.col(c).desc_nulls_last() for c in rest])
+            + [F.col(c).desc_nulls_last() for c in tie_break])
 
 
 def by_spec(hist: DataFrame) -> DataFrame:
@@ -50,11 +57,11 @@ def by_spec(hist: DataFrame) -> DataFrame:
     return hist.filter(F.col("org_spec_id").isNotNull()).repartition("org_spec_id")
 
 
-def dedupe(hist: DataFrame, partitioned: bool = False) -> DataFrame:
-    """One row per (org_spec_id, start_date): the latest load."""
-    src = hist if partitioned else by_spec(hist)
-    w = Window.partitionBy("org_spec_id", "start_date").orderBy(*_latest_load_order())
-    return src.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+def dedupe(hist: DataFrame, tie_break: list[str] | None = None) -> DataFrame:
+    """One row per (org_spec_id, start_date): the latest load.  ``tie_break``
+    limits the columns that order otherwise tied loads (all by default)."""
+    w = Window.partitionBy("org_spec_id", "start_date").orderBy(*_latest_load_order(tie_break))
+    return by_spec(hist).withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
 def with_previous(deduped: DataFrame, price: str = "Actual_price", prev: str = "prev_price") -> DataFrame:
@@ -70,7 +77,7 @@ def day_diff(hist: DataFrame, d) -> DataFrame:
     item_name, start_date, Actual_price, prev_price."""
     day = as_date(d)
     two_days = hist.filter(F.col("start_date").between(F.date_sub(day, 1), day))
-    diff = with_previous(dedupe(two_days)).filter(F.col("start_date") == day)
+    diff = with_previous(dedupe(two_days, REPORT_TIE_BREAK)).filter(F.col("start_date") == day)
     return diff.select("org_spec_id", "line_id", item_name().alias("item_name"), "start_date", "Actual_price",
                        "prev_price")
 
@@ -110,7 +117,7 @@ def digest(alert_rows: DataFrame, keys=("line_id",)) -> DataFrame:
 def all_day_diffs(hist: DataFrame, price: str = "Actual_price", prev: str = "prev_price") -> DataFrame:
     """The day diff of every day at once: each counted row with its previous
     day's price."""
-    return with_previous(dedupe(hist), price, prev)
+    return with_previous(dedupe(hist, REPORT_TIE_BREAK), price, prev)
 
 
 def change_rates(hist: DataFrame) -> DataFrame:
@@ -126,7 +133,8 @@ def change_rates(hist: DataFrame) -> DataFrame:
 def campaign_changes(hist: DataFrame, d) -> DataFrame:
     day = as_date(d)
     two_days = hist.filter(F.col("start_date").between(F.date_sub(day, 1), day))
-    diff = with_previous(dedupe(two_days), "campaign_price", "prev_campaign_price").filter(F.col("start_date") == day)
+    diff = (with_previous(dedupe(two_days, REPORT_TIE_BREAK), "campaign_price", "prev_campaign_price")
+            .filter(F.col("start_date") == day))
     return (diff.filter(changed("campaign_price", "prev_campaign_price"))
             .select("org_spec_id", "line_id", item_name().alias("item_name"), "start_date", "campaign_price",
                     "prev_campaign_price"))
@@ -135,7 +143,7 @@ def campaign_changes(hist: DataFrame, d) -> DataFrame:
 def disappeared(hist: DataFrame, d) -> DataFrame:
     """Specs counted on D-1 with no row on D."""
     day = as_date(d)
-    two_days = dedupe(hist.filter(F.col("start_date").between(F.date_sub(day, 1), day)))
+    two_days = dedupe(hist.filter(F.col("start_date").between(F.date_sub(day, 1), day)), REPORT_TIE_BREAK)
     w = Window.partitionBy("org_spec_id")
     has_today = F.max((F.col("start_date") == day).cast("int")).over(w)
     return (two_days.withColumn("_today", has_today)
@@ -145,7 +153,7 @@ def disappeared(hist: DataFrame, d) -> DataFrame:
 
 def periods(hist: DataFrame) -> DataFrame:
     """Maximal runs of consecutive days with an equal price, per spec."""
-    d = dedupe(hist)
+    d = dedupe(hist, REPORT_TIE_BREAK)
     w = Window.partitionBy("org_spec_id").orderBy("start_date")
     new_period = (F.lag("start_date").over(w).isNull()
                   | (F.lag("start_date").over(w) != F.date_sub("start_date", 1))
@@ -172,7 +180,7 @@ def ambiguous_keys(hist: DataFrame) -> DataFrame:
 
 
 def approx_quantiles(hist: DataFrame, accuracy: int = 10000) -> DataFrame:
-    d = dedupe(hist).filter(F.col("Actual_price").isNotNull())
+    d = dedupe(hist, REPORT_TIE_BREAK).filter(F.col("Actual_price").isNotNull())
     q = F.percentile_approx("Actual_price", [0.5, 0.9], accuracy)
     return (d.groupBy("line_id", "start_date")
             .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))

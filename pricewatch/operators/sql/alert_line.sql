@@ -5,11 +5,8 @@ counted AS (
     SELECT *, row_number() OVER (
       PARTITION BY org_spec_id, start_date
       ORDER BY create_at DESC NULLS LAST, Actual_price DESC NULLS LAST, line_id DESC NULLS LAST,
-               yid DESC NULLS LAST, oid1 DESC NULLS LAST, oid2 DESC NULLS LAST, oid3 DESC NULLS LAST,
-               oid4 DESC NULLS LAST, shape DESC NULLS LAST, size DESC NULLS LAST, color DESC NULLS LAST,
-               path DESC NULLS LAST, is_variable DESC NULLS LAST, pid DESC NULLS LAST, weight DESC NULLS LAST,
-               day DESC NULLS LAST, "set" DESC NULLS LAST, List_price DESC NULLS LAST,
-               campaign_price DESC NULLS LAST, end_date DESC NULLS LAST) AS rn
+               shape DESC NULLS LAST, "set" DESC NULLS LAST, day DESC NULLS LAST,
+               campaign_price DESC NULLS LAST) AS rn
     FROM price_history WHERE org_spec_id IS NOT NULL) WHERE rn = 1),
 today AS (SELECT c.* FROM counted c, target t WHERE c.start_date = t.d),
 yday AS (SELECT c.org_spec_id, c.Actual_price FROM counted c, target t WHERE c.start_date = t.d - 1),

@@ -31,7 +31,7 @@ def alerts_of_days(hist: DataFrame, days: list[dt.date], first_day: dt.date) ->
     if not wanted:
         return None
     lookback = sorted({d - dt.timedelta(days=1) for d in wanted} | set(wanted))
-    diffs = H.with_previous(H.dedupe(hist.filter(F.col("start_date").isin(lookback))))
+    diffs = H.with_previous(H.dedupe(hist.filter(F.col("start_date").isin(lookback)), H.REPORT_TIE_BREAK))
     rows = diffs.filter(F.col("start_date").isin(wanted)).filter(H.changed())
     return rows.select(F.col("start_date").alias("alert_date"), "line_id", "org_spec_id",
                        H.item_name().alias("item_name"), "Actual_price", "prev_price",
