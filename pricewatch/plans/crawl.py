@@ -91,3 +91,58 @@ class CrawlInputs:
     def planned_requests(self) -> DataFrame:
         return C.planned_requests(self.runs, self.pages, self.lines, self.opts)
 
+
+
+def run_crawl_job(spark: SparkSession, base_dir: str, out_dir: str, run_ids: DataFrame | None = None,
+                  landing: str | None = None) -> dict:
+    """The whole production crawl job over captured pages and responses.
+
+    Writes, under ``out_dir``, partitioned by run so that rerunning a run
+    replaces exactly its own outputs:
+      prices/   numbered coded price rows with their product
+      rejects/  every counted response set aside, with its reason
+      summary/  per-run totals (requests, successes, percentage, rows)
+    and one keyed JSON snapshot per run with at least one row into ``landing``
+    (default ``out_dir/landing``).  ``run_ids`` (a frame with run_id) limits the
+    job to some runs.  Returns the folders written."""
+    from pricewatch.plans.snapshots import snapshot_contents, write_snapshots
+    from pricewatch.streaming.common import overwrite_partitions
+
+    ci = CrawlInputs(spark, base_dir)
+    if run_ids is not None:
+        keep = run_ids.select("run_id").distinct()
+        ci.responses = ci.t.price_responses.join(keep, "run_id", "left_semi")
+        ci.runs = ci.t.crawl_runs.join(keep, "run_id", "left_semi")
+    outs = {"prices": f"{out_dir}/prices", "rejects": f"{out_dir}/rejects", "summary": f"{out_dir}/summary",
+            "landing": landing or f"{out_dir}/landing"}
+    prices = ci.union_batches()
+    overwrite_partitions(prices, outs["prices"], ["run_id"])
+    rejects = ci.counted.select("run_id", "response_id", "line_id", "product", "reason").filter(
+        F.col("reason").isNotNull())
+    overwrite_partitions(rejects, outs["rejects"], ["run_id"])
+    overwrite_partitions(ci.crawl_summary(), outs["summary"], ["run_id"])
+    stored = spark.read.parquet(outs["prices"]).join(ci.runs.select("run_id"), "run_id", "left_semi")
+    write_snapshots(snapshot_contents(stored, ci.runs, ci.lines), outs["landing"])
+    return outs
+
+
+def dispatch(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Resolves every crawl trigger, starts the production crawl job for the
+    matched runs and records a status per trigger: 'started', or 'failed' with
+    the reason.  Returns the status rows."""
+    from pricewatch.queries import dispatch_crawl
+
+    resolved = dispatch_crawl(spark, base_dir).cache()
+    started = resolved.filter(F.col("product").isin("seal", "sticker", "multi", "seal_fixed"))
+    run_crawl_job(spark, base_dir, f"{out_dir}/crawl", run_ids=started.select("run_id"))
+    status = resolved.withColumn("status", F.when(F.col("reason").isNull(), F.lit("started")).otherwise(F.lit("failed")))
+    status.write.mode("overwrite").parquet(f"{out_dir}/dispatch")
+    resolved.unpersist()
+    return spark.read.parquet(f"{out_dir}/dispatch")
+
+
+def export_combinations(spark: SparkSession, base_dir: str, folder: str) -> None:
+    """Saves each run's enumerated combinations as JSON lines, one folder per run."""
+    planned = CrawlInputs(spark, base_dir).planned_requests()
+    (planned.select("run_id", "form_body", "combination")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").json(folder))
