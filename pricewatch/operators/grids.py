@@ -18,7 +18,7 @@ from pricewatch.functions.text import (
     read_integer,
 )
 
-WRAPPED_PRODUCTS = ("sticker", "multi")
+WRAPPED_PRODUCTS = ["sticker", "multi"]
 
 
 def _empty_entries() -> Column:

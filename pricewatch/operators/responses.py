@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pricewatch.functions import codes
 from pricewatch.functions.text import form_field, form_pairs
 from pricewatch.operators import options as O
-from pricewatch.operators.grids import parse_grids
+from pricewatch.operators.grids import WRAPPED_PRODUCTS, parse_grids
 
 
 def with_product(responses: DataFrame, lines: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def lookup_miss():
 
 
 def quarantine_reason():
-    wrapped = F.col("product").isin("sticker", "multi")
+    wrapped = F.col("product").isin(*WRAPPED_PRODUCTS)
     return (F.when(F.col("status") != 200, F.lit("status"))
             .when(~F.col("json_ok"), F.lit("json"))
             .when(~F.col("grid_kind").isin("object", "array"), F.lit("no_grid"))

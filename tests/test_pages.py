@@ -110,3 +110,14 @@ def test_option_ids_and_changes(spark):
     assert ids[(11, "paper")] == ([], 1) and ids[(11, "size")] == (["4", "14"], 0)
     changes = {(r["page_id"], r["dimension"], r["id"], r["change"]) for r in O.option_changes(opts).collect()}
     assert changes == {(11, "size", "14", "added"), (11, "paper", "404", "removed")}
+
+
+def test_product_registry_pipeline(spark):
+    from pricewatch.products import PRODUCTS, pipeline
+
+    assert set(PRODUCTS) == {"seal", "sticker", "multi", "seal_fixed"}
+    sticker = _radio_page([("print_color", "1"), ("paper_material", "3"), ("paper_halfcut", "12")])
+    pages, lines = _frames(spark, [(2, 2, sticker)])
+    reqs = pipeline("sticker", page_options(pages, lines))
+    # 10 bands x 1 colour x material 3 (finishes 1 and 4) x 2 cuts
+    assert reqs.count() == 40
