@@ -395,24 +395,27 @@ def notification_status(spark, base_dir):
 
 
 def notification_status_of(records: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
-
+    """Status of every notification record (see notification_status)."""
     f = S.load_action(S.with_entries(S.route(files, lines))).select(
         "bucket", F.col("file_key").alias("object_key"), F.col("reason").alias("route_reason"), "action",
         "target_table", "stamp", "last_modified", F.col("file_key").alias("fk"))
     j = records.join(f, ["bucket", "object_key"], "left")
-    first = Window.partitionBy("bucket", "object_key").orderBy("received_at", "event_id", "pos")
-    j = j.withColumn("_rn", F.row_number().over(first))
-    loadable = (F.col("_rn") == 1) & F.col("fk").isNotNull() & F.col("route_reason").isNull() & (F.col("action") == "load")
-    newest = Window.partitionBy("target_table").orderBy(
-        F.when(loadable, 0).otherwise(1), *S.newest_first()[:2], F.col("fk").desc())
-    j = j.withColumn("_top", F.row_number().over(newest))
+    # The first record naming a file decides its status; later ones repeat it.
+    first = (records.groupBy("bucket", "object_key")
+             .agg(F.min(F.struct("received_at", "event_id", "pos")).alias("f"))
+             .select("bucket", "object_key", F.col("f.event_id").alias("_fe"), F.col("f.pos").alias("_fp")))
+    j = j.join(first, ["bucket", "object_key"], "left")
+    is_first = (F.col("event_id") == F.col("_fe")) & (F.col("pos") == F.col("_fp"))
+    loadable = F.col("fk").isNotNull() & F.col("route_reason").isNull() & (F.col("action") == "load")
+    newest = (j.filter(is_first & loadable).withColumn("file_key", F.col("fk")).groupBy("target_table")
+              .agg(F.max(S.newest_key())["fk"].alias("_newest")))
+    j = j.join(newest, "target_table", "left")
     status = (F.when(F.col("fk").isNull(), F.lit("missing"))
-              .when(F.col("_rn") > 1, F.lit("duplicate"))
+              .when(~is_first, F.lit("duplicate"))
               .when(F.col("route_reason").isNotNull(), F.col("route_reason"))
               .when(F.col("action") == "skip", F.lit("empty"))
               .when(F.col("action") == "reject", F.lit("malformed"))
-              .when(F.col("_top") == 1, F.lit("published"))
+              .when(F.col("fk") == F.col("_newest"), F.lit("published"))
               .otherwise(F.lit("superseded")))
     return j.select("event_id", "pos", "object_key", status.alias("status"))
 

@@ -150,19 +150,29 @@ def load_action(files_with_entries: DataFrame) -> DataFrame:
     return files_with_entries.withColumn("action", action)
 
 
-def newest_first() -> list[Column]:
-    return [F.col("stamp").desc_nulls_last(), F.col("last_modified").desc_nulls_last(), F.col("file_key").desc()]
-
-
 def candidates(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Routed, well-formed, non-empty files with their routing and entries."""
     return load_action(with_entries(route(files, lines))).filter(F.col("reason").isNull() & (F.col("action") == "load"))
 
 
+def newest_key() -> Column:
+    """A struct whose maximum is the newest file: stamped before unstamped,
+    then stamp, last_modified and file_key."""
+    return F.struct(F.col("stamp").isNotNull().alias("has_stamp"), F.col("stamp").alias("s"),
+                    F.col("last_modified").alias("lm"), F.col("file_key").alias("fk"))
+
+
 def pick_newest(df: DataFrame, keys: list[str]) -> DataFrame:
-    """The newest file per key (stamp, then last_modified, then file_key)."""
-    w = Window.partitionBy(*keys).orderBy(*newest_first())
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    """The newest file per key (stamp, then last_modified, then file_key).
+
+    Chosen on narrow columns with a partially aggregated maximum, so a key with
+    a great many files is still spread over tasks, then semi-joined back."""
+    best = df.groupBy(*keys).agg(F.max(newest_key())["fk"].alias("_best"))
+    b = best.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_best")
+    cond = F.col("file_key") == F.col("_best")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    return df.join(b, cond, "left_semi")
 
 
 # -- notifications ----------------------------------------------------------------
