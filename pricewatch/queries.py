@@ -623,3 +623,19 @@ def stream_register_snapshots(spark, base_dir):
     t = Tables(spark, base_dir)
     outs = stream_register(spark, base_dir, t.snapshot_files, t.product_lines, new_job_dir(spark, "stream-register"))
     return published_rows(spark, outs["warehouse"])
+
+
+def site_price_summary(spark, base_dir):
+    """Per competitor site, product and price day: coded price rows, the
+    spread of list prices and the rows on campaign, to compare competitors
+    side by side."""
+    ci = CrawlInputs(spark, base_dir)
+    rows = ci.union_batches()
+    run_site = (ci.runs.select("run_id", "line_id")
+                .join(F.broadcast(ci.lines.select("line_id", "site")), "line_id"))
+    return (rows.join(run_site, "run_id")
+            .groupBy("site", "product", "start_date")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.min("List_price").alias("min_list_price"),
+                 F.max("List_price").alias("max_list_price"),
+                 F.round(F.avg("List_price"), 2).alias("avg_list_price"),
+                 F.count_if(F.col("campaign_price") < F.col("List_price")).alias("n_campaign_rows")))

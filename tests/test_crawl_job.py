@@ -47,3 +47,12 @@ def test_export_combinations(spark):
     assert df.count() == Q.plan_price_requests(spark, FOLDER).count()
     first = json.loads(df.first()["combination"])
     assert all(isinstance(v, (str, type(None))) for v in first.values())
+
+
+def test_site_price_summary_totals(spark):
+    rows = Q.union_batches(spark, FOLDER)
+    summary = Q.site_price_summary(spark, FOLDER)
+    assert summary.agg({"n_rows": "sum"}).first()[0] == rows.count()
+    lo, hi = rows.agg({"List_price": "min"}).first()[0], rows.agg({"List_price": "max"}).first()[0]
+    assert summary.agg({"min_list_price": "min"}).first()[0] == lo
+    assert summary.agg({"max_list_price": "max"}).first()[0] == hi

@@ -107,3 +107,24 @@ def test_append_replaces_its_days_and_is_idempotent(spark):
     day_rows = after.filter(f"line_id = 1001 and start_date = '{D}'").collect()
     assert [r["Actual_price"] for r in day_rows] == [999]
     assert after.count() == base.filter(f"start_date <> '{D}'").count() + 1
+
+
+def test_daily_change_job_expires_and_rewrites_its_day(spark):
+    from pricewatch.plans.changes import alerts_for_day, run_daily_changes
+
+    folder = tempfile.mkdtemp(prefix="pw-hist-")
+    out = tempfile.mkdtemp(prefix="pw-alerts-")
+    h = golden(spark).filter("org_spec_id is not null")
+    HS.append_history(h, folder)
+    name = "history_" + os.path.basename(folder).replace("-", "_")
+    HS.register_history_table(spark, name, folder)
+    first = run_daily_changes(spark, name, D, out)
+    assert first["expired"] and first["alerts"] == 5
+    assert spark.table(name).filter(f"start_date < '{D - dt.timedelta(days=1)}'").count() == 0
+    again = run_daily_changes(spark, name, D, out)
+    assert again["alerts"] == 5
+    stored = spark.read.parquet(f"{out}/alerts")
+    assert stored.count() == 5
+    assert spark.read.parquet(f"{out}/digests").count() == 1
+    assert sorted(r["alert_line"] for r in stored.collect()) == sorted(
+        r["alert_line"] for r in alerts_for_day(h, D).collect())
