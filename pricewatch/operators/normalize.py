@@ -169,7 +169,7 @@ def crawl_summary(runs: DataFrame, all_classified: DataFrame, counted_classified
                     F.coalesce("combinations", F.lit(0)).cast("long").alias("combinations"),
                     F.coalesce("successes", F.lit(0)).cast("long").alias("successes"),
                     F.when(F.coalesce("combinations", F.lit(0)) > 0,
-                           F.round(F.col("successes") * 100.0 / F.col("combinations"), 2)).alias("success_pct"),
+                           F.bround(F.col("successes") * 100.0 / F.col("combinations"), 2)).alias("success_pct"),
                     F.coalesce("cells", F.lit(0)).cast("long").alias("cells")))
 
 

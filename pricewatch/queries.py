@@ -346,7 +346,7 @@ def route_snapshots(spark, base_dir):
 
 def snapshot_name(spark, base_dir):
     f = _files(spark, base_dir).withColumn("file_name", S.file_name(F.col("file_key")))
-    return f.select("file_key", S.name_prefix(F.col("file_name")).alias("prefix"),
+    return f.select("file_key", F.substring_index(F.col("file_name"), "_", 1).alias("prefix"),
                     S.stamp_of(F.col("file_name")).alias("stamp"))
 
 
