@@ -91,6 +91,8 @@ LAMINATION_CODES = [
 
 # Shape words in match order (oval before round) and their codes; no match is 0.
 SHAPE_WORDS = [("正方形", 1), ("長方形", 2), ("角丸四角形", 3), ("楕円形", 5), ("円形", 4), ("自由", 6), ("multi", 7)]
+# The historical match order, which tests round before oval (so ovals code as 4).
+SHAPE_WORDS_COMPAT = [("正方形", 1), ("長方形", 2), ("角丸四角形", 3), ("円形", 4), ("楕円形", 5), ("自由", 6), ("multi", 7)]
 
 # Multi half-cut id -> band of cut lines.
 HALFCUT_BANDS = [("1", "0~3"), ("2", "4~7"), ("3", "8~10"), ("4", "11~15"), ("5", "16~20")]
@@ -236,13 +238,17 @@ def multi_code_parts(kakou1_id: Column) -> tuple[Column, Column]:
     return _split_code(key, 1), _split_code(key, 2)
 
 
-def lamination_code(label: Column) -> Column:
+def lamination_code(label: Column, compat: bool = False) -> Column:
+    """Finish label -> lamination code (oid1), default 1.  In compatibility
+    mode every label codes as 1, as historical rows do."""
+    if compat:
+        return F.lit(1).cast("long")
     return F.coalesce(lookup(LAMINATION_CODES, label), F.lit(1)).cast("long")
 
 
-def shape_code(label: Column) -> Column:
+def shape_code(label: Column, compat: bool = False) -> Column:
     expr = F.lit(0)
-    for word, code in reversed(SHAPE_WORDS):
+    for word, code in reversed(SHAPE_WORDS_COMPAT if compat else SHAPE_WORDS):
         expr = F.when(label.contains(word), F.lit(code)).otherwise(expr)
     return F.coalesce(expr, F.lit(0)).cast("long")
 
@@ -250,11 +256,17 @@ def shape_code(label: Column) -> Column:
 SEAL_SIZE_PATTERN = r"(?U)(\d+)mm×(\d+)mm"
 
 
-def seal_size_code(label: Column) -> Column:
-    """'長方形100mm×50mm' -> '10050'; no match or null -> 'Unknown'."""
+def seal_size_code(label: Column, compat: bool = False) -> Column:
+    """'長方形100mm×50mm' -> '10050'; no match or null -> 'Unknown'.  In
+    compatibility mode the code is characters 1-2 and 6-7 of the matched text
+    ('10×5'), as historical rows have it."""
     hit = F.coalesce(label.rlike(SEAL_SIZE_PATTERN), F.lit(False))
-    return F.when(hit, F.concat(F.regexp_extract(label, SEAL_SIZE_PATTERN, 1),
-                                F.regexp_extract(label, SEAL_SIZE_PATTERN, 2))).otherwise(F.lit("Unknown"))
+    if compat:
+        m = F.regexp_extract(label, SEAL_SIZE_PATTERN, 0)
+        code = F.concat(F.substring(m, 1, 2), F.substring(m, 6, 2))
+    else:
+        code = F.concat(F.regexp_extract(label, SEAL_SIZE_PATTERN, 1), F.regexp_extract(label, SEAL_SIZE_PATTERN, 2))
+    return F.when(hit, code).otherwise(F.lit("Unknown"))
 
 
 def form_code(product: Column) -> Column:

@@ -54,21 +54,21 @@ def _named(row: dict) -> list:
     return [row[name].alias(name) for name in PRICE_ROW_COLUMNS]
 
 
-def seal_row():
-    return _row(codes.lamination_code(F.col("finish_label")), 80, codes.seal_paper_glue(F.col("paper_id")),
-                codes.shape_code(F.col("size_label")), codes.seal_size_code(F.col("size_label")), F.lit(40),
-                F.lit("0"), False, codes.seal_paper_pid(F.col("paper_id")))
+def seal_row(compat: bool = False):
+    return _row(codes.lamination_code(F.col("finish_label"), compat), 80, codes.seal_paper_glue(F.col("paper_id")),
+                codes.shape_code(F.col("size_label"), compat), codes.seal_size_code(F.col("size_label"), compat),
+                F.lit(40), F.lit("0"), False, codes.seal_paper_pid(F.col("paper_id")))
 
 
-def sticker_row():
-    return _row(codes.lamination_code(codes.sticker_finish_name(F.col("finish_id"))), 82,
+def sticker_row(compat: bool = False):
+    return _row(codes.lamination_code(codes.sticker_finish_name(F.col("finish_id")), compat), 82,
                 codes.sticker_material_glue(F.col("material_id")), F.lit(6), codes.sticker_band(F.col("size_id")),
                 codes.color_code(F.col("color_id")), F.col("half_cut_id"), True,
                 codes.sticker_material_pid(F.col("material_id")))
 
 
-def multi_row():
-    return _row(codes.lamination_code(codes.multi_finish_name(F.col("finish_id"))), 80,
+def multi_row(compat: bool = False):
+    return _row(codes.lamination_code(codes.multi_finish_name(F.col("finish_id")), compat), 80,
                 codes.multi_paper_glue(F.col("paper_id")), F.lit(7), codes.multi_size_code(F.col("size_id")),
                 codes.color_code(F.col("color_id")), codes.halfcut_band(F.col("half_cut_id")), False,
                 codes.multi_paper_pid(F.col("paper_id")))
@@ -77,10 +77,10 @@ def multi_row():
 ROW_BUILDERS = {"seal": seal_row, "sticker": sticker_row, "multi": multi_row}
 
 
-def normalize(classified: DataFrame, product: str, keep=("response_id",)) -> DataFrame:
+def normalize(classified: DataFrame, product: str, keep=("response_id",), compat: bool = False) -> DataFrame:
     """Accepted cells of one production product -> the 18-field price row."""
     cells = accepted_cells(classified, [product])
-    return cells.select(*keep, *_named(ROW_BUILDERS[product]()))
+    return cells.select(*keep, *_named(ROW_BUILDERS[product](compat)))
 
 
 def normalize_history(classified: DataFrame, keep=("response_id",)) -> DataFrame:
@@ -129,9 +129,9 @@ def number_rows(rows: DataFrame, classified_accepted: DataFrame) -> DataFrame:
             .drop("offset"))
 
 
-def production_row() -> list[F.Column]:
+def production_row(compat: bool = False) -> list[F.Column]:
     """The 18-field row of any production product, chosen by its product."""
-    built = {p: f() for p, f in ROW_BUILDERS.items()}
+    built = {p: f(compat) for p, f in ROW_BUILDERS.items()}
     out = []
     for name in PRICE_ROW_COLUMNS:
         expr = None
@@ -142,7 +142,7 @@ def production_row() -> list[F.Column]:
     return out
 
 
-def crawl_prices(counted_classified: DataFrame, product: str | None = None) -> DataFrame:
+def crawl_prices(counted_classified: DataFrame, product: str | None = None, compat: bool = False) -> DataFrame:
     """Numbered price rows of the production products over counted responses:
     run_id, response_id, idx and the 18 fields (product kept when no single
     product is asked for).  All products go through one explode and one
@@ -150,7 +150,7 @@ def crawl_prices(counted_classified: DataFrame, product: str | None = None) -> D
     products = [product] if product else list(ROW_BUILDERS)
     mine = counted_classified.filter(F.col("product").isin(*products))
     cells = accepted_cells(mine, products)
-    rows = cells.select("product", "run_id", "response_id", "cell_no", *production_row())
+    rows = cells.select("product", "run_id", "response_id", "cell_no", *production_row(compat))
     # Rejected responses carry n_cells = 0, so they shift no offsets.
     numbered = number_rows(rows, mine)
     keep = [] if product else ["product"]

@@ -81,17 +81,25 @@ def lookup_miss():
             .when(product == "multi", multi).otherwise(F.lit(False)))
 
 
-def quarantine_reason():
+def quarantine_reason(compat: bool = False):
+    """The first failing check of a response, or null when it is accepted.
+    In compatibility mode a sticker or multi cell with a null price2 fails the
+    price check, as historical crawls dropped such combinations."""
     wrapped = F.col("product").isin(*WRAPPED_PRODUCTS)
+
+    def bad_cell(c):
+        bad = ~c["cell_ok"] | ~c["is_obj"] & ~wrapped
+        return bad | (wrapped & c["price2"].isNull()) if compat else bad
+
     return (F.when(F.col("status") != 200, F.lit("status"))
             .when(~F.col("json_ok"), F.lit("json"))
             .when(~F.col("grid_kind").isin("object", "array"), F.lit("no_grid"))
             .when(wrapped & F.exists("cells", lambda c: ~c["has_one"]), F.lit("cell"))
-            .when(F.exists("cells", lambda c: ~c["cell_ok"] | ~c["is_obj"] & ~wrapped), F.lit("price"))
+            .when(F.exists("cells", bad_cell), F.lit("price"))
             .when(lookup_miss(), F.lit("lookup")))
 
 
-def classify_responses(responses: DataFrame, lines: DataFrame, opts: DataFrame) -> DataFrame:
+def classify_responses(responses: DataFrame, lines: DataFrame, opts: DataFrame, compat: bool = False) -> DataFrame:
     """One row per response: ids, product, crawl attributes, cells, reason,
     accepted and n_cells.  Responses of unknown lines keep a null product and
     are rejected as 'lookup' when they parse."""
@@ -101,7 +109,7 @@ def classify_responses(responses: DataFrame, lines: DataFrame, opts: DataFrame)
     df = parse_grids(with_product(responses, lines)).drop("body")
     df = decode_request(df)
     df = attach_labels(df, opts)
-    reason = quarantine_reason()
+    reason = quarantine_reason(compat)
     reason = F.when(F.col("product").isNull() & reason.isNull(), F.lit("lookup")).otherwise(reason)
     return (df.withColumn("reason", reason)
             .withColumns({"accepted": F.col("reason").isNull(),

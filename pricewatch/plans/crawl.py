@@ -23,10 +23,13 @@ from pricewatch.sources.tables import Tables
 class CrawlInputs:
     """Input tables of one folder and the frames derived from them."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, materialize: bool = True):
+    def __init__(self, spark: SparkSession, base_dir: str, materialize: bool = True, compat: bool = False):
+        """``compat`` reproduces historical coding quirks (see codes and
+        quarantine_reason) instead of the intended codes."""
         self.spark = spark
         self.t = Tables(spark, base_dir)
         self.materialize = materialize
+        self.compat = compat
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         """Writes an intermediate once, as a Parquet table in the shared work
@@ -66,20 +69,20 @@ class CrawlInputs:
     def classified(self) -> DataFrame:
         """Every response, classified (each report reads it once, so it is not
         materialised)."""
-        return R.classify_responses(spread(self.responses), self.lines, self.opts)
+        return R.classify_responses(spread(self.responses), self.lines, self.opts, self.compat)
 
     @cached_property
     def counted(self) -> DataFrame:
         """Counted responses only (one per run and request), classified."""
-        return self._keep(R.classify_responses(spread(R.counted(self.responses)), self.lines, self.opts),
+        return self._keep(R.classify_responses(spread(R.counted(self.responses)), self.lines, self.opts, self.compat),
                           "counted-responses")
 
     def crawl_prices(self, product: str) -> DataFrame:
-        return N.crawl_prices(self.counted, product)
+        return N.crawl_prices(self.counted, product, self.compat)
 
     def union_batches(self) -> DataFrame:
         """Price rows of all three production products with their product."""
-        return N.crawl_prices(self.counted)
+        return N.crawl_prices(self.counted, compat=self.compat)
 
     def fixed_seal_rows(self) -> DataFrame:
         """Counted fixed-option seal cells as history rows, with line and run."""

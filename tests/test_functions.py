@@ -48,3 +48,30 @@ def test_lookups(spark):
         codes.seal_finishes(F.lit("x")).alias("j"),
     ).first()
     assert tuple(df) == (5, 1, "115", "646", "16~20", 238, 1, "0", [1, 2, 3, 5], [1])
+
+
+def test_compatibility_codes(spark):
+    labels = ["長方形100mm×50mm", "長方形50mm×100mm", "円形5mm×5mm", "楕円形75mm×50mm"]
+    df = spark.createDataFrame([(x,) for x in labels], "s string")
+    got = [tuple(r) for r in df.select(codes.shape_code(F.col("s"), True), codes.seal_size_code(F.col("s"), True),
+                                       codes.lamination_code(F.lit("マットPPラミネート"), True)).collect()]
+    assert got == [(2, "10×5", 1), (2, "5010", 1), (4, "5mmm", 1), (4, "7550", 1)]
+
+
+def test_compatibility_rejects_null_campaign_price(spark):
+    import datetime as dt
+
+    from pricewatch.operators.responses import classify_responses
+    from pricewatch.sources.pages import PAGE_OPTION_SCHEMA
+    from pricewatch.sources.tables import PRICE_RESPONSES, PRODUCT_LINES
+
+    lines = spark.createDataFrame([(2, "a-sticker", "sticker", "a", "u", "t", True, dt.date(2026, 1, 1))],
+                                  PRODUCT_LINES)
+    body = ('{"tbody":{"body":{"100":{"3":{"1":{"s_id":"S1","t_id":"1","price":"1750","price2":null,'
+            '"tax":"1","tax2":null}}}}}}')
+    request = "c_id=28&fix_size_w=10&fix_size_h=120&size=69&kakou1=115&kami_mei=402&houhou=2&irokazu=1&tax_flag=False"
+    resp = spark.createDataFrame([(1, 1, 2, None, request, dt.datetime(2026, 9, 1), 200, body)], PRICE_RESPONSES)
+    opts = spark.createDataFrame([], PAGE_OPTION_SCHEMA)
+    normal = classify_responses(resp, lines, opts).first()
+    compat = classify_responses(resp, lines, opts, compat=True).first()
+    assert (normal["reason"], compat["reason"]) == (None, "price")
