@@ -24,7 +24,8 @@ def test_matches_reference_sql(spark, name, sf):
     assert got == expected, (name, list((got - expected).items())[:5], list((expected - got).items())[:5])
 
 
-@pytest.mark.parametrize("name", ["day_diff", "price_changes", "dedupe_history", "dispatch_crawl", "route_snapshots"])
+@pytest.mark.parametrize("name", ["day_diff", "price_changes", "dedupe_history", "dispatch_crawl", "route_snapshots",
+                                  "snapshot_name", "price_periods", "ambiguous_price_keys", "price_change_rates"])
 def test_odd_tables_match_reference_sql(spark, name):
     """The same comparison on the small copy with nulls, repeats and repeated keys."""
     import os
