@@ -394,11 +394,25 @@ def notification_status(spark, base_dir):
     return notification_status_of(S.notification_records(t.file_events), t.snapshot_files, t.product_lines)
 
 
+def file_facts(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per snapshot file: bucket, file_key, routing reason, load action, target
+    table, stamp, last_modified and entry count (the content itself dropped)."""
+    f = S.load_action(S.with_entries(S.route(files, lines)))
+    return f.select("bucket", "file_key", F.col("reason").alias("route_reason"), "action", "target_table", "stamp",
+                    "last_modified", "n_entries")
+
+
 def notification_status_of(records: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
     """Status of every notification record (see notification_status)."""
-    f = S.load_action(S.with_entries(S.route(files, lines))).select(
-        "bucket", F.col("file_key").alias("object_key"), F.col("reason").alias("route_reason"), "action",
-        "target_table", "stamp", "last_modified", F.col("file_key").alias("fk"))
+    named = files.join(records.select("bucket", F.col("object_key").alias("file_key")).distinct(),
+                       ["bucket", "file_key"], "left_semi")
+    return statuses_from_facts(records, file_facts(named, lines))
+
+
+def statuses_from_facts(records: DataFrame, facts: DataFrame) -> DataFrame:
+    """Statuses from notification records and the facts of the files they name."""
+    f = facts.select("bucket", F.col("file_key").alias("object_key"), "route_reason", "action", "target_table",
+                     "stamp", "last_modified", F.col("file_key").alias("fk"))
     j = records.join(f, ["bucket", "object_key"], "left")
     # The first record naming a file decides its status; later ones repeat it.
     first = (records.groupBy("bucket", "object_key")
