@@ -10,12 +10,12 @@ and text fields JSON strings, checked through a variant parse of the row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewatch.functions.text import MAP_SS, parse_object
-from pricewatch.sources.tables import PRICE_ROW_COLUMNS, PRICE_ROW_FIELDS
+from pricewatch.sources.tables import PRICE_ROW_FIELDS
 
 ROWS_OF_OBJECTS = T.MapType(T.StringType(), MAP_SS)
 

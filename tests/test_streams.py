@@ -5,11 +5,9 @@ from __future__ import annotations
 
 import os
 import tempfile
-from collections import Counter
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from pricewatch import queries as Q
