@@ -22,8 +22,9 @@ def append_history(new_rows: DataFrame, history_dir: str) -> bool:
     """Writes ``new_rows`` (the 22 history columns) into the history folder,
     replacing exactly the (line, day) partitions they cover.  Returns success."""
     try:
+        writers = new_rows.sparkSession.sparkContext.defaultParallelism
         (new_rows.select(*HISTORY_COLUMNS)
-         .repartition(*PARTITION_COLUMNS)
+         .repartition(writers, *PARTITION_COLUMNS)
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*PARTITION_COLUMNS)
