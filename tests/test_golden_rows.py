@@ -10,6 +10,7 @@ from pricewatch.operators.responses import classify_responses
 from pricewatch.sources.pages import page_options
 from pricewatch.sources.tables import OPTION_PAGES, PRICE_RESPONSES, PRODUCT_LINES
 
+# Pages, requests and prices below are made up for the test.
 TS = dt.datetime(2026, 9, 1, 5, 0)
 SEAL_PAGE = ('<div class="size" alt="楕円形75mm×50mm"><input value="600"></div>'
              '<ul class="paper_group"><li><input value="8" data-name="強粘着アート"></li></ul>'

@@ -9,6 +9,8 @@ from pricewatch.operators import options as O
 from pricewatch.sources.pages import page_options, parse_page
 from pricewatch.sources.tables import OPTION_PAGES, PRODUCT_LINES
 
+# A page made up for the test, with deliberately broken markup: a size without
+# an input, upper-case tags, an unclosed list item, repeated finish values.
 SEAL = """<div class="size is-active" alt="正方形60mm&times;60mm"><label><input value="600"></label></div>
 <div class="x SIZE size" alt="no input here"><span>x</span></div>
 <DIV CLASS="size" ALT="楕円形75mm×50mm"><INPUT VALUE="601"><input value="ignored"></DIV>
@@ -36,6 +38,7 @@ def test_seal_page_rows():
 
 
 def test_no_paper_group_and_truncated_page():
+    # made-up page, cut off mid-tag on purpose
     rows = parse_page(2, "seal", '<div class="size" alt="a"><input value="1"></div><div class="size" alt="b')
     assert (2, "paper_group", 0, None, None, "no_paper_group") in rows
     assert [r[3] for r in rows if r[1] == "size"] == ["1"]

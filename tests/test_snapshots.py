@@ -34,6 +34,7 @@ def lines(spark):
 
 
 def test_well_formed_and_typing(spark):
+    # Snapshot contents made up for the test, several deliberately malformed.
     odd = dict(ROW, yid="21", size=7550, start_date=20260901, pid=None)
     odd.pop("weight")
     content = json.dumps({"1": ROW, "2": odd, "x": ROW})
