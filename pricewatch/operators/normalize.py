@@ -120,15 +120,6 @@ def response_offsets(accepted: DataFrame) -> DataFrame:
             .select("response_id", (F.col("b_off") + F.col("w_off")).cast("long").alias("offset")))
 
 
-def number_rows(rows: DataFrame, classified_accepted: DataFrame) -> DataFrame:
-    """Adds idx: 1, 2, ... per run without gaps, in (crawl_ts, response_id,
-    cell position) order.  ``rows`` carries response_id and cell_no."""
-    offs = response_offsets(classified_accepted)
-    return (rows.join(offs, "response_id")
-            .withColumn("idx", (F.col("offset") + F.col("cell_no")).cast("long"))
-            .drop("offset"))
-
-
 def production_row(compat: bool = False) -> list[F.Column]:
     """The 18-field row of any production product, chosen by its product."""
     built = {p: f(compat) for p, f in ROW_BUILDERS.items()}
@@ -149,10 +140,13 @@ def crawl_prices(counted_classified: DataFrame, product: str | None = None, comp
     numbering; a run belongs to one line, so numbering per run is unaffected."""
     products = [product] if product else list(ROW_BUILDERS)
     mine = counted_classified.filter(F.col("product").isin(*products))
-    cells = accepted_cells(mine, products)
-    rows = cells.select("product", "run_id", "response_id", "cell_no", *production_row(compat))
-    # Rejected responses carry n_cells = 0, so they shift no offsets.
-    numbered = number_rows(rows, mine)
+    # Offsets are joined per response, before the cells are exploded, so the
+    # join moves one row per response rather than one per cell.  Rejected
+    # responses carry n_cells = 0 and shift nothing.
+    with_offset = mine.join(response_offsets(mine), "response_id")
+    cells = accepted_cells(with_offset, products)
+    numbered = cells.select("product", "run_id", "response_id",
+                            (F.col("offset") + F.col("cell_no")).cast("long").alias("idx"), *production_row(compat))
     keep = [] if product else ["product"]
     return numbered.select(*keep, "run_id", "response_id", "idx", *PRICE_ROW_COLUMNS)
 
