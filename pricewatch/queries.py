@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewatch.functions import codes
@@ -653,3 +653,26 @@ def site_price_summary(spark, base_dir):
                  F.max("List_price").alias("max_list_price"),
                  F.round(F.avg("List_price"), 2).alias("avg_list_price"),
                  F.count_if(F.col("campaign_price") < F.col("List_price")).alias("n_campaign_rows")))
+
+
+def crawl_freshness(spark, base_dir, stale_after_days: int = 2):
+    """Per product line: its last crawl day, its last day with at least one
+    accepted price response, how many days that lags the newest crawl day of
+    any line, and whether it is stale (active and more than
+    ``stale_after_days`` behind).  Lines never crawled have null days."""
+    ci = CrawlInputs(spark, base_dir)
+    summary = ci.crawl_summary()
+    runs = ci.runs.select("run_id", F.to_date("started_at").alias("crawl_date"))
+    per_line = (summary.join(runs, "run_id")
+                .groupBy("line_id")
+                .agg(F.max("crawl_date").alias("last_crawl_date"),
+                     F.max(F.when(F.col("successes") > 0, F.col("crawl_date"))).alias("last_success_date")))
+    lines = ci.lines.select("line_id", "prefix", "product", "active").join(per_line, "line_id", "left")
+    # product_lines is a fixed table of a few dozen rows, so a window over all
+    # of them is one small task.
+    newest = F.max("last_crawl_date").over(Window.partitionBy())
+    lag = F.datediff(newest, F.col("last_success_date"))
+    return (lines
+            .select("line_id", "prefix", "product", "active", "last_crawl_date", "last_success_date",
+                    lag.cast("long").alias("days_behind"),
+                    (F.col("active") & F.coalesce(lag > stale_after_days, F.lit(True))).alias("stale")))

@@ -56,3 +56,18 @@ def test_site_price_summary_totals(spark):
     lo, hi = rows.agg({"List_price": "min"}).first()[0], rows.agg({"List_price": "max"}).first()[0]
     assert summary.agg({"min_list_price": "min"}).first()[0] == lo
     assert summary.agg({"max_list_price": "max"}).first()[0] == hi
+
+
+def test_crawl_freshness(spark):
+    import datetime as dt
+
+    rows = {r["line_id"]: r for r in Q.crawl_freshness(spark, FOLDER).collect()}
+    runs = spark.read.parquet(f"{FOLDER}/crawl_runs.parquet").collect()
+    newest = max(r["started_at"].date() for r in runs)
+    for line_id, r in rows.items():
+        mine = [x["started_at"].date() for x in runs if x["line_id"] == line_id]
+        assert r["last_crawl_date"] == (max(mine) if mine else None)
+        if r["last_success_date"] is not None:
+            assert r["days_behind"] == (newest - r["last_success_date"]).days
+            assert r["stale"] == (r["active"] and r["days_behind"] > 2)
+        assert isinstance(newest, dt.date)
