@@ -53,20 +53,28 @@ def decode_request(df: DataFrame) -> DataFrame:
             .drop("_pairs"))
 
 
+def page_labels(opts: DataFrame) -> DataFrame:
+    """One row per seal page: size id -> label (first element with the id) and
+    finish value -> label (last duplicate) as maps.  Bounded by one page's
+    options, so attaching both label sets is a single join on page_id."""
+    sizes = (O.size_options(opts).filter(F.col("id").isNotNull())
+             .groupBy("page_id", "id").agg(F.min_by("name", "pos").alias("name"))
+             .groupBy("page_id").agg(F.map_from_entries(F.collect_list(F.struct("id", "name"))).alias("_sizes")))
+    finishes = (O.finish_labels(opts)
+                .groupBy("page_id").agg(F.map_from_entries(F.collect_list(F.struct("id", "name"))).alias("_finishes")))
+    return sizes.join(finishes, "page_id", "full")
+
+
 def attach_labels(df: DataFrame, opts: DataFrame) -> DataFrame:
     """Adds size_label and finish_label from the response's own option page
     (seal), and group_id from the seal paper table."""
-    sizes = (O.size_options(opts).filter(F.col("id").isNotNull())
-             .groupBy("page_id", F.col("id").alias("size_id"))
-             .agg(F.min_by("name", "pos").alias("_size_label")))
-    labels = O.finish_labels(opts).select("page_id", F.col("id").alias("finish_id"), F.col("name").alias("_finish_label"))
     seal = F.col("product") == "seal"
-    joined = df.join(sizes, ["page_id", "size_id"], "left").join(labels, ["page_id", "finish_id"], "left")
+    joined = df.join(page_labels(opts), "page_id", "left")
     return (joined.withColumns({
-        "size_label": F.when(seal, F.col("_size_label")),
-        "finish_label": F.when(seal, F.coalesce("_finish_label", F.lit("1"))),
+        "size_label": F.when(seal, F.try_element_at("_sizes", F.col("size_id"))),
+        "finish_label": F.when(seal, F.coalesce(F.try_element_at("_finishes", F.col("finish_id")), F.lit("1"))),
         "group_id": F.when(seal, codes.seal_paper_group(F.col("paper_id"))),
-    }).drop("_size_label", "_finish_label"))
+    }).drop("_sizes", "_finishes"))
 
 
 def lookup_miss():
