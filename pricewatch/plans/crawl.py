@@ -77,6 +77,14 @@ class CrawlInputs:
         return self._keep(R.classify_responses(spread(R.counted(self.responses)), self.lines, self.opts, self.compat),
                           "counted-responses")
 
+    def counted_once(self) -> DataFrame:
+        """Counted, classified responses for a consumer that reads them once:
+        the written copy when a previous step made one, else the plan itself
+        (writing it would cost more than it saves)."""
+        if "counted" in self.__dict__:
+            return self.counted
+        return R.classify_responses(spread(R.counted(self.responses)), self.lines, self.opts, self.compat)
+
     def crawl_prices(self, product: str) -> DataFrame:
         return N.crawl_prices(self.counted, product, self.compat)
 
@@ -89,7 +97,7 @@ class CrawlInputs:
         return N.normalize_history(self.counted, keep=("line_id", "run_id", "response_id"))
 
     def crawl_summary(self) -> DataFrame:
-        return N.crawl_summary(self.runs, self.responses.select("run_id", "request_body"), self.counted)
+        return N.crawl_summary(self.runs, self.responses.select("run_id", "request_body"), self.counted_once())
 
     def planned_requests(self) -> DataFrame:
         return C.planned_requests(self.runs, self.pages, self.lines, self.opts)

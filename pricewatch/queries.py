@@ -74,7 +74,7 @@ def crawl_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reject_report(spark: SparkSession, base_dir: str) -> DataFrame:
     ci = CrawlInputs(spark, base_dir)
-    return N.reject_report(ci.runs, ci.counted)
+    return N.reject_report(ci.runs, ci.counted_once())
 
 
 def dispatch_crawl(spark: SparkSession, base_dir: str) -> DataFrame:
