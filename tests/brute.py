@@ -216,3 +216,24 @@ def crawl_rows(classified, product):
                 lst = c["price2_n"] if c["price2_n"] is not None else c["price_n"]
                 rows.append((run_id, r["response_id"], idx, c["set"], c["day"], lst, c["price_n"]))
     return rows
+
+
+def grid_verdict(status, body, wrapped):
+    """(reason or None, accepted cell count) of one response with no lookup."""
+    ok, kind, grid = parse(body)
+    cs = cells(grid, wrapped) if kind == "object" else []
+    for c in cs:
+        c["ok"] = (as_int(c["qty_key"]) is not None and as_int(c["lead_key"]) is not None
+                   and as_int(c["price"]) is not None and c["has_price2"]
+                   and (c["price2"] is None or as_int(c["price2"]) is not None))
+    if status != 200:
+        return "status", 0
+    if not ok:
+        return "json", 0
+    if kind not in ("object", "array"):
+        return "no_grid", 0
+    if wrapped and any(not c["has_one"] for c in cs):
+        return "cell", 0
+    if any((not c["ok"]) or (not wrapped and not c["is_obj"]) for c in cs):
+        return "price", 0
+    return None, len(cs)
