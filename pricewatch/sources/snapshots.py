@@ -25,8 +25,10 @@ _ROW_JSON = T.StructType([
     T.StructField(n, T.StringType() if n in _TEXT_FIELDS else t) for n, t in PRICE_ROW_FIELDS
 ])
 
-STAMP_FORMATS = [("^[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd-HH-mm-ss"),
-                 ("^[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{6}$", "yyyy-MM-dd-HHmmss")]
+# The two stamp spellings, yyyy-MM-dd-HH-mm-ss and yyyy-MM-dd-HHmmss, as
+# patterns capturing year, month, day, hour, minute and second.
+STAMP_PATTERNS = [r"^([0-9]{4})-([0-9]{2})-([0-9]{2})-([0-9]{2})-([0-9]{2})-([0-9]{2})$",
+                  r"^([0-9]{4})-([0-9]{2})-([0-9]{2})-([0-9]{2})([0-9]{2})([0-9]{2})$"]
 WRITE_STAMP_FORMAT = "yyyy-MM-dd-HH-mm-ss"
 
 
@@ -41,13 +43,17 @@ def name_prefix(name: Column) -> Column:
 
 
 def stamp_of(name: Column) -> Column:
+    """The crawl timestamp between the first '_' and a final '.json', read in
+    either spelling, as a zone-free timestamp; null when the name does not
+    follow the convention or the date does not exist."""
     has = (F.instr(name, "_") > 0) & name.endswith(".json")
     after = F.substr(name, F.instr(name, "_") + 1)
     text = F.when(has, F.substr(after, F.lit(1), F.length(after) - 5))
-    out = F.lit(None).cast("timestamp")
-    for pattern, fmt in reversed(STAMP_FORMATS):
-        out = F.when(text.rlike(pattern), F.try_to_timestamp(text, F.lit(fmt))).otherwise(out)
-    return out.cast("timestamp_ntz")
+    out = F.lit(None).cast("timestamp_ntz")
+    for pattern in reversed(STAMP_PATTERNS):
+        parts = [F.regexp_extract(text, pattern, i).cast("int") for i in range(1, 7)]
+        out = F.when(text.rlike(pattern), F.try_make_timestamp_ntz(*parts)).otherwise(out)
+    return out
 
 
 def snapshot_file_name(prefix: Column, started_at: Column) -> Column:

@@ -106,3 +106,16 @@ def test_snapshot_round_trip(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     res = Q.snapshot_roundtrip(spark, folder).collect()
     assert res and all(r["same"] and r["rows_written"] == r["rows_read"] for r in res)
+
+
+def test_stamps_ignore_the_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        f = files(spark, [("l/a-seal_2026-03-08-02-30-00.json", "{}", None),
+                          ("l/a-seal_2026-03-08-023000.json", "{}", None),
+                          ("l/a-seal_2026-13-01-00-00-00.json", "{}", None)])
+        got = [r["stamp"] for r in S.route(f, lines(spark)).orderBy("file_key").collect()]
+        assert got == [dt.datetime(2026, 3, 8, 2, 30), dt.datetime(2026, 3, 8, 2, 30), None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
