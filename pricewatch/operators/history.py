@@ -130,6 +130,21 @@ def change_rates(hist: DataFrame) -> DataFrame:
             .withColumn("change_rate", F.col("n_changed") / F.col("n_specs")))
 
 
+def campaign_share(hist: DataFrame) -> DataFrame:
+    """Per line and price day, over the latest load of each spec: specs
+    priced, specs on campaign (a campaign price below the list price), their
+    share and the mean relative discount of those on campaign."""
+    tie_break = REPORT_TIE_BREAK + ["List_price"]
+    rows = dedupe(hist.select("org_spec_id", "start_date", "create_at", "Actual_price", *tie_break), tie_break)
+    on_campaign = F.col("campaign_price") < F.col("List_price")
+    discount = (F.col("List_price") - F.col("campaign_price")) / F.col("List_price")
+    return (rows.groupBy("line_id", "start_date")
+            .agg(F.count(F.lit(1)).alias("n_specs"), F.count_if(on_campaign).alias("n_campaign"),
+                 F.avg(F.when(on_campaign, discount)).alias("mean_discount"))
+            .withColumn("campaign_share", F.col("n_campaign") / F.col("n_specs"))
+            .select("line_id", "start_date", "n_specs", "n_campaign", "campaign_share", "mean_discount"))
+
+
 def campaign_changes(hist: DataFrame, d) -> DataFrame:
     day = as_date(d)
     two_days = hist.filter(F.col("start_date").between(F.date_sub(day, 1), day))

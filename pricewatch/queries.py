@@ -472,6 +472,12 @@ def campaign_changes(spark, base_dir, d=None):
     return H.campaign_changes(_history(spark, base_dir), _day(spark, base_dir, d))
 
 
+def campaign_share_by_line(spark, base_dir):
+    """Per line and price day: specs priced, specs on campaign, their share and
+    the mean discount, to track competitors' offers over time."""
+    return H.campaign_share(_history(spark, base_dir))
+
+
 def disappeared_specs(spark, base_dir, d=None):
     return H.disappeared(_history(spark, base_dir), _day(spark, base_dir, d))
 

@@ -28,7 +28,7 @@ def test_matches_reference_sql(spark, name, sf):
                                   "snapshot_name", "price_periods", "ambiguous_price_keys", "price_change_rates",
                                   "skip_empty_snapshots", "latest_snapshot_per_product", "parse_object_keys",
                                   "scan_snapshots", "register_snapshot", "rebuild_history_from_snapshots",
-                                  "head_records"])
+                                  "head_records", "campaign_share_by_line"])
 def test_odd_tables_match_reference_sql(spark, name):
     """The same comparison on the small copy with nulls, repeats and repeated keys."""
     import os
