@@ -116,7 +116,7 @@ def run_crawl_job(spark: SparkSession, base_dir: str, out_dir: str, run_ids: Dat
     and one keyed JSON snapshot per run with at least one row into ``landing``
     (default ``out_dir/landing``).  ``run_ids`` (a frame with run_id) limits the
     job to some runs.  Returns the folders written."""
-    from pricewatch.plans.snapshots import snapshot_contents, write_snapshots
+    from pricewatch.plans.snapshots import snapshot_entries, write_snapshot_entries
     from pricewatch.streaming.common import overwrite_partitions
 
     ci = CrawlInputs(spark, base_dir)
@@ -133,7 +133,7 @@ def run_crawl_job(spark: SparkSession, base_dir: str, out_dir: str, run_ids: Dat
     overwrite_partitions(rejects, outs["rejects"], ["run_id"])
     overwrite_partitions(ci.crawl_summary(), outs["summary"], ["run_id"])
     stored = spark.read.parquet(outs["prices"]).join(ci.runs.select("run_id"), "run_id", "left_semi")
-    write_snapshots(snapshot_contents(stored, ci.runs, ci.lines), outs["landing"])
+    write_snapshot_entries(snapshot_entries(stored, ci.runs, ci.lines), outs["landing"])
     return outs
 
 

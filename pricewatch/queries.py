@@ -562,16 +562,17 @@ def write_snapshot(spark, base_dir):
 def snapshot_roundtrip(spark, base_dir):
     """Writes every snapshot to a fresh landing folder, reads each back with the
     snapshot scanner and compares the two multisets of rows per run."""
-    from pricewatch.plans.snapshots import read_snapshots, snapshot_contents, write_snapshots
+    from pricewatch.plans.snapshots import read_snapshots, snapshot_entries, write_snapshot_entries
     from pricewatch.session import new_job_dir
 
     ci = CrawlInputs(spark, base_dir)
-    rows = ci.union_batches().select("run_id", "idx", *PRICE_ROW_COLUMNS)
-    contents = snapshot_contents(rows, ci.runs, ci.lines).checkpoint()
+    rows = ci.union_batches().select("run_id", "idx", *PRICE_ROW_COLUMNS).checkpoint()
+    entries = snapshot_entries(rows, ci.runs, ci.lines)
     folder = new_job_dir(spark, "snapshots")
-    write_snapshots(contents, folder)
+    write_snapshot_entries(entries, folder)
+    names = entries.select("run_id", F.col("file_name").alias("file_key")).distinct()
     back = S.scan_rows(S.with_entries(read_snapshots(spark, folder)), keep=("file_key",))
-    back = back.join(contents.select("run_id", F.col("file_name").alias("file_key")), "file_key")
+    back = back.join(names, "file_key")
     row = F.to_json(F.struct("idx", *PRICE_ROW_COLUMNS), {"ignoreNullFields": "false"})
     w = rows.groupBy("run_id", row.alias("r")).agg(F.count(F.lit(1)).alias("nw"))
     r = back.groupBy("run_id", row.alias("r")).agg(F.count(F.lit(1)).alias("nr"))
@@ -580,7 +581,7 @@ def snapshot_roundtrip(spark, base_dir):
            .agg(F.sum(F.coalesce("nw", F.lit(0))).alias("rows_written"),
                 F.sum(F.coalesce("nr", F.lit(0))).alias("rows_read"),
                 F.bool_and(F.coalesce("nw", F.lit(0)) == F.coalesce("nr", F.lit(0))).alias("same")))
-    return contents.select("run_id").join(cmp, "run_id", "left").select(
+    return names.select("run_id").join(cmp, "run_id", "left").select(
         "run_id", F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written"),
         F.coalesce("rows_read", F.lit(0)).cast("long").alias("rows_read"), F.coalesce("same", F.lit(False)).alias("same"))
 

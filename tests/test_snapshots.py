@@ -119,3 +119,35 @@ def test_stamps_ignore_the_session_time_zone(spark):
         assert got == [dt.datetime(2026, 3, 8, 2, 30), dt.datetime(2026, 3, 8, 2, 30), None]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_streamed_snapshot_files_equal_their_contents(spark):
+    from pricewatch.plans.snapshots import (read_snapshots, snapshot_contents, snapshot_entries,
+                                            write_snapshot_entries)
+    from pricewatch.sources.tables import CRAWL_RUNS, PRICE_ROW, PRICE_ROW_COLUMNS
+    from pyspark.sql import types as T
+
+    def row(run_id, idx, price):
+        r = dict(ROW, Actual_price=price, start_date=dt.date(2026, 9, 1))
+        return (run_id, idx, *[r[c] for c in PRICE_ROW_COLUMNS])
+
+    schema = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("idx", T.LongType()),
+                           *PRICE_ROW.fields])
+    # Three runs in one partition, indices out of order (10 after 9, not after
+    # 1), a run with one row and a row of null fields.
+    data = [row(7, i, 1000 + i) for i in (10, 2, 1, 9)] + [row(8, 1, 5)] + [row(9, 3, 1), row(9, 1, 2)]
+    data.append((9, 2, *[None] * len(PRICE_ROW_COLUMNS)))
+    rows = spark.createDataFrame(data, schema).coalesce(1)
+    runs = spark.createDataFrame([
+        (7, 1, "multi", "manual", dt.datetime(2026, 9, 1, 9, 0, 0), None),
+        (8, 2, "multi", "manual", dt.datetime(2026, 9, 1, 9, 0, 1), None),
+        (9, 1, "multi", "manual", dt.datetime(2026, 9, 2, 23, 59, 59), None),
+    ], CRAWL_RUNS)
+    folder = tempfile.mkdtemp(prefix="streamed-")
+    write_snapshot_entries(snapshot_entries(rows, runs, lines(spark)), folder)
+    got = {r["file_key"]: r["content"] for r in read_snapshots(spark, folder).collect()}
+    want = {r["file_name"]: r["content"] for r in snapshot_contents(rows, runs, lines(spark)).collect()}
+    assert got == want and len(got) == 3
+    assert sorted(os.listdir(folder)) == sorted(want)
+    keys = list(json.loads(want["a-seal_2026-09-01-09-00-00.json"]))
+    assert keys == ["1", "2", "9", "10"]
