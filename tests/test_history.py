@@ -128,3 +128,24 @@ def test_daily_change_job_expires_and_rewrites_its_day(spark):
     assert spark.read.parquet(f"{out}/digests").count() == 1
     assert sorted(r["alert_line"] for r in stored.collect()) == sorted(
         r["alert_line"] for r in alerts_for_day(h, D).collect())
+
+
+def test_identity_groups_settle_on_a_long_chain(spark):
+    """150 specs chained through shared quantities, least id at the far end,
+    plus a separate pair: every spec of the chain gets the least id."""
+    n = 150
+    cols = ["line_id"] + H.ATTRIBUTE_KEY
+    base = {c: 1 for c in cols} | {"shape": "4", "size": "75", "path": 0, "is_variable": False}
+
+    def spec_row(spec, qty):
+        r = dict(base, set=qty)
+        return tuple(r[c] for c in cols) + (spec, D)
+
+    ids = [f"s{n - i:04d}" for i in range(n)]
+    data = [spec_row(s, q) for i, s in enumerate(ids) for q in (i, i + 1)]
+    data += [spec_row("p1", 10_000), spec_row("p2", 10_000)]
+    schema = ", ".join(f"`{c}` {PRICE_HISTORY[c].dataType.simpleString()}" for c in cols)
+    h = spark.createDataFrame(data, f"{schema}, org_spec_id string, start_date date")
+    got = {r["org_spec_id"]: (r["group_id"], r["group_size"]) for r in identity_groups(h).collect()}
+    want = {s: ("s0001", n) for s in ids} | {"p1": ("p1", 2), "p2": ("p1", 2)}
+    assert got == want
