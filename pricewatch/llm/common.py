@@ -13,7 +13,7 @@ from pricewatch.session import new_job_dir
 
 # Texts are handled in slices of about this many bytes inside a task, so memory
 # depends on the slice and on the longest single text, not on the batch.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 18
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -7,17 +7,20 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import read_table, slices, text_bytes, whole_row
-from .ppm import Trie, _find, read_grams, sums
+from .ppm import Trie, read_grams
+from .words import Lookup
 
 ORDER = 3
 # Whole training texts taken per language.  More do not change the statistics
 # of byte contexts this short.
 TEXTS_PER_LANGUAGE = 500
 UNKNOWN = "und"
+_ASCII_LETTER, _LETTER = regex.compile(rb"[A-Za-z]"), regex.compile(r"\p{L}")
 
 
 def held_out(id_col: str | Column, parts: int, part: int) -> Column:
@@ -32,20 +35,19 @@ class LanguageModel:
     def __init__(self, languages: list[str], tries: list[Trie]):
         self.languages, self.tries = languages, tries
         seen = [t.levels[0].grams for t in tries]
-        self.grams = np.unique(np.concatenate(seen)) if seen else np.zeros(0, np.uint64)
-        self.table = np.stack([t.log2(self.grams) for t in tries], axis=1) if tries else np.zeros((0, 0))
+        grams = np.unique(np.concatenate(seen)) if seen else np.zeros(0, np.uint64)
+        self.grams = Lookup(grams)
+        self.table = np.stack([t.log2(grams) for t in tries], axis=1) if tries else np.zeros((0, 0))
 
     def log2(self, texts: list[bytes]) -> np.ndarray:
         """log2 probability of each text (row) in each language (column)."""
         grams, offsets = read_grams(texts, ORDER)
-        at, known = _find(self.grams, grams)
-        new, back = np.unique(grams[~known], return_inverse=True)
-        out = np.empty((len(texts), len(self.tries)))
-        for i, trie in enumerate(self.tries):
-            values = self.table[at, i]
-            values[~known] = trie.log2(new)[back]
-            out[:, i] = sums(values, offsets)
-        return out
+        at, known = self.grams.find(grams)
+        values = self.table[at]
+        if not known.all():
+            new, back = np.unique(grams[~known], return_inverse=True)
+            values[~known] = np.stack([t.log2(new) for t in self.tries], axis=1)[back]
+        return np.add.reduceat(values, offsets[:-1], axis=0)  # every text has the gram of its end
 
 
 def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
@@ -56,7 +58,8 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LAN
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     picked = rows.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(
         F.col("place") <= texts_per_language).select("doc_id").distinct()
-    sample = rows.join(picked, "doc_id", "left_semi").select("lang", "text")
+    # No more ids than texts_per_language for each language.
+    sample = rows.join(F.broadcast(picked), "doc_id", "left_semi").select("lang", "text")
 
     def count(batches):
         for batch in batches:
@@ -78,6 +81,10 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LAN
     return LanguageModel(languages, tries)
 
 
+def _has_letter(text: bytes) -> bool:
+    return bool(_ASCII_LETTER.search(text) or _LETTER.search(text.decode()))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Every input row, whole, in the column `row`, with lang_pred and score.
 
@@ -90,7 +97,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     def run(batches):
         for batch in batches:
             model = shared.value
-            texts = text_bytes(batch.column("_text"))
+            texts = text_bytes(batch.column("row").field(text_col))
             names, scores = [], []
             for first, last in slices(texts):
                 if not model.languages:
@@ -102,14 +109,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
                 chance = 1 / np.exp2(np.maximum(bits - bits.max(axis=1, keepdims=True), -1000)).sum(axis=1)
                 names += [model.languages[i] for i in best]
                 scores += chance.tolist()
-            letters = batch.column("_letters").to_pylist()
+            letters = [_has_letter(t) for t in texts]
             yield pa.record_batch(
                 [batch.column("row"), pa.array([n if a else UNKNOWN for n, a in zip(names, letters, strict=True)], pa.string()),
                  pa.array([s if a else 0.0 for s, a in zip(scores, letters, strict=True)], pa.float64())],
                 ["row", "lang_pred", "score"])
 
-    text = F.col(text_col).cast("string")
-    rows = docs.select(whole_row(docs), text.alias("_text"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("_letters"))
+    rows = docs.select(whole_row(docs))
     row_type = rows.schema["row"].dataType.simpleString()
     return rows.mapInArrow(run, f"row {row_type}, lang_pred string, score double")
 

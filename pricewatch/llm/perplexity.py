@@ -17,10 +17,12 @@ from .chunks import answer, ask, pack
 from .common import keyed, read_table, slices, stored, text_bytes
 from .language import held_out
 from .ppm import Trie, read_grams, sums
-from .words import NON_SPACE, read_words
+from .words import NON_SPACE, Lookup, read_words
 
 ORDER = 4
 WORD, BYTES = 0, 1
+# Larger slices than elsewhere, as each makes a list of distinct keys.
+COUNT_BYTES = 1 << 19
 # Stands for the end of a text among the word hashes.
 END = np.uint64(0)
 
@@ -37,14 +39,15 @@ def _count(batch):
     """Every distinct key of a chunk and how often it is in training texts."""
     texts, learn = text_bytes(batch.column("text")), batch.column("learn").to_numpy(zero_copy_only=False)
     for kind in (WORD, BYTES):
-        found, counts = [], []
-        for first, last in slices(texts):
+        parts = []
+        for first, last in slices(texts, COUNT_BYTES):
             keys, offsets = _keys(texts[first:last], kind)
-            keys, at = np.unique(keys, return_inverse=True)
-            found.append(keys)
-            counts.append(np.bincount(at, np.repeat(learn[first:last], np.diff(offsets)), len(keys)))
-        keys, at = np.unique(np.concatenate(found), return_inverse=True)
-        counts = np.bincount(at, np.concatenate(counts), len(keys)).astype(np.int64)
+            learned = keys[np.repeat(learn[first:last], np.diff(offsets))]
+            parts += [(np.unique(keys, return_counts=True)[0], 0), np.unique(learned, return_counts=True)]
+        keys = np.unique(np.concatenate([part for part, _ in parts]), return_counts=True)[0]
+        counts = np.zeros(len(keys), np.int64)
+        for part, n in parts:
+            counts[np.searchsorted(keys, part)] += n
         yield {"kind": pa.array(np.full(len(keys), kind, np.int8)), "key": pa.array(keys.view(np.int64)), "n": pa.array(counts)}
 
 
@@ -57,16 +60,15 @@ def _score(batch, answers):
     tables = {}
     for kind in (WORD, BYTES):
         own = np.flatnonzero(kinds == kind)
-        own = own[np.argsort(keys[own])]
-        tables[kind] = keys[own], values[own], known[own]
+        tables[kind] = Lookup(keys[own]), values[own], known[own]
     for first, last in slices(texts):
         words, offsets = _keys(texts[first:last], WORD)
-        at = np.searchsorted(tables[WORD][0], words)
+        at, _ = tables[WORD][0].find(words)
         out["n_tokens"].append(np.diff(offsets))
         out["n_known"].append(sums(tables[WORD][2][at], offsets).round().astype(np.int64))
         out["base_score"].append(sums(tables[WORD][1][at], offsets))
         grams, offsets = _keys(texts[first:last], BYTES)
-        out["score"].append(sums(tables[BYTES][1][np.searchsorted(tables[BYTES][0], grams)], offsets))
+        out["score"].append(sums(tables[BYTES][1][tables[BYTES][0].find(grams)[0]], offsets))
     return pa.table({"doc_id": batch.column("doc_id"), "learn": batch.column("learn")}
                     | {k: pa.array(np.concatenate(v)) for k, v in out.items()})
 

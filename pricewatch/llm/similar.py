@@ -46,8 +46,11 @@ def read_shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         found[0].append(owner[at])
         found[1].append(hashes[at])
     owner, hashes = np.concatenate(found[0]), np.concatenate(found[1])
-    order = np.lexsort((hashes, owner))
+    order = np.argsort(owner, kind="stable")
     owner, hashes = owner[order], hashes[order]
+    ends = np.searchsorted(owner, np.arange(len(texts) + 1))
+    for first, last in zip(ends, ends[1:]):
+        hashes[first:last].sort()
     new = (np.diff(owner, prepend=-1) != 0) | (np.diff(hashes, prepend=np.uint64(0)) != 0)
     return hashes[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
 
@@ -126,8 +129,8 @@ def _describe(batches):
     """A row for every document: size, hash and parity bits of its set.  Also
     rows for shingles that several sets of a batch have."""
     for batch in batches:
-        texts = text_bytes(batch.column("text"))
-        for first, last in slices(texts, 8 << 20):
+        texts, seen, held = text_bytes(batch.column("text")), {}, 0
+        for first, last in slices(texts):
             hashes, offsets = read_shingles(texts[first:last])
             same = _set_hashes(hashes, offsets)
             n = last - first
@@ -135,15 +138,18 @@ def _describe(batches):
                 [batch.column("doc_id").slice(first, n), batch.column("tag").slice(first, n), pa.array(np.diff(offsets)),
                  pa.array(same.view(np.int64)), pa.array(parity_bits(hashes, offsets), pa.binary()), pa.nulls(n, pa.int64())],
                 ["doc_id", "tag", "n", "same", "bits", "shingle"])
-            _, one = np.unique(same, return_index=True)
-            distinct = np.zeros(n, bool)
-            distinct[one] = True
-            values, counts = np.unique(hashes[np.repeat(distinct, np.diff(offsets))], return_counts=True)
-            shared = values[counts > 2], counts[counts > 2]
-            m = len(shared[0])
+            for i, key in enumerate(same.tolist()):
+                if key not in seen:
+                    seen[key] = hashes[offsets[i]:offsets[i + 1]]
+            held += len(hashes)
+            if held < 4_000_000 and last < len(texts):
+                continue
+            values, counts = np.unique(np.concatenate(list(seen.values())), return_counts=True)
+            values, counts = values[counts > 2], counts[counts > 2]
+            n, seen, held = len(values), {}, 0
             yield pa.record_batch(
-                [pa.nulls(m, batch.schema.field("doc_id").type), pa.nulls(m, pa.int32()), pa.array(shared[1].astype(np.int64)),
-                 pa.nulls(m, pa.int64()), pa.nulls(m, pa.binary()), pa.array(shared[0].view(np.int64))],
+                [pa.nulls(n, batch.schema.field("doc_id").type), pa.nulls(n, pa.int32()), pa.array(counts.astype(np.int64)),
+                 pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()), pa.array(values.view(np.int64))],
                 ["doc_id", "tag", "n", "same", "bits", "shingle"])
 
 

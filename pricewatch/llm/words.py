@@ -75,3 +75,32 @@ def read_words(texts: list[bytes], word_bytes: np.ndarray, lower: bool) -> Words
         hashes = np.zeros(0, np.uint64)
     text_ends = np.cumsum([len(t) + 1 for t in texts])
     return Words(data, hashes, start, end, np.concatenate([[0], np.searchsorted(start, text_ends)]))
+
+
+class Lookup:
+    """Finds 64-bit keys by hash, several times faster than by bisection."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = keys if len(keys) else np.zeros(1, np.uint64)
+        self.empty = not len(keys)
+        bits = max(10, int(len(keys)).bit_length() + 2)
+        self.shift = np.uint64(64 - bits)
+        slot = (self.keys * _ODD) >> self.shift
+        self.slots = np.zeros(1 << bits, np.int32)
+        self.slots[slot] = np.arange(len(self.keys))
+        # Keys whose slot another one has taken are searched for by bisection.
+        lost = np.flatnonzero(self.slots[slot] != np.arange(len(self.keys)))
+        self.lost = lost[np.argsort(self.keys[lost])]
+        self.lost_keys = self.keys[self.lost]
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of `wanted` among the keys, and whether they are there."""
+        at = self.slots[(wanted * _ODD) >> self.shift]
+        known = self.keys[at] == wanted
+        missed = np.flatnonzero(~known)
+        if len(self.lost) and len(missed):
+            place = np.minimum(np.searchsorted(self.lost_keys, wanted[missed]), len(self.lost) - 1)
+            there = self.lost_keys[place] == wanted[missed]
+            at[missed[there]] = self.lost[place[there]]
+            known[missed[there]] = True
+        return at, known & (not self.empty)
