@@ -48,11 +48,14 @@ def read_integer(col: Column) -> Column:
     return F.nullif(digits, F.lit("")).try_cast("long")
 
 
-def parse_object(text: Column) -> Column:
+def parse_object(text: Column, schema: T.MapType = MAP_SS) -> Column:
     """JSON object text -> map<string,string> that keeps repeated keys in order.
     Nested values keep their JSON text; strings are unquoted.  Null unless the
-    text is one JSON object."""
-    return F.when(F.rtrim(text).endswith("}"), F.from_json(text, MAP_SS))
+    text is exactly one JSON object: the parser stops at the end of a value, so
+    the text is read as the only element of an array, which shows what follows
+    it."""
+    only = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    return F.when(text.rlike(r"\}\s*$"), let(only, lambda rows: F.when(F.size(rows) == 1, rows[0])))
 
 
 def dedup_entries(obj: Column) -> Column:

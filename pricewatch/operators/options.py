@@ -64,9 +64,10 @@ def vendor_papers(opts: DataFrame) -> DataFrame:
             .select("page_id", "material_id", codes.vendor_paper(F.col("material_id")).alias("kami_mei")))
 
 
-def option_changes(opts: DataFrame) -> DataFrame:
-    """Options added or removed between consecutive status-200 pages of a line."""
-    pages = opts.select("line_id", "page_id", "fetched_at").distinct()
+def option_changes(opts: DataFrame, option_pages: DataFrame) -> DataFrame:
+    """Options added or removed between consecutive status-200 pages of a line.
+    A page without any options has lost all that the page before it had."""
+    pages = option_pages.filter(F.col("status") == 200).select("line_id", "page_id", "fetched_at").distinct()
     w = Window.partitionBy("line_id").orderBy("fetched_at", "page_id")
     seq = pages.select("line_id", "page_id", F.lag("page_id").over(w).alias("prev_page_id"))
     pairs = (option_ids(opts)

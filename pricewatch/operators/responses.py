@@ -22,7 +22,7 @@ from pricewatch.operators.grids import WRAPPED_PRODUCTS, parse_grids
 def with_product(responses: DataFrame, lines: DataFrame) -> DataFrame:
     """Adds the line's product.  product_lines is a fixed routing table of a
     few dozen rows, so it is broadcast."""
-    return responses.join(F.broadcast(lines.select("line_id", "product")), "line_id", "left")
+    return responses.join(lines.select("line_id", "product"), "line_id", "left")
 
 
 def _field(name: str):

@@ -16,7 +16,7 @@ from pricewatch.operators import combinations as C
 from pricewatch.operators import normalize as N
 from pricewatch.operators import responses as R
 from pricewatch.sources.pages import page_options
-from pricewatch.session import new_job_dir, spread
+from pricewatch.session import new_job_dir
 from pricewatch.sources.tables import Tables
 
 
@@ -53,7 +53,7 @@ class CrawlInputs:
 
     @cached_property
     def pages(self) -> DataFrame:
-        return spread(self.t.option_pages)
+        return self.t.option_pages
 
     @cached_property
     def responses(self) -> DataFrame:
@@ -69,12 +69,12 @@ class CrawlInputs:
     def classified(self) -> DataFrame:
         """Every response, classified (each report reads it once, so it is not
         materialised)."""
-        return R.classify_responses(spread(self.responses), self.lines, self.opts, self.compat)
+        return R.classify_responses(self.responses, self.lines, self.opts, self.compat)
 
     @cached_property
     def counted(self) -> DataFrame:
         """Counted responses only (one per run and request), classified."""
-        return self._keep(R.classify_responses(spread(R.counted(self.responses)), self.lines, self.opts, self.compat),
+        return self._keep(R.classify_responses(R.counted(self.responses), self.lines, self.opts, self.compat),
                           "counted-responses")
 
     def counted_once(self) -> DataFrame:
@@ -83,7 +83,7 @@ class CrawlInputs:
         (writing it would cost more than it saves)."""
         if "counted" in self.__dict__:
             return self.counted
-        return R.classify_responses(spread(R.counted(self.responses)), self.lines, self.opts, self.compat)
+        return R.classify_responses(R.counted(self.responses), self.lines, self.opts, self.compat)
 
     def crawl_prices(self, product: str) -> DataFrame:
         return N.crawl_prices(self.counted, product, self.compat)
@@ -117,7 +117,7 @@ def run_crawl_job(spark: SparkSession, base_dir: str, out_dir: str, run_ids: Dat
     (default ``out_dir/landing``).  ``run_ids`` (a frame with run_id) limits the
     job to some runs.  Returns the folders written."""
     from pricewatch.plans.snapshots import snapshot_entries, write_snapshot_entries
-    from pricewatch.streaming.common import overwrite_partitions
+    from pricewatch.streaming.common import overwrite_partitions, without
 
     ci = CrawlInputs(spark, base_dir)
     if run_ids is not None:
@@ -127,10 +127,11 @@ def run_crawl_job(spark: SparkSession, base_dir: str, out_dir: str, run_ids: Dat
     outs = {"prices": f"{out_dir}/prices", "rejects": f"{out_dir}/rejects", "summary": f"{out_dir}/summary",
             "landing": landing or f"{out_dir}/landing"}
     prices = ci.union_batches()
-    overwrite_partitions(prices, outs["prices"], ["run_id"])
+    accepted = ci.counted.filter("reason is null")
+    overwrite_partitions(prices, outs["prices"], ["run_id"], without(ci.runs, accepted, "run_id"))
     rejects = ci.counted.select("run_id", "response_id", "line_id", "product", "reason").filter(
         F.col("reason").isNotNull())
-    overwrite_partitions(rejects, outs["rejects"], ["run_id"])
+    overwrite_partitions(rejects, outs["rejects"], ["run_id"], without(ci.runs, rejects, "run_id"))
     overwrite_partitions(ci.crawl_summary(), outs["summary"], ["run_id"])
     stored = spark.read.parquet(outs["prices"]).join(ci.runs.select("run_id"), "run_id", "left_semi")
     write_snapshot_entries(snapshot_entries(stored, ci.runs, ci.lines), outs["landing"])

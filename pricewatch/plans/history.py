@@ -10,6 +10,7 @@ expire is reported, never raised: the calling job goes on.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,10 @@ from pricewatch.sources.tables import HISTORY_COLUMNS, PRICE_HISTORY
 PARTITION_COLUMNS = ["line_id", "start_date"]
 
 
+# Table property with the day before which history has expired.
+EXPIRED = "history.expired_before"
+
+
 def append_history(new_rows: DataFrame, history_dir: str) -> bool:
     """Writes ``new_rows`` (the 22 history columns) into the history folder,
     replacing exactly the (line, day) partitions they cover.  Returns success."""
@@ -48,18 +53,27 @@ def register_history_table(spark: SparkSession, name: str, history_dir: str) ->
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}, line_id bigint, start_date date) "
               f"USING parquet PARTITIONED BY (line_id, start_date) LOCATION '{history_dir}'")
     spark.sql(f"MSCK REPAIR TABLE {name}")
+    expired = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}.get(EXPIRED)
+    if expired:  # the repair has found the folders of expired days again
+        _drop_days(spark, name, dt.date.fromisoformat(expired))
+
+
+def _drop_days(spark: SparkSession, name: str, cutoff: dt.date) -> None:
+    specs = [dict(kv.split("=", 1) for kv in p[0].split("/")) for p in spark.sql(f"SHOW PARTITIONS {name}").collect()]
+    old = [f"PARTITION (line_id={int(s['line_id'])}, start_date='{s['start_date']}')" for s in specs
+           if dt.date.fromisoformat(s["start_date"]) < cutoff]
+    for i in range(0, len(old), 500):
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(old[i:i + 500])}")
 
 
 def expire_partitions(spark: SparkSession, name: str, cutoff: dt.date) -> bool:
-    """Drops every day partition before ``cutoff`` from the history table.
-    Returns False instead of raising when expiry fails."""
+    """Drops every day partition before ``cutoff`` from the history table, and
+    notes the day so that a later registration does not bring them back.
+    Returns False, and logs the cause, instead of raising when expiry fails."""
     try:
-        parts = spark.sql(f"SHOW PARTITIONS {name}").collect()
-        for p in parts:
-            spec = dict(kv.split("=", 1) for kv in p[0].split("/"))
-            if dt.date.fromisoformat(spec["start_date"]) < cutoff:
-                spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION "
-                          f"(line_id={int(spec['line_id'])}, start_date='{spec['start_date']}')")
+        _drop_days(spark, name, cutoff)
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{EXPIRED}'='{cutoff.isoformat()}')")
         return True
     except Exception:
+        logging.getLogger(__name__).exception("expiry of %s failed", name)
         return False

@@ -82,7 +82,7 @@ def dispatch_crawl(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     target = last_value(parse_object(F.col("trigger")), "TARGET")
     runs = t.crawl_runs.select("run_id", target.alias("target_read"))
-    lines = F.broadcast(t.product_lines.select(F.col("prefix").alias("target_read"), "line_id", "product"))
+    lines = (t.product_lines.select(F.col("prefix").alias("target_read"), "line_id", "product"))
     j = runs.join(lines, "target_read", "left")
     reason = (F.when(F.col("target_read").isNull(), F.lit("no_target"))
               .when(F.col("line_id").isNull(), F.lit("unknown_target")))
@@ -121,7 +121,7 @@ def option_ids(spark, base_dir):
 
 
 def option_changes(spark, base_dir):
-    return O.option_changes(_opts(spark, base_dir))
+    return O.option_changes(_opts(spark, base_dir), read_table(spark, base_dir, "option_pages"))
 
 
 def shape_code(spark, base_dir):
@@ -324,9 +324,7 @@ def crawl_dates(spark, base_dir):
 
 # -- snapshots and notifications ----------------------------------------------------------
 def _files(spark, base_dir):
-    from pricewatch.session import spread
-
-    return spread(read_table(spark, base_dir, "snapshot_files"))
+    return read_table(spark, base_dir, "snapshot_files")
 
 
 def scan_snapshots(spark, base_dir):
@@ -653,7 +651,7 @@ def site_price_summary(spark, base_dir):
     ci = CrawlInputs(spark, base_dir)
     rows = ci.union_batches()
     run_site = (ci.runs.select("run_id", "line_id")
-                .join(F.broadcast(ci.lines.select("line_id", "site")), "line_id"))
+                .join(ci.lines.select("line_id", "site"), "line_id"))
     return (rows.join(run_site, "run_id")
             .groupBy("site", "product", "start_date")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.min("List_price").alias("min_list_price"),

@@ -37,8 +37,8 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-owned tables.
 
     Uses the folder the cluster names in ``spark.checkpoint.dir``.  Only when
-    none is set (a local run or a test) does it make a private temporary folder
-    and register it as the checkpoint folder.
+    none is set in a local run does it make a private temporary folder and
+    register it as the checkpoint folder; executors elsewhere could not read it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,6 +46,8 @@ def work_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError(f"{CHECKPOINT_KEY} must name a folder that driver and executors share")
         configured = tempfile.mkdtemp(prefix="pricewatch-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
@@ -56,18 +58,3 @@ def new_job_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def spread(df, factor: int = 2):
-    """Spreads a small, CPU-heavy input over every core.
-
-    A scan yields one task per file split; a table stored as a few large row
-    groups would leave most cores idle while its rows are parsed.  When the
-    scan has fewer partitions than the cluster's parallelism, the rows are
-    redistributed round-robin; a large table already has enough splits and is
-    left as it is, so no shuffle is added at scale."""
-    sc = df.sparkSession.sparkContext
-    target = sc.defaultParallelism * factor
-    if df.rdd.getNumPartitions() < sc.defaultParallelism:
-        return df.repartition(target)
-    return df

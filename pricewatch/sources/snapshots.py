@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricewatch.functions.text import MAP_SS, parse_object
+from pricewatch.functions.text import MAP_SS, let, parse_object
 from pricewatch.sources.tables import PRICE_ROW_FIELDS
 
 ROWS_OF_OBJECTS = T.MapType(T.StringType(), MAP_SS)
@@ -64,7 +64,8 @@ def snapshot_file_name(prefix: Column, started_at: Column) -> Column:
 def with_entries(files: DataFrame) -> DataFrame:
     """Adds well_formed, n_entries (null if malformed) and entries
     (array<struct<key, value>> of row texts in file order)."""
-    strict = F.when(F.rtrim("content").endswith("}"), F.from_json("content", ROWS_OF_OBJECTS))
+    strict = let(parse_object(F.col("content"), ROWS_OF_OBJECTS),
+                 lambda rows: F.when(F.forall(F.map_values(rows), lambda row: row.isNotNull()), F.lit(True)))
     raw = parse_object(F.col("content"))
     return (files
             .withColumn("well_formed", strict.isNotNull() & raw.isNotNull())
@@ -78,7 +79,9 @@ def _json_type(field: str) -> Column:
 
 
 def with_parsed_row(df: DataFrame, row_text: str) -> DataFrame:
-    """Adds ``_r`` (typed struct parse) and ``_v`` (variant parse) of a row."""
+    """Adds ``_r`` (typed struct parse) and ``_v`` (variant parse) of a row.  Of
+    a repeated field both keep the last value."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return df.withColumn("_r", F.from_json(F.col(row_text), _ROW_JSON)).withColumn(
         "_v", F.try_parse_json(F.col(row_text)))
 
@@ -112,7 +115,7 @@ def scan_rows(files_with_entries: DataFrame, keep=("file_key",)) -> DataFrame:
 
 def malformed_files(files_with_entries: DataFrame) -> DataFrame:
     reason = (F.when(F.length("content") == 0, F.lit("empty"))
-              .when(~F.rtrim("content").endswith("}"), F.lit("truncated"))
+              .when(~F.col("content").rlike(r"\}\s*$"), F.lit("truncated"))
               .otherwise(F.lit("not_an_object_of_rows")))
     return files_with_entries.filter(~F.col("well_formed")).select("file_key", reason.alias("reason"))
 
@@ -129,12 +132,12 @@ def head_rows(files_with_entries: DataFrame, n: int = 10) -> DataFrame:
 # -- routing ----------------------------------------------------------------------
 def route(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Adds file_name, prefix, stamp, line_id, product, target_table and reason
-    (not_json, unknown_prefix, no_target or null).  product_lines is a fixed
-    table of a few dozen rows and is broadcast."""
+    (not_json, unknown_prefix, no_target or null).  The lines are joined as
+    their size allows."""
     named = (files.withColumn("file_name", file_name(F.col("file_key")))
              .withColumn("prefix", name_prefix(F.col("file_name")))
              .withColumn("stamp", stamp_of(F.col("file_name"))))
-    lk = F.broadcast(lines.select(F.col("prefix").alias("_p"), F.col("line_id").alias("_line"),
+    lk = (lines.select(F.col("prefix").alias("_p"), F.col("line_id").alias("_line"),
                                   F.col("product").alias("_product"), F.col("target_table").alias("_target")))
     j = named.join(lk, named.prefix == lk._p, "left")
     reason = (F.when(~F.col("file_name").endswith(".json"), F.lit("not_json"))
