@@ -9,8 +9,8 @@ enumerated last, so passages that many documents quote bring few of them
 together.
 
 Sets that share a signature are candidates.  A group of them is compared with
-its first member only; later members serve as further points of comparison only
-where a group is still in several parts.  Candidates pass a test on parity
+its first member, then with some further ones; after that, only members that are
+still in different parts of a group are compared.  Candidates pass a test on parity
 bits, which can only exclude, and then an exact comparison of their texts."""
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from .common import keyed, read_table, same_document, slices, stored, text_bytes
 from .words import NON_SPACE, mix, read_words
 
 SHINGLE = 5
-# Members of a group that all others are compared with in one round.
+# Further members of a group that all others are compared with before the rest.
 LEADERS = 32
 # How many common shingles are known when signatures are ordered.  This sets
 # the cost of the search only, never its result.
@@ -248,19 +248,20 @@ def find_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     links = stored(verify(groups.where("same <> first").select(F.col("same").alias("a"), F.col("first").alias("b")).distinct()), "links")
     parts = connect(links)
     done = 1  # the first member of every group has been compared with all others
-    while True:
+    for last_round in (False, True):
         placed = groups.select("sign", "same").join(parts.withColumnRenamed("id", "same"), "same", "left").withColumn(
             "part", F.coalesce("part", "same"))
         split = placed.withColumn("low", F.min("part").over(group)).withColumn("high", F.max("part").over(group)).where("low < high")
         split = split.withColumn("place", F.row_number().over(group.orderBy("same"))).select("sign", "same", "part", "place")
         split = stored(split.where(F.col("place") > done), "open-groups")
-        leaders = split.where(F.col("place") <= done + LEADERS).select(
-            "sign", F.col("same").alias("b"), F.col("part").alias("part_b"), F.col("place").alias("place_b"))
-        pairs = split.join(leaders, "sign").where("place > place_b and part <> part_b").select(
+        # Of two members in different parts, one at least is outside the group's largest part.
+        largest = split.groupBy("sign", "part").count().groupBy("sign").agg(F.max_by("part", F.struct("count", "part")).alias("largest"))
+        split = split.join(largest, "sign")
+        leaders = split.where("part <> largest") if last_round else split.where(F.col("place") <= done + LEADERS)
+        leaders = leaders.select("sign", F.col("same").alias("b"), F.col("part").alias("part_b"), F.col("place").alias("place_b"))
+        once = "(part = largest or place > place_b)" if last_round else "place > place_b"
+        pairs = split.join(leaders, "sign").where(f"part <> part_b and {once}").select(
             F.greatest("same", "b").alias("a"), F.least("same", "b").alias("b")).distinct()
-        pairs = stored(pairs, "open-pairs")
-        if pairs.isEmpty() and split.where(F.col("place") > done + LEADERS).isEmpty():
-            break
         more = stored(verify(pairs), "links")
         if not more.isEmpty():
             links = links.union(more)

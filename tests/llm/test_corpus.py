@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -59,22 +60,46 @@ def test_cutting_repeats_keeps_clean_texts(docs, texts):
     assert repeats.strip_repeats(docs).columns == docs.columns
 
 
-def test_similar_documents_equal_brute_force(docs, texts, empty):
+def components(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
+    """Shingle count and smallest linked id of every text, by comparing all pairs."""
     sets = {}
     for i, t in texts.items():
         w = low(t).split()
         sets[i] = {tuple(w[j:j + 5]) for j in range(max(len(w) - 4, 1))} if w else set()
+    links = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     part = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    part[a] = part[b] = min(part[a], part[b])
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar.find_similar(docs).collect()}
-    assert found == {i: (len(sets[i]), part[i]) for i in sets}
+    while any(part[a] != part[b] for a, b in links):
+        for a, b in links:
+            part[a] = part[b] = min(part[a], part[b])
+    return {i: (len(sets[i]), part[i]) for i in sets}
+
+
+def similar_components(docs) -> dict[int, tuple[int, int]]:
+    return {r.doc_id: (r.n_shingles, r.component_id) for r in similar.find_similar(docs).collect()}
+
+
+def test_similar_documents_equal_brute_force(docs, texts, empty):
+    assert similar_components(docs) == components(texts)
     assert similar.find_similar(empty).collect() == []
 
 
+def test_large_group_in_many_parts_loses_no_link(spark, monkeypatch):
+    """Made-up variants of one text that share signatures, many of them too
+    different to link directly."""
+    monkeypatch.setattr(similar, "LEADERS", 2)
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(60)]
+    texts = {}
+    for i in range(150):
+        words = list(base)
+        for _ in range(rng.randint(1, 4)):
+            words[rng.randrange(60)] = f"x{rng.randrange(9)}"
+        texts[i] = " ".join(words)
+    expected = components(texts)
+    assert len({part for _, part in expected.values()}) > 5
+    assert similar_components(spark.createDataFrame(list(texts.items()), "doc_id long, text string")) == expected
+
+
 def test_parity_bits_never_exclude_a_similar_pair():
     rng = np.random.default_rng(1)
     for size in (5, 40, 63, 64, 700):
