@@ -1,8 +1,8 @@
 """Nearest neighbours by inner product, with an adaptive dimension scan.
 
-Vectors are put into lists around centroids and a query looks into the lists
-nearest to it.  There, query and candidates are rotated at random and compared
-block by block of dimensions.  After each block a test on the partial product
+Vectors are put into lists around centroids and a query looks into the nearest
+list first, then into some more.  There, query and candidates are rotated at
+random and compared block by block of dimensions.  After each block a test on the partial product
 drops candidates that would need an improbable rest to reach the query's
 twentieth best; what is left is scored exactly on the original vectors."""
 
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import read_table
+from .common import read_table, stored
 
 # The index is fitted on at most this many vectors; all vectors are indexed.
 SAMPLE = 20_000
@@ -109,6 +109,12 @@ def _best(q_id, queries, x_id, vectors, a, b, k: int) -> pa.RecordBatch:
                            ["query_id", "vec_id", "score"])
 
 
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """Each query's k best different vectors, with their rank."""
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id",
                        vector_col: str = "embedding") -> DataFrame:
     """The k nearest other rows of every query row: query_id, rank (from 1),
@@ -119,7 +125,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     components, take no part, nor do vectors of another length than most.  With
     fewer than k candidates all are returned.  The search is approximate in
     which neighbours it finds, never in their scores."""
-    rows = vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).cast("array<double>").alias("v"))
+    kind = "array<float>" if vectors.schema[vector_col].dataType.simpleString() == "array<float>" else "array<double>"
+    rows = vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).cast(kind).alias("v"))
     finite = F.forall("v", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
     rows = rows.where(finite & F.exists("v", lambda x: x != 0))
     lengths = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
@@ -133,7 +140,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     sample = rows.where(F.xxhash64("vec_id").bitwiseAND(0xFFFFF) < int(share * 0x100000)).limit(SAMPLE)
     sample = sample.collect() or [rows.first()]
     index = fit_index(np.array([r.v for r in sample]), total, k)
-    # Every query is compared with these; its k-th best among them bounds its k-th best in the whole table.
+    # Every query is compared with these too.
     index.seen, index.seen_ids = np.array([r.v for r in sample[:2000]]), np.array([r.vec_id for r in sample[:2000]])
     shared = vectors.sparkSession.sparkContext.broadcast(index)
 
@@ -142,19 +149,22 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
             lists = _lists(_matrix(batch.column("v")), shared.value.centroids) if len(batch) else np.zeros(0)
             yield batch.append_column("list", pa.array(lists.astype(np.int32)))
 
-    def probe(batches):
-        for batch in batches:
-            if not len(batch):
-                continue
-            index = shared.value
-            q = _matrix(batch.column("v"))
-            found = np.sort(q @ index.seen.T, axis=1)
-            floor = found[:, -(k + 1)] if found.shape[1] > k else np.full(len(q), -1e300)
-            lists = np.argsort(-(q @ index.centroids.T), axis=1)[:, :index.probes]
-            at = pa.array(np.repeat(np.arange(len(q)), lists.shape[1]))
-            yield pa.record_batch([batch.column("vec_id").take(at), batch.column("v").take(at),
-                                   pa.array(lists.ravel().astype(np.int32)), pa.array(floor).take(at)],
-                                  ["vec_id", "v", "list", "floor"])
+    def probe(nearest: bool):
+        """Every query once for each list it looks into: the nearest, or the others."""
+
+        def run(batches):
+            for batch in batches:
+                if not len(batch):
+                    continue
+                index, q = shared.value, _matrix(batch.column("v"))
+                lists = np.argsort(-(q @ index.centroids.T), axis=1)[:, :index.probes]
+                lists = lists[:, :1] if nearest else lists[:, 1:]
+                at = pa.array(np.repeat(np.arange(len(q)), lists.shape[1]))
+                yield pa.record_batch([batch.column("vec_id").take(at), batch.column("v").take(at),
+                                       pa.array(lists.ravel().astype(np.int32)), batch.column("floor").take(at)],
+                                      ["vec_id", "v", "list", "floor"])
+
+        return run
 
     def first_found(batches):
         for batch in batches:
@@ -163,9 +173,6 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
                 near = np.argsort(-(q @ index.seen.T), axis=1)[:, :k + 1]
                 yield _best(ids, q, index.seen_ids, index.seen, np.repeat(np.arange(len(q)), near.shape[1]), near.ravel(), k)
 
-    listed = rows.mapInArrow(assign, "vec_id long, v array<double>, list int")
-    asked = rows.where(is_query).mapInArrow(probe, "vec_id long, v array<double>, list int, floor double")
-
     def blocks(df: DataFrame, size: int, name: str, *columns: str) -> DataFrame:
         """Rows of a list in blocks of about `size`, however many share the list."""
         counts = {r["list"]: r["count"] for r in df.groupBy("list").count().collect()}  # one row per centroid
@@ -174,8 +181,6 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
         packed = F.collect_list(F.struct("vec_id", "v", *columns)).alias(name)
         return df.groupBy("list", part.alias("part")).agg(packed).drop("part")
 
-    pairs = blocks(asked, QUERY_ROWS, "queries", "floor").join(blocks(listed, BLOCK_ROWS, "vectors"), "list")
-
     def scan(batches):
         for batch in batches:
             for i in range(len(batch)):
@@ -185,11 +190,21 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
                 a, b = scan_block(qv, q.field("floor").to_numpy(), xv, shared.value.rotation)
                 yield _best(q_id, qv, x_id, xv, a, b, k)
 
-    found = pairs.select("queries", "vectors").mapInArrow(scan, "query_id long, vec_id long, score double")
-    found = found.union(rows.where(is_query).mapInArrow(first_found, found.schema)).dropDuplicates(["query_id", "vec_id"])
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
+    lists = stored(blocks(rows.mapInArrow(assign, f"vec_id long, v {kind}, list int"), BLOCK_ROWS, "vectors"), "lists")
+    pair = "query_id long, vec_id long, score double"
+
+    def look(queries: DataFrame, nearest: bool) -> DataFrame:
+        asked = queries.mapInArrow(probe(nearest), f"vec_id long, v {kind}, list int, floor double")
+        pairs = blocks(asked, QUERY_ROWS, "queries", "floor").join(lists, "list")
+        return pairs.select("queries", "vectors").mapInArrow(scan, pair)
+
+    # The nearest list gives each query a floor that few candidates of the other lists reach.
+    queries = rows.where(is_query)
+    close = look(queries.withColumn("floor", F.lit(-1e300)), True).union(queries.mapInArrow(first_found, pair))
+    close = stored(_ranked(close, k), "close")
+    floors = close.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
+    queries = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(-1e300)))
+    return _ranked(close.drop("rank").union(look(queries, False)), k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
