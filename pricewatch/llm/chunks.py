@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from .common import slices, text_bytes
 
 CHUNK_BYTES = 8 << 20
-_OPTIONS = pa.ipc.IpcWriteOptions(compression="zstd")
+_OPTIONS = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
 
 
 def _pack(batches):

@@ -1,19 +1,22 @@
 """Byte-level BPE encoding and decoding with a given vocabulary.
 
 Texts are split into pre-tokens; every distinct pre-token of the corpus is
-encoded once, and its ids are put in place of each occurrence.  Decoding looks
-the ids up in the table of token bytes."""
+encoded once, and its ids are put in place of each occurrence.  The pre-tokens
+of a chunk of documents travel in bins, many to a row.  Decoding looks the ids up
+in the table of token bytes."""
 
 from __future__ import annotations
 
 import base64
 import os
 from functools import cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,15 @@ from .common import keyed, read_table
 # The split pattern that belongs to the vocabulary files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Pre-tokens are dealt into so many bins by checksum.
+BINS = 1024
+# Stands between pre-tokens: this byte is in no UTF-8 text.
+BETWEEN = b"\xff"
+# Follows the ids of each pre-token.
+END = 0xFFFFFFFF
+# A task forgets the pre-tokens it has encoded when it knows so many.
+REMEMBERED = 1 << 20
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ids from a rank file (base64 and id per line)."""
@@ -49,6 +61,15 @@ def _numbered(texts: list[str | None], split: regex.Pattern) -> tuple[dict[str,
     return numbers, coded
 
 
+def _binned(numbers: dict[str, int]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """All pre-tokens as bytes, their numbers in order of the bins, and where in
+    that order each bin begins."""
+    words = [word.encode() for word in numbers]
+    bins = np.array([crc32(word) % BINS for word in words], np.int64)
+    order = np.argsort(bins, kind="stable")
+    return words, order, np.searchsorted(bins[order], np.arange(BINS + 1))
+
+
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """One row per input row: doc_id, n_tokens and tokens (the ids as
@@ -62,29 +83,34 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PA
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def distinct_words(batch):
-        numbers, _ = _numbered(batch.column("text").to_pylist(), _splitter(pattern))
-        yield {"number": pa.array(range(len(numbers)), pa.int32()), "word": pa.array(list(numbers), pa.string())}
+        words, order, begins = _binned(_numbered(batch.column("text").to_pylist(), _splitter(pattern))[0])
+        used = np.flatnonzero(np.diff(begins))
+        packed = [zstandard.compress(BETWEEN.join([words[i] for i in order[begins[b]:begins[b + 1]]])) for b in used]
+        yield {"bin": pa.array(used, pa.int32()), "words": pa.array(packed, pa.binary())}
 
     def encode(batches):
         encoding = tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=shared.value, special_tokens={})
-        last, ids = None, []
+        known: dict[bytes, bytes] = {}
         for batch in batches:
             found = []
-            for word in batch.column("word").to_pylist():  # equal words are neighbours
-                if word != last:
-                    last, ids = word, encoding.encode_ordinary(word)
-                found.append(ids)
-            yield pa.record_batch([batch.column("chunk"), batch.column("number"), pa.array(found, pa.list_(pa.int32()))],
-                                  ["chunk", "number", "ids"])
+            for packed in batch.column("words").to_pylist():
+                words = zstandard.decompress(packed).split(BETWEEN)
+                if len(known) > REMEMBERED:
+                    known.clear()
+                for word in words:
+                    if word not in known:
+                        known[word] = np.array([*encoding.encode_ordinary(word.decode()), END], "<u4").tobytes()
+                found.append(zstandard.compress(b"".join([known[word] for word in words])))
+            yield pa.record_batch([batch.column("chunk"), batch.column("bin"), pa.array(found, pa.binary())], ["chunk", "bin", "ids"])
 
     def assemble(batch, encoded):
-        encoded = encoded.sort_by("number").column("ids").combine_chunks()
-        if isinstance(encoded, pa.ChunkedArray):
-            encoded = encoded.chunk(0) if encoded.num_chunks else pa.array([], pa.list_(pa.int32()))
-        values = encoded.flatten().to_numpy(zero_copy_only=False).astype("<u4")
-        lengths = np.diff(encoded.offsets.to_numpy())
-        begins = np.cumsum(lengths) - lengths
-        _, coded = _numbered(batch.column("text").to_pylist(), _splitter(pattern))
+        numbers, coded = _numbered(batch.column("text").to_pylist(), _splitter(pattern))
+        order = _binned(numbers)[1]
+        values = np.frombuffer(b"".join(map(zstandard.decompress, encoded.sort_by("bin").column("ids").to_pylist())), "<u4")
+        ends = np.flatnonzero(values == END)
+        begins, lengths = np.zeros((2, len(order)), np.int64)
+        begins[order] = np.concatenate([[0], ends + 1])[:-1]
+        lengths[order] = ends - begins[order]
         tokens = []
         for words in coded:
             n = lengths[words]
@@ -93,9 +119,8 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PA
                          "tokens": pa.array(tokens, pa.binary())})
 
     chunks = pack(keyed(docs, id_col, text_col))
-    words = ask(chunks, distinct_words, "number int, word string")
-    encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(
-        encode, "chunk long, number int, ids array<int>")
+    words = ask(chunks, distinct_words, "bin int, words binary")
+    encoded = words.repartition("bin").sortWithinPartitions("bin").mapInArrow(encode, "chunk long, bin int, ids binary")
     id_type = docs.schema[id_col].dataType.simpleString()
     return answer(chunks, encoded, assemble, f"doc_id {id_type}, n_tokens long, tokens binary")
 
