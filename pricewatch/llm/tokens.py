@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import base64
 import os
+from collections import defaultdict
 from functools import cache
+from itertools import chain, count
 from zlib import crc32
 
 import numpy as np
@@ -24,7 +26,7 @@ from .chunks import answer, ask, pack
 from .common import keyed, read_table
 
 # The split pattern that belongs to the vocabulary files.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PATTERN = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Pre-tokens are dealt into so many bins by checksum.
 BINS = 1024
@@ -47,24 +49,25 @@ def _splitter(pattern: str) -> regex.Pattern:
     return regex.compile(pattern)
 
 
-def _numbered(texts: list[str | None], split: regex.Pattern) -> tuple[dict[str, int], list[np.ndarray]]:
-    """Numbers the distinct pre-tokens in order of appearance; also each text
-    as an array of these numbers."""
-    numbers: dict[str, int] = {}
+def _distinct(texts: list[str | None], split: regex.Pattern) -> list[str]:
+    """The distinct pre-tokens in order of appearance."""
+    return list(dict.fromkeys(chain.from_iterable(split.findall(text or "") for text in texts)))
+
+
+def _numbered(texts: list[str | None], split: regex.Pattern) -> tuple[list[str], list[np.ndarray]]:
+    """The same, and each text as an array of their positions in that list."""
+    numbers: dict[str, int] = defaultdict(count().__next__)
     coded = []
     for text in texts:
         words = split.findall(text or "")
-        for word in words:
-            if word not in numbers:
-                numbers[word] = len(numbers)
         coded.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
-    return numbers, coded
+    return list(numbers), coded
 
 
-def _binned(numbers: dict[str, int]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+def _binned(distinct: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """All pre-tokens as bytes, their numbers in order of the bins, and where in
     that order each bin begins."""
-    words = [word.encode() for word in numbers]
+    words = [word.encode() for word in distinct]
     bins = np.array([crc32(word) % BINS for word in words], np.int64)
     order = np.argsort(bins, kind="stable")
     return words, order, np.searchsorted(bins[order], np.arange(BINS + 1))
@@ -83,7 +86,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PA
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def distinct_words(batch):
-        words, order, begins = _binned(_numbered(batch.column("text").to_pylist(), _splitter(pattern))[0])
+        words, order, begins = _binned(_distinct(batch.column("text").to_pylist(), _splitter(pattern)))
         used = np.flatnonzero(np.diff(begins))
         packed = [zstandard.compress(BETWEEN.join([words[i] for i in order[begins[b]:begins[b + 1]]])) for b in used]
         yield {"bin": pa.array(used, pa.int32()), "words": pa.array(packed, pa.binary())}
@@ -104,8 +107,8 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PA
             yield pa.record_batch([batch.column("chunk"), batch.column("bin"), pa.array(found, pa.binary())], ["chunk", "bin", "ids"])
 
     def assemble(batch, encoded):
-        numbers, coded = _numbered(batch.column("text").to_pylist(), _splitter(pattern))
-        order = _binned(numbers)[1]
+        distinct, coded = _numbered(batch.column("text").to_pylist(), _splitter(pattern))
+        order = _binned(distinct)[1]
         values = np.frombuffer(b"".join(map(zstandard.decompress, encoded.sort_by("bin").column("ids").to_pylist())), "<u4")
         ends = np.flatnonzero(values == END)
         begins, lengths = np.zeros((2, len(order)), np.int64)
