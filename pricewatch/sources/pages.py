@@ -117,9 +117,8 @@ class _OptionParser(HTMLParser):
                 if not entry["has_input"]:
                     entry["has_input"] = True
                     entry["id"] = a.get("value")
-            lis = self._inside("li")
-            if lis:
-                entry = lis[-1]["li"]
+            for f in self._inside("li"):
+                entry = f["li"]
                 if not entry["has_input"]:
                     entry["has_input"] = True
                     entry["id"] = a.get("value")

@@ -104,15 +104,28 @@ def test_seal_request_body(spark):
     assert "category_id=91&size_id=600&paper_arr%5B%5D=173&kakou=5&tax_flag=false" in reqs
 
 
+def test_nested_list_items_each_take_their_first_input():
+    html = ('<ul class="paper_group"><li><ul><li><input value="1" data-name="a"></li>'
+            '<li><input value="2" data-name="b"></li></ul></li></ul>')
+    papers = [r[2:] for r in parse_page(1, "seal", html) if r[1] == "paper_group"]
+    assert papers == [(1, "1", "a", None), (2, "1", "a", None), (3, "2", "b", None)]
+
+
 def test_option_ids_and_changes(spark):
     first = _radio_page([("size", ["4"]), ("paper", ["404"])])
     second = _radio_page([("size", ["4", "14"])]) + '<input type="radio" name="paper">'
-    pages, lines = _frames(spark, [(10, 3, first), (11, 3, second)])
+    pages, lines = _frames(spark, [(10, 3, first), (11, 3, second), (12, 3, "<p>closed</p>"), (13, 3, first)])
     opts = page_options(pages, lines)
     ids = {(r["page_id"], r["dimension"]): (r["ids"], r["missing"]) for r in O.option_ids(opts).collect()}
     assert ids[(11, "paper")] == ([], 1) and ids[(11, "size")] == (["4", "14"], 0)
-    changes = {(r["page_id"], r["dimension"], r["id"], r["change"]) for r in O.option_changes(opts).collect()}
-    assert changes == {(11, "size", "14", "added"), (11, "paper", "404", "removed")}
+    changes = {(r["page_id"], r["prev_page_id"], r["dimension"], r["id"], r["change"])
+               for r in O.option_changes(opts, pages).collect()}
+    assert changes == {
+        (11, 10, "size", "14", "added"), (11, 10, "paper", "404", "removed"),
+        # A page without options has lost them all, and the next one compares with it.
+        (12, 11, "size", "4", "removed"), (12, 11, "size", "14", "removed"),
+        (13, 12, "size", "4", "added"), (13, 12, "paper", "404", "added"),
+    }
 
 
 def test_product_registry_pipeline(spark):
