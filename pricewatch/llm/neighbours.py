@@ -3,7 +3,7 @@
 Vectors are put into lists around centroids and a query looks into the nearest
 list first, then into some more.  There, query and candidates are rotated at
 random and compared block by block of dimensions.  After each block a test on the partial product
-drops candidates that would need an improbable rest to reach the query's
+drops candidates whose whole product is unlikely to reach the query's
 twentieth best; what is left is scored exactly on the original vectors."""
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ SAMPLE = 20_000
 BLOCK_ROWS = 2048
 QUERY_ROWS = 512
 DIMENSIONS = 16
-# Standard deviations of the unseen rest that a candidate is given.
+# Standard deviations that a partial product may fall short of its share.
 DOUBT = 3.5
 RECALL = 0.97
 
@@ -75,22 +75,30 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def scan_block(queries: np.ndarray, floor: np.ndarray, vectors: np.ndarray, rotation: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, vector) whose product may reach the query's floor."""
+    """Pairs (query, vector) whose product may reach the query's floor.
+
+    Of a product, the dimensions seen hold the same share as of the query's
+    squared length, but for an error that the random rotation spreads evenly
+    and that shrinks as the two vectors align.  A pair is dropped when its
+    partial product is too small for any product from the floor up."""
     q, x = queries @ rotation, vectors @ rotation
     width = q.shape[1]
+    seen = np.cumsum(q * q, axis=1)
+    q_length, x_length = np.sqrt(seen[:, -1]), np.linalg.norm(x, axis=1)
+    doubt = min(DOUBT / math.sqrt(max(width - 1, 1)), 1)
     left = None
     for first in range(0, width, DIMENSIONS):
         last = min(first + DIMENSIONS, width)
+        share = seen[:, last - 1] / seen[:, -1]
         if left is None:
             partial = q[:, :last] @ x[:, :last].T
-            rest = np.outer(np.linalg.norm(q[:, last:], axis=1), np.linalg.norm(x[:, last:], axis=1))
-            limit = floor[:, None]
+            lengths, limit, share = np.outer(q_length, x_length), floor[:, None], share[:, None]
         else:
             partial = partial + np.einsum("ij,ij->i", q[left[0], first:last], x[left[1], first:last])
-            rest = np.linalg.norm(q[:, last:], axis=1)[left[0]] * np.linalg.norm(x[:, last:], axis=1)[left[1]]
-            limit = floor[left[0]]
-        slack = DOUBT / math.sqrt(width - last) if last < width else 0
-        kept = np.nonzero(partial + rest * min(slack, 1) >= limit - 1e-9 * (1 + np.abs(limit)))
+            lengths, limit, share = q_length[left[0]] * x_length[left[1]], floor[left[0]], share[left[0]]
+        cosine = np.clip(limit / lengths, 0, 1)
+        least = limit * share - doubt * lengths * np.sqrt(share * (1 - share) * (1 - cosine**2))
+        kept = np.nonzero(~(partial < least - 1e-9 * (1 + np.abs(limit))))
         partial = partial[kept]
         left = kept if left is None else (left[0][kept], left[1][kept])
     return left

@@ -64,6 +64,21 @@ def test_neighbours_find_nearly_all_and_score_exactly(spark):
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).collect() == []
 
 
+def test_scan_keeps_the_best_of_dense_clusters():
+    rng = np.random.default_rng(4)
+    centres = rng.standard_normal((20, 64))
+    vectors = np.repeat(centres, 100, axis=0) + rng.standard_normal((2000, 64)) * 3**-0.5  # cosine 0.75 within a cluster
+    vectors[1::100] = vectors[::100]  # copies of the queries
+    queries, rotation = vectors[::100], np.linalg.qr(rng.standard_normal((64, 64)))[0]
+    products = queries @ vectors.T
+    order = np.argsort(-products, axis=1)
+    for floor in (40, 20):
+        a, b = neighbours.scan_block(queries, np.take_along_axis(products, order, axis=1)[:, floor - 1], vectors, rotation)
+        kept = set(zip(a.tolist(), b.tolist(), strict=True))
+        assert np.mean([(i, j) in kept for i in range(20) for j in order[i, :20].tolist()]) > 0.98
+        assert len(kept) <= 20 * floor
+
+
 def test_quality_is_learned_from_documents(spark):
     # Made-up documents: plain sentences, some with a stretch of shouting.
     rng = np.random.default_rng(3)
