@@ -143,10 +143,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
         return vectors.sparkSession.createDataFrame([], result)
     rows = rows.where(F.size("v") == lengths["n"])
     total = lengths["count"]
-    # Twice the expected share, so that the sample is rarely short; limit() bounds it.
+    # Twice the expected share, so that the sample is rarely short and few rows
+    # are sorted.  The order by hash takes it evenly from the whole table.
     share = min(1.0, 2 * SAMPLE / total)
-    sample = rows.where(F.xxhash64("vec_id").bitwiseAND(0xFFFFF) < int(share * 0x100000)).limit(SAMPLE)
-    sample = sample.collect() or [rows.first()]
+    sample = rows.where(F.xxhash64("vec_id").bitwiseAND(0xFFFFF) < math.ceil(share * 0x100000))
+    sample = sample.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).collect() or [rows.first()]
     index = fit_index(np.array([r.v for r in sample]), total, k)
     # Every query is compared with these too.
     index.seen, index.seen_ids = np.array([r.v for r in sample[:2000]]), np.array([r.vec_id for r in sample[:2000]])

@@ -64,6 +64,22 @@ def test_neighbours_find_nearly_all_and_score_exactly(spark):
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).collect() == []
 
 
+def test_neighbours_are_found_all_over_a_sorted_table(spark, monkeypatch):
+    """Vectors stored cluster by cluster, many more than the index is fitted on."""
+    monkeypatch.setattr(neighbours, "SAMPLE", 1000)
+    rng = np.random.default_rng(6)
+    vectors = np.repeat(rng.standard_normal((100, 32)), 120, axis=0) + rng.standard_normal((12_000, 32)) * 0.8
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    asked = np.arange(0, 12_000, 60)
+    products = vectors[asked] @ vectors.T
+    products[np.arange(len(asked)), asked] = -np.inf
+    best = np.argsort(-products, axis=1)[:, :20]
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest_neighbours(table, F.col("vec_id") % 60 == 0).collect()}
+    recall = np.array([np.mean([(q, i) in found for i in b]) for q, b in zip(asked.tolist(), best.tolist(), strict=True)])
+    assert len(found) == 20 * len(asked)
+    assert min(recall[:100].mean(), recall[100:].mean()) > 0.93, (recall[:100].mean(), recall[100:].mean())
+
+
 def test_scan_keeps_the_best_of_dense_clusters():
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((20, 64))
