@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import keyed, read_table, same_document, slices, stored, text_bytes
@@ -201,8 +201,9 @@ def connect(links: DataFrame) -> DataFrame:
 
 
 def find_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: doc_id, tag (hash of its text), n_shingles and
-    component_id, the smallest doc_id that links lead to.
+    """One row per document: doc_id, tag (hash of its text), n_shingles,
+    component_id, the smallest doc_id that links lead to, and part, a number that
+    only linked documents share, also where ids are null or repeat.
 
     Documents link when their sets of five-word shingles have a Jaccard
     similarity of 0.8 or more, compared without ASCII case; one to four words
@@ -271,17 +272,32 @@ def find_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     smallest = facts.groupBy("same").agg(F.min("doc_id").alias("smallest"))
     smallest = smallest.join(parts.withColumnRenamed("id", "same"), "same", "left").withColumn("part", F.coalesce("part", "same"))
     lowest = smallest.groupBy("part").agg(F.min("smallest").alias("component_id"))
-    lowest = smallest.select("same", "part").join(lowest, "part").drop("part")
+    lowest = smallest.select("same", "part").join(lowest, "part")
     found = facts.select("doc_id", "tag", F.col("n").alias("n_shingles"), "same").distinct().join(lowest, "same")
     alone = F.col("n_shingles") == 0
-    return found.select("doc_id", "tag", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    return found.select("doc_id", "tag", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+                        F.when(~alone, F.col("part")).alias("part"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without near copies: of each component the one with the
-    smallest doc_id stays.  All columns stay unchanged."""
-    copies = find_similar(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag"))
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]) & (F.hash(docs["text"]) == copies["_tag"]), "left_anti")
+    """The documents without near copies: of each component exactly one row
+    stays, one with the smallest doc_id; null ids come last.  Rows that repeat id
+    and text are one document, also without words.  All columns stay unchanged."""
+    found = stored(find_similar(docs).select("doc_id", "tag", "part"), "components")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "tag")
+    first = found.where("part is not null").groupBy("part").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
+    copy = F.coalesce(place != F.col("first"), F.lit(False))
+    copies = found.join(first, "part", "left").groupBy("doc_id", "tag").agg(F.min(copy).alias("copy")).where("copy")
+    copies = stored(copies.select(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag")), "copies")
+    rows = keyed(docs).groupBy("doc_id", "tag").count().where("count > 1")
+    repeated = stored(rows.select(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag")), "repeated")
+
+    def among(keys: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(keys["_id"]) & (F.hash(docs["text"]) == keys["_tag"])
+
+    others = docs.join(copies, among(copies), "left_anti")
+    once = others.join(repeated, among(repeated), "left_anti")
+    return once.union(others.join(repeated, among(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def document_components(spark: SparkSession, base_dir: str) -> DataFrame:

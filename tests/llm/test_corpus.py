@@ -83,6 +83,22 @@ def test_similar_documents_equal_brute_force(docs, texts, empty):
     assert similar.find_similar(empty).collect() == []
 
 
+def test_one_copy_of_a_repeated_document_outlives_both_cuts(spark):
+    """Made-up documents: repeated rows, copies with and without an id, and near
+    copies under one id."""
+    rng = random.Random(8)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(7)]
+    near = texts[3] + " more"
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (2, texts[2]), (3, texts[3]),
+            (3, near), (4, texts[4]), (4, texts[5]), (None, texts[6]), (5, None), (5, None), (6, ""), (None, None)]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars int").repartition(3)
+    kept = sorted(((r.doc_id, r.text) for r in repeats.strip_repeats(similar.keep_one_of_each(docs)).collect()), key=str)
+    one = next(t for i, t in kept if i == 3)
+    assert one in (texts[3], near)
+    assert kept == sorted([(1, texts[0]), (None, texts[1]), (2, texts[2]), (3, one), (4, texts[4]), (4, texts[5]), (None, texts[6]),
+                           (5, None), (6, ""), (None, None)], key=str)
+
+
 def test_large_group_in_many_parts_loses_no_link(spark, monkeypatch):
     """Made-up variants of one text that share signatures, many of them too
     different to link directly."""
