@@ -122,8 +122,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
 def keep_identified(docs: DataFrame) -> DataFrame:
     """The documents in which a language was found, all columns unchanged.  The
-    tries are fitted on the labelled part of the same documents."""
+    tries are fitted on the labelled part of the same documents.  Where none is
+    labelled, every text with a letter stays."""
     model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return identify_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 

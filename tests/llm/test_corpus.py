@@ -195,3 +195,9 @@ def test_languages_are_told_apart(spark, docs, empty):
     assert all(0 <= s <= 1 for _, s in found.values())
     assert language.identify_languages(asked, language.learn_languages(docs.where("lang = 'none'"))).where("lang_pred <> 'und'").isEmpty()
     assert language.identify_languages(empty, model).collect() == []
+
+
+def test_texts_without_any_language_label_are_kept(docs, texts):
+    kept = language.keep_identified(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == set(texts) - {50, 51, 52, 56}  # those have no letter
