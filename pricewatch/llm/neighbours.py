@@ -33,8 +33,6 @@ class Index:
     centroids: np.ndarray
     rotation: np.ndarray
     probes: int
-    seen: np.ndarray | None = None
-    seen_ids: np.ndarray | None = None
 
 
 def _centroids(x: np.ndarray, lists: int, rng: np.random.Generator) -> np.ndarray:
@@ -149,8 +147,6 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     sample = rows.where(F.xxhash64("vec_id").bitwiseAND(0xFFFFF) < math.ceil(share * 0x100000))
     sample = sample.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).collect() or [rows.first()]
     index = fit_index(np.array([r.v for r in sample]), total, k)
-    # Every query is compared with these too.
-    index.seen, index.seen_ids = np.array([r.v for r in sample[:2000]]), np.array([r.vec_id for r in sample[:2000]])
     shared = vectors.sparkSession.sparkContext.broadcast(index)
 
     def assign(batches):
@@ -159,29 +155,25 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
             yield batch.append_column("list", pa.array(lists.astype(np.int32)))
 
     def probe(nearest: bool):
-        """Every query once for each list it looks into: the nearest, or the others."""
+        """Every query once for each list it looks into: the nearest, or the others.
+        It looks into more lists than usual where those hold too few ids."""
 
         def run(batches):
             for batch in batches:
                 if not len(batch):
                     continue
                 index, q = shared.value, _matrix(batch.column("v"))
-                lists = np.argsort(-(q @ index.centroids.T), axis=1)[:, :index.probes]
-                lists = lists[:, :1] if nearest else lists[:, 1:]
-                at = pa.array(np.repeat(np.arange(len(q)), lists.shape[1]))
-                yield pa.record_batch([batch.column("vec_id").take(at), batch.column("v").take(at),
-                                       pa.array(lists.ravel().astype(np.int32)), batch.column("floor").take(at)],
+                order = np.argsort(-(q @ index.centroids.T), axis=1)
+                before = np.cumsum(sizes[order], axis=1) - sizes[order]
+                wanted = (np.arange(order.shape[1]) < index.probes) | (before <= k)  # the query itself is among them
+                wanted[:, slice(1, None) if nearest else 0] = False
+                at, place = np.nonzero(wanted)
+                yield pa.record_batch([batch.column("vec_id").take(pa.array(at)), batch.column("v").take(pa.array(at)),
+                                       pa.array(order[at, place].astype(np.int32)), batch.column("floor").take(pa.array(at))],
                                       ["vec_id", "v", "list", "floor"])
 
         return run
 
-    def first_found(batches):
-        for batch in batches:
-            if len(batch):
-                index, ids, q = shared.value, batch.column("vec_id").to_numpy(), _matrix(batch.column("v"))
-                near = np.argsort(-(q @ index.seen.T), axis=1)[:, :k + 1]
-                yield _best(ids, q, index.seen_ids, index.seen, np.repeat(np.arange(len(q)), near.shape[1]), near.ravel(), k)
-
     def blocks(df: DataFrame, size: int, name: str, *columns: str) -> DataFrame:
         """Rows of a list in blocks of about `size`, however many share the list."""
         counts = {r["list"]: r["count"] for r in df.groupBy("list").count().collect()}  # one row per centroid
@@ -200,6 +192,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
                 yield _best(q_id, qv, x_id, xv, a, b, k)
 
     lists = stored(blocks(rows.mapInArrow(assign, f"vec_id long, v {kind}, list int"), BLOCK_ROWS, "vectors"), "lists")
+    ids = lists.select("list", F.explode("vectors.vec_id").alias("vec_id")).groupBy("list").agg(F.count_distinct("vec_id").alias("n"))
+    sizes = np.zeros(len(index.centroids), np.int64)
+    for r in ids.collect():  # one row per centroid
+        sizes[r["list"]] = r["n"]
     pair = "query_id long, vec_id long, score double"
 
     def look(queries: DataFrame, nearest: bool) -> DataFrame:
@@ -209,8 +205,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
 
     # The nearest list gives each query a floor that few candidates of the other lists reach.
     queries = rows.where(is_query)
-    close = look(queries.withColumn("floor", F.lit(-1e300)), True).union(queries.mapInArrow(first_found, pair))
-    close = stored(_ranked(close, k), "close")
+    close = stored(_ranked(look(queries.withColumn("floor", F.lit(-1e300)), True), k), "close")
     floors = close.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
     queries = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(-1e300)))
     return _ranked(close.drop("rank").union(look(queries, False)), k).select("query_id", "rank", "vec_id", "score")

@@ -80,6 +80,16 @@ def test_neighbours_are_found_all_over_a_sorted_table(spark, monkeypatch):
     assert min(recall[:100].mean(), recall[100:].mean()) > 0.93, (recall[:100].mean(), recall[100:].mean())
 
 
+def test_queries_in_small_lists_still_get_all_neighbours(spark, monkeypatch):
+    """Pairs of vectors far from all others; the index is fitted on few of them."""
+    monkeypatch.setattr(neighbours, "SAMPLE", 64)
+    vectors = np.repeat(np.eye(60) * 9, 2, axis=0) + np.random.default_rng(7).standard_normal((120, 60)) * 0.1
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    monkeypatch.setattr(neighbours, "RECALL", 0.0)
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0, k=100).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(0, 120, 20), 100)
+
+
 def test_scan_keeps_the_best_of_dense_clusters():
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((20, 64))
