@@ -9,9 +9,9 @@ enumerated last, so passages that many documents quote bring few of them
 together.
 
 Sets that share a signature are candidates.  A group of them is compared with
-its first member, then with some further ones; after that, only members that are
-still in different parts of a group are compared.  Candidates pass a test on parity
-bits, which can only exclude, and then an exact comparison of their texts."""
+its first member; after that, only members that are still in different parts of a
+group are compared.  Candidates pass a test on parity bits, which can only exclude,
+and then an exact comparison of their texts."""
 
 from __future__ import annotations
 
@@ -20,12 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import keyed, read_table, same_document, slices, stored, text_bytes
-from .words import NON_SPACE, mix, read_words
+from .common import keyed, read_table, slices, stored, text_bytes
+from .sets import examples, first_links, label, parity_bits, read_shingles, set_hashes, settle
+from .words import mix
 
-SHINGLE = 5
-# Further members of a group that all others are compared with before the rest.
-LEADERS = 32
+# Similarity from which documents are near copies.
+PERCENT = 80
 # How many common shingles are known when signatures are ordered.  This sets
 # the cost of the search only, never its result.
 COMMON = 1 << 17
@@ -33,52 +33,6 @@ COMMON = 1 << 17
 SMALL = 64
 
 
-def read_shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct shingle hashes of every text; text i has those from
-    offsets[i] to offsets[i + 1].  One to four words are one shingle."""
-    words = read_words(texts, NON_SPACE, lower=True)
-    counts = words.counts()
-    owner = np.repeat(np.arange(len(texts)), counts)
-    found = [], []
-    for k in range(1, SHINGLE + 1):
-        hashes, inside = words.grams(k)
-        at = np.flatnonzero(inside & ((counts[owner[:len(hashes)]] == k) | (k == SHINGLE)))
-        found[0].append(owner[at])
-        found[1].append(hashes[at])
-    owner, hashes = np.concatenate(found[0]), np.concatenate(found[1])
-    order = np.argsort(owner, kind="stable")
-    owner, hashes = owner[order], hashes[order]
-    ends = np.searchsorted(owner, np.arange(len(texts) + 1))
-    for first, last in zip(ends, ends[1:]):
-        hashes[first:last].sort()
-    new = (np.diff(owner, prepend=-1) != 0) | (np.diff(hashes, prepend=np.uint64(0)) != 0)
-    return hashes[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
-
-
-def _set_hashes(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes))])
-    return mix(sums[offsets[1:]] - sums[offsets[:-1]] + np.diff(offsets).astype(np.uint64))
-
-
-def parity_bits(hashes: np.ndarray, offsets: np.ndarray) -> list[bytes]:
-    """For every set the parity of the shingles in each of at least twice as
-    many buckets.  Two sets differ in no fewer shingles than bits."""
-    sizes = 1 << np.ceil(np.log2(np.maximum(2 * np.diff(offsets), 64))).astype(int)
-    begins = np.concatenate([[0], np.cumsum(sizes)])
-    bucket = np.repeat(begins[:-1], np.diff(offsets)) + (hashes & np.repeat(sizes - 1, np.diff(offsets)).astype(np.uint64)).astype(int)
-    bits = np.packbits(np.bincount(bucket, minlength=begins[-1]) & 1, bitorder="little")
-    return [bits[a:b].tobytes() for a, b in zip(begins // 8, begins[1:] // 8)]
-
-
-def may_be_similar(a: bytes, b: bytes, total: int) -> bool:
-    """Whether the parity bits allow two sets of `total` shingles together."""
-    x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
-    while len(x) != len(y):
-        x, y = (x, y) if len(x) < len(y) else (y, x)
-        y = y[:len(y) // 2] ^ y[len(y) // 2:]
-    return 9 * int(np.bitwise_count(x ^ y).sum()) <= total
-
-
 def _bands() -> np.ndarray:
     """Largest size of each band; a partner of a set is in its band or the next."""
     tops = [1]
@@ -132,7 +86,7 @@ def _describe(batches):
         texts, seen, held = text_bytes(batch.column("text")), {}, 0
         for first, last in slices(texts):
             hashes, offsets = read_shingles(texts[first:last])
-            same = _set_hashes(hashes, offsets)
+            same = set_hashes(hashes, offsets)
             n = last - first
             yield pa.record_batch(
                 [batch.column("doc_id").slice(first, n), batch.column("tag").slice(first, n), pa.array(np.diff(offsets)),
@@ -159,7 +113,7 @@ def _sign(common: np.ndarray):
             texts = text_bytes(batch.column("text"))
             for first, last in slices(texts):
                 hashes, offsets = read_shingles(texts[first:last])
-                same = _set_hashes(hashes, offsets)
+                same = set_hashes(hashes, offsets)
                 sign, owner = signatures(hashes, offsets, common)
                 kept = np.isin(owner, np.unique(same, return_index=True)[1])  # equal sets sign once
                 sign, owner = sign[kept], owner[kept]
@@ -168,38 +122,6 @@ def _sign(common: np.ndarray):
     return run
 
 
-def _compare(batches):
-    """The pairs whose Jaccard similarity is 0.8 or more."""
-    for batch in batches:
-        left, right = text_bytes(batch.column("text_a")), text_bytes(batch.column("text_b"))
-        similar = np.zeros(len(left), bool)
-        for first, last in slices([a + b for a, b in zip(left, right, strict=True)]):
-            hashes, offsets = read_shingles([*left[first:last], *right[first:last]])
-            n = last - first
-            pair = np.repeat(np.arange(2 * n) % n, np.diff(offsets))
-            order = np.lexsort((hashes, pair))
-            pair, hashes = pair[order], hashes[order]
-            both = np.bincount(pair[1:][(np.diff(pair) == 0) & (hashes[1:] == hashes[:-1])], minlength=n)
-            total = np.bincount(pair, minlength=n)
-            similar[first:last] = 100 * both >= 80 * (total - both)
-        yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(similar))
-
-
-def connect(links: DataFrame) -> DataFrame:
-    """Smallest id (`part`) that each id in links (a, b) is connected with."""
-    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    labels = stored(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("id"), F.least("a", "b").alias("part")), "labels")
-    while True:
-        heard = both.join(labels, both["b"] == labels["id"]).groupBy("a").agg(F.min("part").alias("heard"))
-        new = labels.join(heard, labels["id"] == heard["a"]).select("id", F.col("part").alias("old"), F.least("part", "heard").alias("part"))
-        # Follow the label of the label, which halves long chains.
-        jump = labels.select(F.col("id").alias("part"), F.col("part").alias("next"))
-        new = stored(new.join(jump, "part").select("id", "old", F.least("part", "next").alias("part")), "labels")
-        labels = new.select("id", "part")
-        if new.where("part <> old").isEmpty():
-            return labels
-
-
 def find_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, tag (hash of its text), n_shingles,
     component_id, the smallest doc_id that links lead to, and part, a number that
@@ -220,63 +142,12 @@ def find_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     signed = texts.mapInArrow(_sign(common), "sign long, same long")
     group = Window.partitionBy("sign")
     signed = signed.withColumn("first", F.min("same").over(group)).withColumn("last", F.max("same").over(group))
-    groups = stored(signed.where("first < last").select("sign", "same", "first").distinct(), "signatures")
-
-    # One document stands for all that have the same set.
-    members = groups.select("same").distinct()
-    sets = facts.join(members, "same", "left_semi").groupBy("same").agg(F.min(F.struct("doc_id", "tag", "n", "bits")).alias("one"))
-    sets = stored(sets.select("same", "one.*"), "examples")
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        side = lambda s: sets.select(F.col("same").alias(s), F.col("n").alias(f"n_{s}"), F.col("bits").alias(f"bits_{s}"))
-        pairs = pairs.join(side("a").drop("bits_a"), "a").join(side("b").drop("bits_b"), "b").where(
-            "5 * n_a >= 4 * n_b and 5 * n_b >= 4 * n_a").drop("n_a", "n_b")
-        pairs = pairs.join(side("a"), "a").join(side("b"), "b")
-
-        def plausible(batches):
-            for batch in batches:
-                a, b = batch.column("bits_a").to_pylist(), batch.column("bits_b").to_pylist()
-                total = (batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()).tolist()
-                yield batch.select(["a", "b"]).filter(pa.array(map(may_be_similar, a, b, total), pa.bool_()))
-
-        pairs = stored(pairs.mapInArrow(plausible, "a long, b long"), "pairs")
-        needed = pairs.select(F.col("a").alias("same")).union(pairs.select("b")).distinct()
-        needed = sets.join(needed, "same").select("same", "doc_id", "tag")
-        bodies = stored(texts.join(needed, same_document(texts, needed)).select("same", "text").dropDuplicates(["same"]), "bodies")
-        left, right = (bodies.select(F.col("same").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab")
-        return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_compare, "a long, b long")
-
-    links = stored(verify(groups.where("same <> first").select(F.col("same").alias("a"), F.col("first").alias("b")).distinct()), "links")
-    parts = connect(links)
-    done = 1  # the first member of every group has been compared with all others
-    for last_round in (False, True):
-        placed = groups.select("sign", "same").join(parts.withColumnRenamed("id", "same"), "same", "left").withColumn(
-            "part", F.coalesce("part", "same"))
-        split = placed.withColumn("low", F.min("part").over(group)).withColumn("high", F.max("part").over(group)).where("low < high")
-        split = split.withColumn("place", F.row_number().over(group.orderBy("same"))).select("sign", "same", "part", "place")
-        split = stored(split.where(F.col("place") > done), "open-groups")
-        # Of two members in different parts, one at least is outside the group's largest part.
-        largest = split.groupBy("sign", "part").count().groupBy("sign").agg(F.max_by("part", F.struct("count", "part")).alias("largest"))
-        split = split.join(largest, "sign")
-        leaders = split.where("part <> largest") if last_round else split.where(F.col("place") <= done + LEADERS)
-        leaders = leaders.select("sign", F.col("same").alias("b"), F.col("part").alias("part_b"), F.col("place").alias("place_b"))
-        once = "(part = largest or place > place_b)" if last_round else "place > place_b"
-        pairs = split.join(leaders, "sign").where(f"part <> part_b and {once}").select(
-            F.greatest("same", "b").alias("a"), F.least("same", "b").alias("b")).distinct()
-        more = stored(verify(pairs), "links")
-        if not more.isEmpty():
-            links = links.union(more)
-            parts = connect(links)
-        done += LEADERS
+    groups = signed.where("first < last").select(F.col("sign").alias("group"), "same", "first").distinct()
+    groups = stored(groups, "signatures")
 
-    smallest = facts.groupBy("same").agg(F.min("doc_id").alias("smallest"))
-    smallest = smallest.join(parts.withColumnRenamed("id", "same"), "same", "left").withColumn("part", F.coalesce("part", "same"))
-    lowest = smallest.groupBy("part").agg(F.min("smallest").alias("component_id"))
-    lowest = smallest.select("same", "part").join(lowest, "part")
-    found = facts.select("doc_id", "tag", F.col("n").alias("n_shingles"), "same").distinct().join(lowest, "same")
-    alone = F.col("n_shingles") == 0
-    return found.select("doc_id", "tag", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
-                        F.when(~alone, F.col("part")).alias("part"))
+    sets = stored(examples(facts, groups), "examples")
+    links = first_links(texts, sets, groups, PERCENT)
+    return label(facts, settle(texts, sets, groups, links, PERCENT))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
