@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricewatch.llm import contamination, language, perplexity, repeats, shards, similar, tokens
+from pricewatch.llm import contamination, language, perplexity, repeats, sets, shards, similar, tokens, trees
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
@@ -60,13 +60,13 @@ def test_cutting_repeats_keeps_clean_texts(docs, texts):
     assert repeats.strip_repeats(docs).columns == docs.columns
 
 
-def components(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
+def components(texts: dict[int, str | None], percent: int = 80) -> dict[int, tuple[int, int]]:
     """Shingle count and smallest linked id of every text, by comparing all pairs."""
     sets = {}
     for i, t in texts.items():
         w = low(t).split()
         sets[i] = {tuple(w[j:j + 5]) for j in range(max(len(w) - 4, 1))} if w else set()
-    links = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    links = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     part = {i: i for i in sets}
     while any(part[a] != part[b] for a, b in links):
         for a, b in links:
@@ -99,10 +99,14 @@ def test_one_copy_of_a_repeated_document_outlives_both_cuts(spark):
                            (5, None), (6, ""), (None, None)], key=str)
 
 
-def test_large_group_in_many_parts_loses_no_link(spark, monkeypatch):
-    """Made-up variants of one text that share signatures, many of them too
-    different to link directly."""
-    monkeypatch.setattr(similar, "LEADERS", 2)
+def test_chosen_paths_find_the_same_near_copies(docs, texts, empty):
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in trees.find_near_copies(docs).collect()}
+    assert found == components(texts, 85)
+    assert trees.find_near_copies(empty).collect() == []
+
+
+def variants() -> dict[int, str]:
+    """Made-up variants of one text, many of them too different to link directly."""
     rng = random.Random(3)
     base = [f"w{i}" for i in range(60)]
     texts = {}
@@ -111,6 +115,19 @@ def test_large_group_in_many_parts_loses_no_link(spark, monkeypatch):
         for _ in range(rng.randint(1, 4)):
             words[rng.randrange(60)] = f"x{rng.randrange(9)}"
         texts[i] = " ".join(words)
+    return texts
+
+
+def test_large_node_is_parted_without_losing_links(spark, monkeypatch):
+    monkeypatch.setattr(trees, "NODE", 8)
+    texts = variants() | {200: None}
+    found = trees.find_near_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == components(texts, 85)
+
+
+def test_large_group_in_many_parts_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(sets, "BLOCK", 20)
+    texts = variants()
     expected = components(texts)
     assert len({part for _, part in expected.values()}) > 5
     assert similar_components(spark.createDataFrame(list(texts.items()), "doc_id long, text string")) == expected
@@ -121,8 +138,8 @@ def test_parity_bits_never_exclude_a_similar_pair():
     for size in (5, 40, 63, 64, 700):
         whole = np.sort(rng.integers(0, 2**63, size).astype(np.uint64))
         part = whole[: -(-4 * size // 5)]
-        a, b = (similar.parity_bits(x, np.array([0, len(x)]))[0] for x in (whole, part))
-        assert similar.may_be_similar(a, b, len(whole) + len(part))
+        bits = [sets.parity_bits(x, np.array([0, len(x)]))[0] for x in (whole, part)]
+        assert 1 <= sets.bits_that_differ(bits, np.array([0]), np.array([1]))[0] <= len(whole) - len(part)
 
 
 def test_contamination_equals_brute_force(spark, docs, texts, empty):
