@@ -58,38 +58,11 @@ def parse_object(text: Column, schema: T.MapType = MAP_SS) -> Column:
     return F.when(text.rlike(r"\}\s*$"), let(only, lambda rows: F.when(F.size(rows) == 1, rows[0])))
 
 
-def dedup_entries(obj: Column) -> Column:
-    """Entries of a parsed object with each repeated key once: its last value
-    at its first position (the way a JSON object is read into a dictionary)."""
-    def from_entries(entries):
-        keys = F.array_distinct(F.transform(entries, lambda e: e["key"]))
-        return F.transform(
-            keys,
-            lambda k: F.struct(
-                k.alias("key"),
-                F.try_element_at(F.filter(entries, lambda e: e["key"] == k), F.lit(-1))["value"].alias("value"),
-            ),
-        )
-    return let(F.map_entries(obj), from_entries)
-
-
 def last_value(obj: Column, key: str) -> Column:
     """Value of ``key`` in a parsed object, the last one if repeated."""
     return F.try_element_at(F.filter(F.map_entries(obj), lambda e: e["key"] == F.lit(key)), F.lit(-1))["value"]
 
 
-def has_key(obj: Column, key: str) -> Column:
-    return F.coalesce(F.exists(F.map_keys(obj), lambda k: k == F.lit(key)), F.lit(False))
-
-
-def is_object_text(text: Column) -> Column:
-    return F.coalesce(text.startswith("{"), F.lit(False))
-
-
-def is_array_text(text: Column) -> Column:
-    return F.coalesce(text.startswith("["), F.lit(False))
-
-
 def form_decode(text: Column) -> Column:
     """Form-decode one component: '+' is a space, %XX are UTF-8 bytes; text with
     a broken escape is kept as it is."""

@@ -5,6 +5,9 @@ a cartesian product of tables); the fixed compatibility rules are literal maps.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -187,7 +190,7 @@ def run_pages(runs: DataFrame, pages: DataFrame, lines: DataFrame) -> DataFrame:
             .agg(F.max(F.struct("fetched_at", "page_id"))["page_id"].alias("page_id")))
     return (runs.select("run_id", "line_id")
             .join(lines.select("line_id", "product"), "line_id")
-            .filter(F.col("product").isin("seal", "sticker", "multi"))
+            .filter(F.col("product").isin(*PAGE_PLANS))
             .join(best, "run_id"))
 
 
@@ -203,31 +206,44 @@ MULTI_COMBINATION_FIELDS = ["size_id", "print_color_id", "paper_id", "processing
                             "half_cut_amount_id"]
 
 
+def _seal_plan(opts: DataFrame) -> DataFrame:
+    combos, _ = seal_combinations(opts)
+    planned = combos.withColumn("kakou", F.col("finish_id").cast("string"))
+    planned = planned.withColumn("category_id", codes.seal_category(F.col("kakou")))
+    body = build_form([("category_id", F.col("category_id")), ("size_id", F.col("size_id")), ("paper_arr[]", F.col("paper_id")),
+                       ("kakou", F.col("kakou")), ("tax_flag", F.lit("false"))])
+    named = planned.withColumns({"form_body": body, "paper_arr": F.col("paper_id"), "tax_flag": F.lit("false"),
+                                 "paper_group_id": F.col("group_id"), "shape": F.col("size_label"), "process": F.col("finish_name")})
+    return named.select("page_id", "form_body", _combination_json(SEAL_COMBINATION_FIELDS).alias("combination"))
+
+
+def _sticker_plan(opts: DataFrame) -> DataFrame:
+    return _requests(sticker_combinations(opts), sticker_fields()).select(
+        "page_id", "form_body", _combination_json(STICKER_COMBINATION_FIELDS).alias("combination"))
+
+
+def _multi_plan(opts: DataFrame) -> DataFrame:
+    return _requests(multi_combinations(opts), multi_fields()).select(
+        "page_id", "form_body", _combination_json(MULTI_COMBINATION_FIELDS).alias("combination"))
+
+
+# Products whose combinations come from option pages: options -> page_id, form_body, combination.
+PAGE_PLANS: dict[str, Callable[[DataFrame], DataFrame]] = {"seal": _seal_plan, "sticker": _sticker_plan, "multi": _multi_plan}
+# Products with fixed combinations: their product_lines -> line_id and the request fields in order.
+LINE_PLANS: dict[str, Callable[[DataFrame], DataFrame]] = {}
+
+
 def planned_requests(runs: DataFrame, pages: DataFrame, lines: DataFrame, opts: DataFrame) -> DataFrame:
-    """One row per (run_id, form_body): run_id, page_id, product, form_body and
-    the combination as a JSON record."""
-    rp = run_pages(runs, pages, lines)
-    seal_c, _ = seal_combinations(opts)
-    seal_req = (seal_c
-                .withColumn("finish", F.col("finish_id").cast("string"))
-                .withColumn("category_id", codes.seal_category(F.col("finish")))
-                .withColumn("form_body", build_form([
-                    ("category_id", F.col("category_id")), ("size_id", F.col("size_id")),
-                    ("paper_arr[]", F.col("paper_id")), ("kakou", F.col("finish")), ("tax_flag", F.lit("false"))]))
-                .select("page_id", F.lit("seal").alias("product"), "form_body",
-                        F.to_json(F.struct(
-                            F.col("category_id"), F.col("size_id"), F.col("paper_id").alias("paper_arr"),
-                            F.col("finish").alias("kakou"), F.lit("false").alias("tax_flag"), F.col("paper_name"),
-                            F.col("group_id").alias("paper_group_id"), F.col("size_label").alias("shape"),
-                            F.col("finish_name").alias("process")), {"ignoreNullFields": "false"}).alias("combination")))
-    st = _requests(sticker_combinations(opts), sticker_fields()).select(
-        "page_id", F.lit("sticker").alias("product"), "form_body",
-        _combination_json(STICKER_COMBINATION_FIELDS).alias("combination"))
-    mu = _requests(multi_combinations(opts), multi_fields()).select(
-        "page_id", F.lit("multi").alias("product"), "form_body",
-        _combination_json(MULTI_COMBINATION_FIELDS).alias("combination"))
-    allreq = seal_req.unionByName(st).unionByName(mu)
-    joined = rp.join(allreq, ["page_id", "product"])
-    return (joined.groupBy("run_id", "form_body")
-            .agg(F.min("page_id").alias("page_id"), F.min("product").alias("product"),
-                 F.min("combination").alias("combination")))
+    """One row per (run_id, form_body): run_id, page_id (null without option page),
+    product, form_body and the combination as a JSON record."""
+    plans = [plan(opts).withColumn("product", F.lit(product)) for product, plan in PAGE_PLANS.items()]
+    joined = run_pages(runs, pages, lines).join(reduce(DataFrame.unionByName, plans), ["page_id", "product"])
+    planned = joined.select("run_id", "form_body", "page_id", "product", "combination")
+    for product, plan in LINE_PLANS.items():
+        fields = plan(lines.filter(F.col("product") == product))
+        names = [c for c in fields.columns if c != "line_id"]
+        requests = fields.select("line_id", build_form([(c, F.col(f"`{c}`")) for c in names]).alias("form_body"),
+                                 F.to_json(F.struct(*[F.col(f"`{c}`") for c in names])).alias("combination"))
+        planned = planned.union(runs.join(requests, "line_id").select(
+            "run_id", "form_body", F.lit(None).cast("long"), F.lit(product), "combination"))
+    return planned.groupBy("run_id", "form_body").agg(*[F.min(c).alias(c) for c in ("page_id", "product", "combination")])

@@ -1,114 +1,37 @@
 """Price grids: ``tbody.body[quantity][lead_days] = cell``.
 
-A response body is decoded one JSON level at a time into ordered key/value
-entries, so repeated keys, ``[]`` in place of a map and quoted or bare numbers
-all survive.  The cells of a response are built as an array inside its own row:
-classifying and validating a grid needs no shuffle, and only accepted cells
-are ever exploded into rows.
+A response body is decoded once, by the Arrow parser in ``sources.grid_json``: a
+chain of built-in JSON functions would read a body again for every level of the grid,
+and would lose the type of its values.  The cells of a response are built as an array
+inside its own row: classifying and validating a grid needs no shuffle, and only
+accepted cells are ever exploded into rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
-from pricewatch.functions.text import (
-    ENTRIES, MAP_SS, dedup_entries, has_key, is_array_text, is_object_text, last_value, let, parse_object,
-    read_integer,
-)
+from pricewatch.sources.grid_json import PARSED, parse_batches
 
 WRAPPED_PRODUCTS = ["sticker", "multi"]
 
 
-def _empty_entries() -> Column:
-    return F.array().cast(ENTRIES)
-
-
-# A leaf cell read in one pass: strings unquoted, numbers as text, null or
-# missing as null.  Key presence (price2) is checked separately.
-LEAF = T.StructType([T.StructField(n, T.StringType())
-                     for n in ("s_id", "t_id", "price", "price2", "irokazu_id", "tax", "tax2")])
-WRAPPER = T.StructType([T.StructField("1", T.StringType())])
-
-
-def with_grid(responses: DataFrame, body: str = "body") -> DataFrame:
-    """Adds json_ok, grid_kind and _grid (the tbody.body text)."""
-    top = responses.withColumn("_top", parse_object(F.col(body)))
-    tb = top.withColumns({"json_ok": F.col("_top").isNotNull(),
-                          "_tbody": F.from_json(last_value(F.col("_top"), "tbody"), MAP_SS)})
-    kind = (F.when(~F.col("json_ok") | F.col("_tbody").isNull() | ~has_key(F.col("_tbody"), "body"), F.lit("missing"))
-            .when(is_object_text(F.col("_grid")), F.lit("object"))
-            .when(is_array_text(F.col("_grid")), F.lit("array"))
-            .otherwise(F.lit("other")))
-    return (tb.withColumn("_grid", last_value(F.col("_tbody"), "body"))
-            .withColumn("grid_kind", kind)
-            .drop("_top", "_tbody"))
-
-
-def grid_cells(kind: Column, grid_text: Column, wrapped: Column) -> Column:
-    """array<struct> of every (quantity, lead time) pair whose quantity value is
-    an object, in first-appearance order, with the leaf fields as text."""
-    quantities = F.coalesce(dedup_entries(F.when(kind == "object", F.from_json(grid_text, MAP_SS))),
-                            _empty_entries())
-
-    def per_quantity(q, qi):
-        leads = F.coalesce(dedup_entries(F.when(is_object_text(q["value"]), F.from_json(q["value"], MAP_SS))),
-                           _empty_entries())
-        return F.transform(leads, lambda e, li: F.struct(
-            q["key"].alias("qty_key"), e["key"].alias("lead_key"),
-            (qi + 1).alias("q_pos"), (li + 1).alias("l_pos"), e["value"].alias("cell")))
-
-    pairs = F.flatten(F.transform(quantities, per_quantity))
-
-    def leaf(c):
-        leaf_text = F.when(wrapped, F.from_json(c["cell"], WRAPPER)["1"]).otherwise(c["cell"])
-
-        def fields(t):
-            keys = F.json_object_keys(t)
-            return let(F.from_json(t, LEAF), lambda v: F.struct(
-                c["qty_key"].alias("qty_key"), c["lead_key"].alias("lead_key"),
-                c["q_pos"].alias("q_pos"), c["l_pos"].alias("l_pos"),
-                is_object_text(c["cell"]).alias("is_obj"), is_object_text(t).alias("has_one"),
-                v["s_id"].alias("s_id"), v["t_id"].alias("t_id"), v["price"].alias("price"),
-                v["price2"].alias("price2"),
-                F.coalesce(F.array_contains(keys, "price2"), F.lit(False)).alias("has_price2"),
-                v["irokazu_id"].alias("irokazu_id"), v["tax"].alias("tax"), v["tax2"].alias("tax2")))
-        return let(leaf_text, fields)
-
-    return F.transform(pairs, leaf)
-
-
-def with_integers(cells: Column) -> Column:
-    """Adds set, day, price_n, price2_n (integers read from text) and cell_ok."""
-    typed = F.transform(cells, lambda c: c.withField("set", read_integer(c["qty_key"]))
-                        .withField("day", read_integer(c["lead_key"]))
-                        .withField("price_n", read_integer(c["price"]))
-                        .withField("price2_n", read_integer(c["price2"])))
-    return F.transform(typed, lambda c: c.withField("cell_ok", F.coalesce(
-        c["set"].isNotNull() & c["day"].isNotNull() & c["price_n"].isNotNull() & c["has_price2"]
-        & (c["price2"].isNull() | c["price2_n"].isNotNull()), F.lit(False))))
-
-
-def parse_grids(responses: DataFrame, product_col: str = "product") -> DataFrame:
-    """Adds json_ok, grid_kind and cells (typed, validated) to each response."""
-    wrapped = F.col(product_col).isin(*WRAPPED_PRODUCTS)
-    return (with_grid(responses)
-            .withColumn("cells", with_integers(grid_cells(F.col("grid_kind"), F.col("_grid"), wrapped)))
-            .drop("_grid"))
+def parse_grids(responses: DataFrame) -> DataFrame:
+    """Replaces the body of each response by json_ok, grid_kind, n_quantities, keys_ok
+    and cells (typed, validated).  Expects the line's product beside it."""
+    rest = [f for f in responses.schema.fields if f.name != "body"]
+    schema = T.StructType(rest + [T.StructField(n, from_arrow_type(t)) for n, t in PARSED.items()])
+    return responses.mapInArrow(parse_batches(tuple(WRAPPED_PRODUCTS)), schema)
 
 
 def response_grid_summary(responses: DataFrame) -> DataFrame:
     """Per response: json_ok, grid_kind, n_quantities, n_cells (object cells)."""
-    df = with_grid(responses.select("response_id", "body"))
-    grid = F.when(F.col("grid_kind") == "object", F.from_json(F.col("_grid"), MAP_SS))
-    n_q = F.coalesce(F.size(F.array_distinct(F.map_keys(grid))), F.lit(0))
-    quantities = F.coalesce(dedup_entries(grid), _empty_entries())
-    n_cells = F.aggregate(quantities, F.lit(0), lambda acc, q: acc + F.coalesce(let(
-        F.when(is_object_text(q["value"]), F.from_json(q["value"], MAP_SS)),
-        lambda m: F.size(F.filter(dedup_entries(m), lambda e: is_object_text(e["value"])))), F.lit(0)))
-    return df.select("response_id", "json_ok", "grid_kind", n_q.cast("int").alias("n_quantities"),
-                     n_cells.cast("int").alias("n_cells"))
+    parsed = parse_grids(responses.select("response_id", "body", F.lit(None).cast("string").alias("product")))
+    return parsed.select("response_id", "json_ok", "grid_kind", "n_quantities",
+                         F.size(F.filter("cells", lambda c: c["is_obj"])).alias("n_cells"))
 
 
 FLAT_SEAL = ["response_id", "qty_key", "lead_key", "q_pos", "l_pos", "s_id", "price", "price2", "irokazu_id"]

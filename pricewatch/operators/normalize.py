@@ -3,11 +3,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewatch.functions import codes
-from pricewatch.sources.tables import PRICE_ROW_COLUMNS
+from pricewatch.sources.tables import PRICE_ROW, PRICE_ROW_COLUMNS
 
 def _resolved():
     return [
@@ -35,23 +35,24 @@ def resolve_prices(classified: DataFrame) -> DataFrame:
     return cells.select("response_id", *_resolved(), F.col("c.price2_n").isNotNull().alias("has_campaign"))
 
 
-def _row(oid1, oid2, oid3, shape, size, color, path, is_variable, pid) -> dict:
-    """The 18 fields of a production row as name -> expression."""
-    return {
-        "yid": F.lit(21).cast("long"), "oid1": oid1.cast("long"), "oid2": F.lit(oid2).cast("long"),
-        "oid3": oid3.cast("long"), "oid4": F.lit(1).cast("long"), "shape": shape.cast("long"),
-        "size": size, "color": color.cast("long"), "path": path.cast("string"),
-        "is_variable": F.lit(is_variable), "pid": pid.cast("long"), "weight": F.lit(0).cast("long"),
-        "day": F.col("c.day"), "set": F.col("c.set"),
-        "List_price": F.coalesce(F.col("c.price2_n"), F.col("c.price_n")),
-        "campaign_price": F.col("c.price_n"),
-        "Actual_price": F.coalesce(F.col("c.price2_n"), F.col("c.price_n")),
-        "start_date": F.to_date("crawl_ts"),
+def default_row() -> dict[str, Column]:
+    """The 18 fields of a production row as name -> expression, as far as they don't
+    depend on the product; the rest is null."""
+    fields = {f.name: F.lit(None).cast(f.dataType) for f in PRICE_ROW.fields}
+    return fields | {
+        "yid": F.lit(21), "oid4": F.lit(1), "weight": F.lit(0), "day": F.col("c.day"), "set": F.col("c.set"),
+        "List_price": F.coalesce(F.col("c.price2_n"), F.col("c.price_n")), "campaign_price": F.col("c.price_n"),
+        "Actual_price": F.coalesce(F.col("c.price2_n"), F.col("c.price_n")), "start_date": F.to_date("crawl_ts"),
     }
 
 
+def _row(oid1, oid2, oid3, shape, size, color, path, is_variable, pid) -> dict[str, Column]:
+    return default_row() | {"oid1": oid1, "oid2": F.lit(oid2), "oid3": oid3, "shape": shape, "size": size, "color": color, "path": path,
+                            "is_variable": F.lit(is_variable), "pid": pid}
+
+
 def _named(row: dict) -> list:
-    return [row[name].alias(name) for name in PRICE_ROW_COLUMNS]
+    return [row[f.name].cast(f.dataType).alias(f.name) for f in PRICE_ROW.fields]
 
 
 def seal_row(compat: bool = False):
@@ -123,20 +124,19 @@ def response_offsets(accepted: DataFrame) -> DataFrame:
 def production_row(compat: bool = False) -> list[F.Column]:
     """The 18-field row of any production product, chosen by its product."""
     built = {p: f(compat) for p, f in ROW_BUILDERS.items()}
-    out = []
-    for name in PRICE_ROW_COLUMNS:
-        expr = None
-        for p, cols in built.items():
-            col = cols[name]
-            expr = F.when(F.col("product") == p, col) if expr is None else expr.when(F.col("product") == p, col)
-        out.append(expr.alias(name))
-    return out
+    row = {}
+    for f in PRICE_ROW.fields:
+        chosen = F.lit(None).cast(f.dataType)
+        for product, fields in built.items():
+            chosen = F.when(F.col("product") == product, fields[f.name].cast(f.dataType)).otherwise(chosen)
+        row[f.name] = chosen
+    return _named(row)
 
 
-def crawl_prices(counted_classified: DataFrame, product: str | None = None, compat: bool = False) -> DataFrame:
+def crawl_prices(counted_classified: DataFrame, product: str | None = None, compat: bool = False, keep: tuple = ()) -> DataFrame:
     """Numbered price rows of the production products over counted responses:
     run_id, response_id, idx and the 18 fields (product kept when no single
-    product is asked for).  All products go through one explode and one
+    product is asked for), after the columns of the response named in `keep`.  All products go through one explode and one
     numbering; a run belongs to one line, so numbering per run is unaffected."""
     products = [product] if product else list(ROW_BUILDERS)
     mine = counted_classified.filter(F.col("product").isin(*products))
@@ -145,10 +145,9 @@ def crawl_prices(counted_classified: DataFrame, product: str | None = None, comp
     # responses carry n_cells = 0 and shift nothing.
     with_offset = mine.join(response_offsets(mine), "response_id")
     cells = accepted_cells(with_offset, products)
-    numbered = cells.select("product", "run_id", "response_id",
+    numbered = cells.select("product", *keep, "run_id", "response_id",
                             (F.col("offset") + F.col("cell_no")).cast("long").alias("idx"), *production_row(compat))
-    keep = [] if product else ["product"]
-    return numbered.select(*keep, "run_id", "response_id", "idx", *PRICE_ROW_COLUMNS)
+    return numbered.select(*([] if product else ["product"]), *keep, "run_id", "response_id", "idx", *PRICE_ROW_COLUMNS)
 
 
 def crawl_summary(runs: DataFrame, all_classified: DataFrame, counted_classified: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ they are small and shuffles when they are not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.functions import codes
@@ -25,32 +27,45 @@ def with_product(responses: DataFrame, lines: DataFrame) -> DataFrame:
     return responses.join(lines.select("line_id", "product"), "line_id", "left")
 
 
-def _field(name: str):
-    return form_field(F.col("_pairs"), name)
+# What a request says about its combination; null where it doesn't apply.
+ATTRIBUTES = ("size_id", "paper_id", "finish_id", "material_id", "color_id", "half_cut_id", "sent_category")
+
+
+def _seal_request(field) -> dict[str, Column]:
+    return {"size_id": field("size_id"), "paper_id": field("paper_arr[]"), "finish_id": field("kakou"),
+            "sent_category": field("category_id")}
+
+
+def _sticker_request(field) -> dict[str, Column]:
+    finish, cut = codes.sticker_code_parts(field("kakou1"))
+    return {"size_id": field("size"), "finish_id": finish, "material_id": codes.material_from_vendor_paper(field("kami_mei")),
+            "color_id": codes.color_from_category(F.lit("sticker"), field("c_id")), "half_cut_id": cut, "sent_category": field("c_id")}
+
+
+def _multi_request(field) -> dict[str, Column]:
+    finish, cut = codes.multi_code_parts(field("kakou1_id"))
+    return {"size_id": field("size_id"), "paper_id": field("kami_mei_id"), "finish_id": finish,
+            "color_id": codes.color_from_category(F.lit("multi"), field("c_id")), "half_cut_id": cut, "sent_category": field("c_id")}
+
+
+# Per product, the attributes read from a request's decoded fields.
+REQUEST_READERS: dict[str, Callable[[Callable[[str], Column]], dict[str, Column]]] = {
+    "seal": _seal_request, "seal_fixed": _seal_request, "sticker": _sticker_request, "multi": _multi_request}
 
 
 def decode_request(df: DataFrame) -> DataFrame:
-    """Decodes request_body into the combination ids it names.
-
-    Adds: size_id, paper_id, finish_id, material_id, color_id, half_cut_id,
-    sent_category (the category field sent)."""
-    p = F.col("product")
-    st_finish, st_cut = codes.sticker_code_parts(_field("kakou1"))
-    mu_finish, mu_cut = codes.multi_code_parts(_field("kakou1_id"))
-    seal_like = p.isin("seal", "seal_fixed")
-    return (df.withColumn("_pairs", form_pairs(F.col("request_body")))
-            .withColumns({
-                "size_id": F.when(seal_like | (p == "multi"), _field("size_id")).when(p == "sticker", _field("size")),
-                "paper_id": F.when(seal_like, _field("paper_arr[]")).when(p == "multi", _field("kami_mei_id")),
-                "finish_id": F.when(seal_like, _field("kakou")).when(p == "sticker", st_finish)
-                .when(p == "multi", mu_finish),
-                "material_id": F.when(p == "sticker", codes.material_from_vendor_paper(_field("kami_mei"))),
-                "color_id": codes.color_from_category(p, _field("c_id")),
-                "half_cut_id": F.when(p == "sticker", st_cut).when(p == "multi", mu_cut),
-                "sent_category": F.when(seal_like, _field("category_id"))
-                .when(p.isin("sticker", "multi"), _field("c_id")),
-            })
-            .drop("_pairs"))
+    """Decodes request_body into the combination it names: adds ATTRIBUTES, of which
+    sent_category is the category field sent."""
+    read = {product: reader(lambda name: form_field(F.col("_pairs"), name)) for product, reader in REQUEST_READERS.items()}
+
+    def attribute(name: str) -> Column:
+        found = F.lit(None).cast("string")
+        for product, values in read.items():
+            if name in values:
+                found = F.when(F.col("product") == product, values[name]).otherwise(found)
+        return found
+
+    return df.withColumn("_pairs", form_pairs(F.col("request_body"))).withColumns({name: attribute(name) for name in ATTRIBUTES}).drop("_pairs")
 
 
 def page_labels(opts: DataFrame) -> DataFrame:
@@ -77,16 +92,29 @@ def attach_labels(df: DataFrame, opts: DataFrame) -> DataFrame:
     }).drop("_sizes", "_finishes"))
 
 
-def lookup_miss():
-    """True when a needed attribute or code lookup is missing for the product."""
-    product = F.col("product")
-    seal = F.col("size_label").isNull() | codes.seal_paper_pid(F.col("paper_id")).isNull()
-    sticker = (codes.sticker_band(F.col("size_id")).isNull() | codes.sticker_material_pid(F.col("material_id")).isNull()
-               | F.col("finish_id").isNull() | F.col("half_cut_id").isNull())
-    multi = (codes.multi_paper_pid(F.col("paper_id")).isNull() | F.col("finish_id").isNull()
-             | codes.halfcut_band(F.col("half_cut_id")).isNull())
-    return (F.when(product == "seal", seal).when(product == "sticker", sticker)
-            .when(product == "multi", multi).otherwise(F.lit(False)))
+def _seal_miss() -> Column:
+    return F.col("size_label").isNull() | codes.seal_paper_pid(F.col("paper_id")).isNull()
+
+
+def _sticker_miss() -> Column:
+    return (codes.sticker_band(F.col("size_id")).isNull() | codes.sticker_material_pid(F.col("material_id")).isNull()
+            | F.col("finish_id").isNull() | F.col("half_cut_id").isNull())
+
+
+def _multi_miss() -> Column:
+    return (codes.multi_paper_pid(F.col("paper_id")).isNull() | F.col("finish_id").isNull()
+            | codes.halfcut_band(F.col("half_cut_id")).isNull())
+
+
+# Per product, whether an attribute or code that its rows need is missing.
+MISSES: dict[str, Callable[[], Column]] = {"seal": _seal_miss, "sticker": _sticker_miss, "multi": _multi_miss}
+
+
+def lookup_miss() -> Column:
+    missing = F.lit(False)
+    for product, miss in MISSES.items():
+        missing = F.when(F.col("product") == product, miss()).otherwise(missing)
+    return missing
 
 
 def quarantine_reason(compat: bool = False):
@@ -103,7 +131,7 @@ def quarantine_reason(compat: bool = False):
             .when(~F.col("json_ok"), F.lit("json"))
             .when(~F.col("grid_kind").isin("object", "array"), F.lit("no_grid"))
             .when(wrapped & F.exists("cells", lambda c: ~c["has_one"]), F.lit("cell"))
-            .when(F.exists("cells", bad_cell), F.lit("price"))
+            .when(~F.col("keys_ok") | F.exists("cells", bad_cell), F.lit("price"))
             .when(lookup_miss(), F.lit("lookup")))
 
 
@@ -114,7 +142,7 @@ def classify_responses(responses: DataFrame, lines: DataFrame, opts: DataFrame,
     # Grids are parsed before any shuffle, in the scan's own partitions, and
     # the raw body is dropped straight after: the label joins that follow move
     # parsed cells, never the JSON text.
-    df = parse_grids(with_product(responses, lines)).drop("body")
+    df = parse_grids(with_product(responses, lines))
     df = decode_request(df)
     df = attach_labels(df, opts)
     reason = quarantine_reason(compat)
@@ -145,3 +173,14 @@ def counted(responses: DataFrame) -> DataFrame:
     best = (responses.groupBy("run_id", "request_body")
             .agg(F.max(F.struct("crawl_ts", "response_id"))["response_id"].alias("response_id")))
     return responses.join(best.select("response_id"), "response_id", "left_semi")
+
+
+def unanswered_requests(planned: DataFrame, counted_classified: DataFrame, runs: DataFrame) -> DataFrame:
+    """Planned requests that brought no usable prices, to be sent again: run_id,
+    form_body, line_id, page_id and reason, 'missing' where no response has exactly that
+    body, else why the counted response was rejected.  An accepted empty grid is an
+    answer."""
+    answers = counted_classified.select("run_id", F.col("request_body").alias("form_body"), "accepted", F.col("reason").alias("_reason"))
+    left = planned.select("run_id", "form_body", "page_id").join(answers, ["run_id", "form_body"], "left").filter(~F.coalesce("accepted", F.lit(False)))
+    return left.join(runs.select("run_id", "line_id"), "run_id").select(
+        "run_id", "form_body", "line_id", "page_id", F.coalesce("_reason", F.lit("missing")).alias("reason"))

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewatch.functions.text import last_value, parse_object
 from pricewatch.operators import combinations as C
 from pricewatch.operators import normalize as N
 from pricewatch.operators import responses as R
@@ -31,7 +32,7 @@ class CrawlInputs:
         self.materialize = materialize
         self.compat = compat
 
-    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+    def kept(self, df: DataFrame, name: str) -> DataFrame:
         """Writes an intermediate once, as a Parquet table in the shared work
         folder, so the several outputs built on it read it instead of
         re-parsing, and a lost executor costs a re-read rather than a re-parse.
@@ -63,7 +64,7 @@ class CrawlInputs:
     def opts(self) -> DataFrame:
         """Parsed options of every status-200 page of seal, sticker and multi
         lines, parsed once per job and shared by every step that needs them."""
-        return self._keep(page_options(self.pages, self.lines), "page-options")
+        return self.kept(page_options(self.pages, self.lines), "page-options")
 
     @cached_property
     def classified(self) -> DataFrame:
@@ -74,7 +75,7 @@ class CrawlInputs:
     @cached_property
     def counted(self) -> DataFrame:
         """Counted responses only (one per run and request), classified."""
-        return self._keep(R.classify_responses(R.counted(self.responses), self.lines, self.opts, self.compat),
+        return self.kept(R.classify_responses(R.counted(self.responses), self.lines, self.opts, self.compat),
                           "counted-responses")
 
     def counted_once(self) -> DataFrame:
@@ -88,9 +89,18 @@ class CrawlInputs:
     def crawl_prices(self, product: str) -> DataFrame:
         return N.crawl_prices(self.counted, product, self.compat)
 
-    def union_batches(self) -> DataFrame:
-        """Price rows of all three production products with their product."""
-        return N.crawl_prices(self.counted, compat=self.compat)
+    def of_runs(self, run_ids: DataFrame) -> CrawlInputs:
+        """The same inputs, limited to the runs in run_ids."""
+        ids = run_ids.select("run_id").distinct()
+        other = CrawlInputs(self.spark, self.t.base_dir, self.materialize, self.compat)
+        other.lines = self.lines
+        other.runs, other.pages, other.responses = (t.join(ids, "run_id", "left_semi") for t in (self.runs, self.pages, self.responses))
+        return other
+
+    def union_batches(self, keep: tuple = ()) -> DataFrame:
+        """Price rows of all production products with their product, after the columns
+        of the response named in `keep`."""
+        return N.crawl_prices(self.counted, compat=self.compat, keep=keep)
 
     def fixed_seal_rows(self) -> DataFrame:
         """Counted fixed-option seal cells as history rows, with line and run."""
@@ -103,53 +113,68 @@ class CrawlInputs:
         return C.planned_requests(self.runs, self.pages, self.lines, self.opts)
 
 
-
-def run_crawl_job(spark: SparkSession, base_dir: str, out_dir: str, run_ids: DataFrame | None = None,
-                  landing: str | None = None) -> dict:
-    """The whole production crawl job over captured pages and responses.
+def crawl_job(ci: CrawlInputs, out_dir: str, landing: str | None = None) -> dict:
+    """The whole crawl job over captured pages and responses.
 
     Writes, under ``out_dir``, partitioned by run so that rerunning a run
     replaces exactly its own outputs:
-      prices/   numbered coded price rows with their product
-      rejects/  every counted response set aside, with its reason
-      summary/  per-run totals (requests, successes, percentage, rows)
+      prices/         numbered coded price rows with their product
+      rejects/        every counted response set aside, with its reason
+      unknown_groups/ seal paper groups on option pages that have no codes
+      summary/        per-run totals (requests, successes, percentage, rows)
     and one keyed JSON snapshot per run with at least one row into ``landing``
-    (default ``out_dir/landing``).  ``run_ids`` (a frame with run_id) limits the
-    job to some runs.  Returns the folders written."""
-    from pricewatch.plans.snapshots import snapshot_entries, write_snapshot_entries
+    (default ``out_dir/landing``).  Snapshots of runs that have lost all their rows
+    hold an empty object afterwards.  Returns the folders written."""
+    from pricewatch.plans.snapshots import empty_snapshots, snapshot_entries, write_snapshot_entries
     from pricewatch.streaming.common import overwrite_partitions, without
 
-    ci = CrawlInputs(spark, base_dir)
-    if run_ids is not None:
-        keep = run_ids.select("run_id").distinct()
-        ci.responses = ci.t.price_responses.join(keep, "run_id", "left_semi")
-        ci.runs = ci.t.crawl_runs.join(keep, "run_id", "left_semi")
-    outs = {"prices": f"{out_dir}/prices", "rejects": f"{out_dir}/rejects", "summary": f"{out_dir}/summary",
-            "landing": landing or f"{out_dir}/landing"}
+    spark = ci.spark
+    outs = {name: f"{out_dir}/{name}" for name in ("prices", "rejects", "unknown_groups", "summary")}
+    outs["landing"] = landing or f"{out_dir}/landing"
     prices = ci.union_batches()
-    accepted = ci.counted.filter("reason is null")
-    overwrite_partitions(prices, outs["prices"], ["run_id"], without(ci.runs, accepted, "run_id"))
+    accepted = ci.counted.filter("reason is null and n_cells > 0")
+    empty = without(ci.runs, accepted, "run_id")
+    overwrite_partitions(prices, outs["prices"], ["run_id"], empty)
     rejects = ci.counted.select("run_id", "response_id", "line_id", "product", "reason").filter(
         F.col("reason").isNotNull())
     overwrite_partitions(rejects, outs["rejects"], ["run_id"], without(ci.runs, rejects, "run_id"))
-    overwrite_partitions(ci.crawl_summary(), outs["summary"], ["run_id"])
+    unknown = C.seal_combinations(ci.opts)[1].join(ci.opts.select("page_id", "run_id").distinct(), "page_id")
+    overwrite_partitions(unknown, outs["unknown_groups"], ["run_id"], without(ci.runs, unknown, "run_id"))
+    overwrite_partitions(ci.crawl_summary().join(ci.runs.select("run_id", "started_at"), "run_id"), outs["summary"], ["run_id"])
     stored = spark.read.parquet(outs["prices"]).join(ci.runs.select("run_id"), "run_id", "left_semi")
     write_snapshot_entries(snapshot_entries(stored, ci.runs, ci.lines), outs["landing"])
+    empty_snapshots(ci.runs.join(empty, "run_id", "left_semi"), ci.lines, outs["landing"])
     return outs
 
 
+def run_crawl_job(spark: SparkSession, base_dir: str, out_dir: str, run_ids: DataFrame | None = None,
+                  landing: str | None = None) -> dict:
+    """crawl_job over a folder of input tables; ``run_ids`` (a frame with run_id)
+    limits it to some runs."""
+    ci = CrawlInputs(spark, base_dir)
+    return crawl_job(ci if run_ids is None else ci.of_runs(run_ids), out_dir, landing)
+
+
+def resolve_triggers(runs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each crawl trigger with the product line it starts, or the reason it starts none:
+    run_id, target_read, line_id, product, reason."""
+    target = last_value(parse_object(F.col("trigger")), "TARGET")
+    known = lines.select(F.col("prefix").alias("target_read"), "line_id", "product")
+    found = runs.select("run_id", target.alias("target_read")).join(known, "target_read", "left")
+    reason = (F.when(F.col("target_read").isNull(), F.lit("no_target"))
+              .when(F.col("line_id").isNull(), F.lit("unknown_target")))
+    return found.select("run_id", "target_read", "line_id", "product", reason.alias("reason"))
+
+
 def dispatch(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Resolves every crawl trigger, starts the production crawl job for the
-    matched runs and records a status per trigger: 'started', or 'failed' with
-    the reason.  Returns the status rows."""
-    from pricewatch.queries import dispatch_crawl
-
-    resolved = dispatch_crawl(spark, base_dir).cache()
-    started = resolved.filter(F.col("product").isin("seal", "sticker", "multi", "seal_fixed"))
-    run_crawl_job(spark, base_dir, f"{out_dir}/crawl", run_ids=started.select("run_id"))
+    """Resolves every crawl trigger, starts the crawl job for the matched runs and
+    records a status per trigger: 'started', or 'failed' with the reason.  Returns the
+    status rows."""
+    ci = CrawlInputs(spark, base_dir)
+    resolved = ci.kept(resolve_triggers(ci.runs, ci.lines), "triggers")
+    crawl_job(ci.of_runs(resolved.filter(F.col("reason").isNull())), f"{out_dir}/crawl")
     status = resolved.withColumn("status", F.when(F.col("reason").isNull(), F.lit("started")).otherwise(F.lit("failed")))
     status.write.mode("overwrite").parquet(f"{out_dir}/dispatch")
-    resolved.unpersist()
     return spark.read.parquet(f"{out_dir}/dispatch")
 
 

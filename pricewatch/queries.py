@@ -16,15 +16,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewatch.functions import codes
-from pricewatch.functions.text import encode_pairs, form_pairs, last_value, parse_object
+from pricewatch.functions.text import encode_pairs, form_pairs
 from pricewatch.operators import combinations as C
 from pricewatch.operators import grids as G
 from pricewatch.operators import history as H
 from pricewatch.operators import normalize as N
 from pricewatch.operators import options as O
 from pricewatch.operators import responses as R
+from pricewatch.operators.competitors import compare_competitors as compare_sites
 from pricewatch.operators.identity import identity_groups
-from pricewatch.plans.crawl import CrawlInputs
+from pricewatch.plans.crawl import CrawlInputs, resolve_triggers
+from pricewatch.plans.refresh import publish_crawled_prices as publish_prices
+from pricewatch.plans.tracking import track_prices
+from pricewatch.session import new_job_dir
 from pricewatch.sources import snapshots as S
 from pricewatch.sources.tables import HISTORY_COLUMNS, PRICE_ROW_COLUMNS, Tables, read_table
 
@@ -72,6 +76,33 @@ def crawl_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return CrawlInputs(spark, base_dir).crawl_summary()
 
 
+def publish_crawled_prices(spark: SparkSession, base_dir: str, min_success: float = 0) -> DataFrame:
+    """The whole production flow: crawls every run and serves each price table from its
+    newest good one."""
+    out = new_job_dir(spark, "publish")
+    return publish_prices(CrawlInputs(spark, base_dir), out, f"{out}/warehouse", ["seal", "sticker", "multi"], min_success)
+
+
+def plan_recrawl(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Planned price requests without usable prices, with the reason."""
+    ci = CrawlInputs(spark, base_dir)
+    return R.unanswered_requests(ci.planned_requests(), ci.counted_once(), ci.runs)
+
+
+def track_production_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every combination's price on each day, compared with the last time it was priced."""
+    tracked = track_prices(CrawlInputs(spark, base_dir), new_job_dir(spark, "tracking"))
+    return tracked.select("line_id", "request_body", "set", "day", "start_date", "List_price", "campaign_price", "Actual_price",
+                          "prev_date", "prev_price", "changed", "alert_line")
+
+
+def compare_competitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every site's newest offer for the same coded spec, ranked."""
+    ci = CrawlInputs(spark, base_dir)
+    sites = ci.runs.join(ci.lines.select("line_id", "site"), "line_id").select("run_id", "site")
+    return compare_sites(ci.union_batches().join(sites, "run_id"))
+
+
 def reject_report(spark: SparkSession, base_dir: str) -> DataFrame:
     ci = CrawlInputs(spark, base_dir)
     return N.reject_report(ci.runs, ci.counted_once())
@@ -80,13 +111,7 @@ def reject_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def dispatch_crawl(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each crawl trigger resolved to the product line it starts."""
     t = Tables(spark, base_dir)
-    target = last_value(parse_object(F.col("trigger")), "TARGET")
-    runs = t.crawl_runs.select("run_id", target.alias("target_read"))
-    lines = (t.product_lines.select(F.col("prefix").alias("target_read"), "line_id", "product"))
-    j = runs.join(lines, "target_read", "left")
-    reason = (F.when(F.col("target_read").isNull(), F.lit("no_target"))
-              .when(F.col("line_id").isNull(), F.lit("unknown_target")))
-    return j.select("run_id", "target_read", "line_id", "product", reason.alias("reason"))
+    return resolve_triggers(t.crawl_runs, t.product_lines)
 
 
 def form_and_variability(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -250,16 +275,16 @@ def normalize_history(spark, base_dir):
     return N.normalize_history(_classified(spark, base_dir))
 
 
-def attach_combination(spark, base_dir):
-    return R.attach_combination(_classified(spark, base_dir))
-
-
 def _attached(spark, base_dir):
     ci = CrawlInputs(spark, base_dir)
     df = R.decode_request(R.with_product(ci.responses, ci.lines))
     return R.attach_labels(df, ci.opts)
 
 
+def attach_combination(spark, base_dir):
+    return R.attach_combination(_attached(spark, base_dir))
+
+
 def lookup_seal_paper(spark, base_dir):
     df = _attached(spark, base_dir).filter(F.col("product") == "seal")
     pid = codes.seal_paper_pid(F.col("paper_id"))

@@ -54,8 +54,6 @@ def text(v):
         return v
     if isinstance(v, bool):
         return "true" if v else "false"
-    if isinstance(v, (int, float)):
-        return repr(v) if isinstance(v, float) else str(v)
     return "<nested>"
 
 
@@ -78,7 +76,7 @@ def decode_form(body):
 
 def parse(body):
     try:
-        top = json.loads(body, object_pairs_hook=pairs_hook)
+        top = json.loads(body, object_pairs_hook=pairs_hook, parse_int=str, parse_float=str)
     except Exception:
         return False, "missing", None
     if not is_obj(top):
@@ -116,6 +114,10 @@ def cells(grid, wrapped):
     return out
 
 
+def odd_quantity(grid):
+    return grid is not None and any(as_int(k) is None for k, _ in dedup(grid[1]))
+
+
 def page_labels(folder):
     lines = {r["line_id"]: r["product"] for r in table(folder, "product_lines")}
     sizes, finishes = {}, {}
@@ -182,7 +184,7 @@ def classify(folder):
             reason = "no_grid"
         elif wrapped and any(not c["has_one"] for c in cs):
             reason = "cell"
-        elif any((not c["ok"]) or (not wrapped and not c["is_obj"]) for c in cs):
+        elif odd_quantity(grid) or any((not c["ok"]) or (not wrapped and not c["is_obj"]) for c in cs):
             reason = "price"
         elif miss or prod is None:
             reason = "lookup"
@@ -234,6 +236,6 @@ def grid_verdict(status, body, wrapped):
         return "no_grid", 0
     if wrapped and any(not c["has_one"] for c in cs):
         return "cell", 0
-    if any((not c["ok"]) or (not wrapped and not c["is_obj"]) for c in cs):
+    if odd_quantity(grid) or any((not c["ok"]) or (not wrapped and not c["is_obj"]) for c in cs):
         return "price", 0
     return None, len(cs)

@@ -128,12 +128,19 @@ def test_option_ids_and_changes(spark):
     }
 
 
-def test_product_registry_pipeline(spark):
-    from pricewatch.products import PRODUCTS, pipeline
-
-    assert set(PRODUCTS) == {"seal", "sticker", "multi", "seal_fixed"}
+def test_sticker_requests_of_a_page(spark):
     sticker = _radio_page([("print_color", "1"), ("paper_material", "3"), ("paper_halfcut", "12")])
     pages, lines = _frames(spark, [(2, 2, sticker)])
-    reqs = pipeline("sticker", page_options(pages, lines))
+    reqs = C.sticker_requests(C.sticker_combinations(page_options(pages, lines)))
     # 10 bands x 1 colour x material 3 (finishes 1 and 4) x 2 cuts
     assert reqs.count() == 40
+    body = "c_id=28&fix_size_w=10&fix_size_h=120&size=69&kakou1={}&kami_mei=403&houhou=2&irokazu=1&tax_flag=False"
+    assert {r.form_body for r in reqs.where("size_id = '69'").collect()} == {body.format(k) for k in (114, 115, 110, 111)}
+
+
+def test_multi_requests_of_a_page(spark):
+    multi = _radio_page([("size", ["4"]), ("print_color", "2"), ("paper", ["404"]), ("halfcat", "13")])
+    pages, lines = _frames(spark, [(3, 3, multi)])
+    reqs = C.multi_requests(C.multi_combinations(page_options(pages, lines)))
+    body = "c_id=249&size_id=4&kakou1_id={}&kami_mei_id=404&houhou_id=2&irokazu_id=1&tax_flag=False"
+    assert sorted(r.form_body for r in reqs.collect()) == sorted(body.format(k) for k in (118, 638, 110, 604))
