@@ -101,6 +101,14 @@ def normalize_history(classified: DataFrame, keep=("response_id",)) -> DataFrame
     )
 
 
+def numbered_history(counted_classified: DataFrame) -> DataFrame:
+    """The history rows of counted fixed-option responses, numbered per run as idx like
+    production rows: line_id, run_id, response_id, idx and the 21 fields."""
+    mine = counted_classified.filter(F.col("product") == "seal_fixed")
+    number = (F.col("offset") + F.col("cell_no")).cast("long").alias("idx")
+    return normalize_history(mine.join(response_offsets(mine), "response_id"), keep=("line_id", "run_id", "response_id", number))
+
+
 def response_offsets(accepted: DataFrame) -> DataFrame:
     """Per accepted response of a run, the number of rows of the run that come
     before it (order: crawl_ts, response_id).

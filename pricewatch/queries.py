@@ -26,6 +26,7 @@ from pricewatch.operators import responses as R
 from pricewatch.operators.competitors import compare_competitors as compare_sites
 from pricewatch.operators.identity import identity_groups
 from pricewatch.plans.crawl import CrawlInputs, resolve_triggers
+from pricewatch.plans.history import rebuild_history
 from pricewatch.plans.refresh import publish_crawled_prices as publish_prices
 from pricewatch.plans.tracking import track_prices
 from pricewatch.session import new_job_dir
@@ -395,16 +396,7 @@ def head_records(spark, base_dir, n: int = 10):
 
 
 def rebuild_history_from_snapshots(spark, base_dir):
-    lines = read_table(spark, base_dir, "product_lines")
-    cands = S.candidates(_files(spark, base_dir), lines).withColumn("stamp_date", F.to_date("stamp"))
-    best = S.pick_newest(cands, ["line_id", "stamp_date"])
-    rows = S.scan_rows(best, keep=("line_id",))
-    prices = F.struct("List_price", "campaign_price", "Actual_price")
-    g = (rows.groupBy("line_id", *H.ATTRIBUTE_KEY, "start_date")
-         .agg(F.count(F.lit(1)).alias("n_rows"), F.min(prices).alias("lo"), F.max(prices).alias("hi")))
-    amb = ~F.col("lo").eqNullSafe(F.col("hi"))
-    return g.select("line_id", *H.ATTRIBUTE_KEY, "start_date", F.col("n_rows").cast("long"), amb.alias("ambiguous"),
-                    *[F.when(~amb, F.col("lo")[c]).alias(c) for c in ("List_price", "campaign_price", "Actual_price")])
+    return rebuild_history(_files(spark, base_dir), read_table(spark, base_dir, "product_lines"))
 
 
 def parse_object_keys(spark, base_dir):

@@ -48,10 +48,8 @@ def stream_alerts(spark: SparkSession, source_folder: str, out_dir: str, max_fil
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*HISTORY_COLUMNS)
-        # One writer task per (line, day) group: one file per partition, written
-        # in parallel rather than by the few tasks the arriving files give.
-        writers = spark.sparkContext.defaultParallelism
-        (rows.repartition(writers, "line_id", "start_date").write.mode("overwrite")
+        # Large days are split over several tasks, small ones share one.
+        (rows.hint("rebalance", "line_id", "start_date").write.mode("overwrite")
          .partitionBy("line_id", "start_date")
          .parquet(f"{hist_root}/batch={batch_id}"))
         arrived = date_list(rows, "start_date")

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 from collections import defaultdict
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from pricewatch.operators import history as H
 from pricewatch.operators.identity import identity_groups
 from pricewatch.plans import history as HS
-from pricewatch.sources.tables import HISTORY_COLUMNS, PRICE_HISTORY
+from pricewatch.plans.crawl import CrawlInputs
+from pricewatch.sources.tables import HISTORY_COLUMNS, PRICE_HISTORY, Tables
+from tests.conftest import rows_of
 
 D = dt.date(2026, 9, 10)
 
@@ -98,12 +104,12 @@ def test_identity_groups_match_union_find(spark):
 
 
 def test_append_replaces_its_days_and_is_idempotent(spark):
-    folder = tempfile.mkdtemp(prefix="pw-hist-")
+    name = "appended_history"
     base = golden(spark).filter("org_spec_id is not null")
-    assert HS.append_history(base, folder)
+    assert HS.append_history(base, name)
     new = spark.createDataFrame([hist_row("changed", D, 999)], PRICE_HISTORY)
-    assert HS.append_history(new, folder) and HS.append_history(new, folder)
-    after = HS.read_history(spark, folder)
+    assert HS.append_history(new, name) and HS.append_history(new, name)
+    after = HS.read_history(spark, name)
     day_rows = after.filter(f"line_id = 1001 and start_date = '{D}'").collect()
     assert [r["Actual_price"] for r in day_rows] == [999]
     assert after.count() == base.filter(f"start_date <> '{D}'").count() + 1
@@ -112,15 +118,18 @@ def test_append_replaces_its_days_and_is_idempotent(spark):
 def test_daily_change_job_expires_and_rewrites_its_day(spark):
     from pricewatch.plans.changes import alerts_for_day, run_daily_changes
 
-    folder = tempfile.mkdtemp(prefix="pw-hist-")
-    out = tempfile.mkdtemp(prefix="pw-alerts-")
+    out, name = tempfile.mkdtemp(prefix="pw-alerts-"), "daily_history"
     h = golden(spark).filter("org_spec_id is not null")
-    HS.append_history(h, folder)
-    name = "history_" + os.path.basename(folder).replace("-", "_")
-    HS.register_history_table(spark, name, folder)
+    HS.append_history(h, name)
+    stored_days = lambda: {f.split("start_date=")[1][:10] for f in HS.read_history(spark, name).inputFiles()}
+    before, folder = stored_days(), spark.sql(f"DESCRIBE FORMATTED {name}").where("col_name = 'Location'").first().data_type
+    assert min(before) < str(D - dt.timedelta(days=1))
     first = run_daily_changes(spark, name, D, out)
     assert first["expired"] and first["alerts"] == 5
     assert spark.table(name).filter(f"start_date < '{D - dt.timedelta(days=1)}'").count() == 0
+    # The files of expired days are gone too.
+    assert stored_days() == {d for d in before if d >= str(D - dt.timedelta(days=1))}
+    assert {p.name[11:] for p in Path(folder.removeprefix("file:")).glob("line_id=*/start_date=*")} == stored_days()
     again = run_daily_changes(spark, name, D, out)
     assert again["alerts"] == 5
     stored = spark.read.parquet(f"{out}/alerts")
@@ -130,6 +139,36 @@ def test_daily_change_job_expires_and_rewrites_its_day(spark):
         r["alert_line"] for r in alerts_for_day(h, D).collect())
 
 
+def test_failed_append_is_reported(spark, caplog):
+    rows = golden(spark).withColumn("boom", F.raise_error(F.lit("no disk"))).withColumn("shape", F.coalesce("boom", "shape"))
+    assert not HS.append_history(rows, "broken_history")
+    assert "append to broken_history failed" in caplog.text
+
+
+def test_fixed_crawl_is_stored(spark, tmp_path):
+    ci = CrawlInputs(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    expected = rows_of(ci.fixed_seal_rows(), HISTORY_COLUMNS)
+    for _ in range(2):
+        assert HS.store_fixed_crawl(ci, "fixed_history", str(tmp_path))
+        assert rows_of(HS.read_history(spark, "fixed_history"), HISTORY_COLUMNS) == expected
+    files = [json.loads(p.read_text()) for p in (tmp_path / "landing").glob("*.json")]
+    assert len(files) == ci.fixed_seal_rows().select("run_id").distinct().count()
+    assert all(list(f) == [str(i) for i in range(1, len(f) + 1)] for f in files)
+    assert sum(map(len, files)) == expected.total()
+    assert set(next(iter(files[0].values()))) == set(HISTORY_COLUMNS) - {"line_id"}
+    reasons = spark.read.schema("response_id long, reason string, run_id long").parquet(str(tmp_path / "rejects"))
+    assert reasons.count() == ci.counted.where("product = 'seal_fixed' and not accepted").count()
+
+
+def test_rebuilt_history_and_ambiguous_keys_are_stored(spark, tmp_path):
+    tables = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    rows = HS.rebuild_history(tables.snapshot_files, tables.product_lines)
+    for _ in range(2):
+        HS.store_rebuilt_history(tables.snapshot_files, tables.product_lines, str(tmp_path))
+    assert rows_of(spark.read.parquet(str(tmp_path / "history")), rows.columns) == rows_of(rows)
+    assert spark.read.schema(rows.schema).parquet(str(tmp_path / "ambiguous")).count() == rows.where("ambiguous").count()
+
+
 def test_identity_groups_settle_on_a_long_chain(spark):
     """150 specs chained through shared quantities, least id at the far end,
     plus a separate pair: every spec of the chain gets the least id."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pricewatch import queries as Q
 from pricewatch.operators import history as H
@@ -17,7 +16,7 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_only_the_page_parse_runs_python(spark):
+def test_only_pages_and_grids_are_parsed_in_python(spark):
     p = plan(Q.union_batches(spark, FOLDER)) + plan(Q.quarantine_responses(spark, FOLDER))
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
     from pricewatch.sources.pages import page_options
@@ -34,9 +33,8 @@ def test_day_diff_shuffles_once_and_pushes_the_days_down(spark):
 
 
 def test_stored_history_prunes_day_partitions(spark):
-    folder = tempfile.mkdtemp(prefix="pw-plan-")
-    HS.append_history(read_table(spark, FOLDER, "price_history"), folder)
-    hist = HS.read_history(spark, folder)
+    HS.append_history(read_table(spark, FOLDER, "price_history"), "pruned_history")
+    hist = HS.read_history(spark, "pruned_history")
     d = Q.latest_price_day(hist)
     p = plan(H.day_diff(hist, d))
     assert "PartitionFilters: [isnotnull(start_date" in p and "start_date#" in p
