@@ -1,8 +1,9 @@
 """Keyed-JSON snapshot files (``{"1": row, "2": row, ...}``) and the storage
 notifications that announce them.
 
-A snapshot is one JSON object per file, so it cannot be split; each file is
-one value in one task, and the work spreads over files.  Entries keep file
+A snapshot is one JSON object per file, so it cannot be split, and the work
+spreads over files.  In the table of landed files each file is one value;
+``scan_folder`` reads files in pieces instead, whatever their size.  Entries keep file
 order (``from_json`` into a map keeps order and repeats), and each row's fields
 are typed strictly: integer fields take JSON integers, booleans JSON booleans,
 and text fields JSON strings, checked through a variant parse of the row.
@@ -10,11 +11,12 @@ and text fields JSON strings, checked through a variant parse of the row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewatch.functions.text import MAP_SS, let, parse_object
+from pricewatch.sources.keyed_json import KeyedJsonSource
 from pricewatch.sources.tables import PRICE_ROW_FIELDS
 
 ROWS_OF_OBJECTS = T.MapType(T.StringType(), MAP_SS)
@@ -113,6 +115,16 @@ def scan_rows(files_with_entries: DataFrame, keep=("file_key",)) -> DataFrame:
     return with_parsed_row(e, "_row").select(*keep, "pos", "idx", *typed_fields())
 
 
+def scan_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of all snapshot files of a folder, whatever their size (file_key, pos, idx
+    and the 18 typed fields), and the malformed files with their error."""
+    spark.dataSource.register(KeyedJsonSource)
+    entries = spark.read.format("keyed_json").load(folder)
+    rows = entries.filter(F.col("error").isNull()).select("file_key", "pos", entry_index(F.col("key")).alias("idx"), "row")
+    return (with_parsed_row(rows, "row").select("file_key", "pos", "idx", *typed_fields()),
+            entries.filter(F.col("error").isNotNull()).select("file_key", "error"))
+
+
 def malformed_files(files_with_entries: DataFrame) -> DataFrame:
     reason = (F.when(F.length("content") == 0, F.lit("empty"))
               .when(~F.col("content").rlike(r"\}\s*$"), F.lit("truncated"))
