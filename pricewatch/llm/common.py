@@ -3,7 +3,9 @@ and tables stored between steps."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import gc
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,6 +49,22 @@ def whole_row(docs: DataFrame) -> Column:
     return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
 
 
+def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """Runs over the batches of a task and then hands freed memory back to the system.
+    Python workers outlive their tasks, and what each keeps for itself adds up on an
+    executor."""
+
+    def wrapped(batches):
+        yield from run(batches)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+        if trim:
+            trim(0)
+
+    return wrapped
+
+
 def text_bytes(column: pa.Array) -> list[bytes]:
     """UTF-8 bytes of every value; null reads as empty."""
     return [v or b"" for v in column.cast(pa.binary()).to_pylist()]

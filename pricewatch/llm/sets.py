@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import same_document, slices, stored, text_bytes
+from .common import same_document, slices, stored, text_bytes, tidy
 from .words import NON_SPACE, mix, read_words
 
 SHINGLE = 5
@@ -158,7 +158,7 @@ def plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             total = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
             yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * differ <= (100 - percent) * total))
 
-    return pairs.mapInArrow(run, "a long, b long")
+    return pairs.mapInArrow(tidy(run), "a long, b long")
 
 
 def candidates(groups: DataFrame, sets: DataFrame, percent: int, spanning: bool) -> DataFrame:
@@ -171,7 +171,7 @@ def candidates(groups: DataFrame, sets: DataFrame, percent: int, spanning: bool)
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     key = F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other"))
     rows = rows.select(key.alias("group"), "block", (F.col("block") != F.col("other")).alias("mixed"), "same", "part", "n", "bits")
-    return rows.repartition("group").sortWithinPartitions("group").mapInArrow(_compare_groups(percent, spanning), "a long, b long").distinct()
+    return rows.repartition("group").sortWithinPartitions("group").mapInArrow(tidy(_compare_groups(percent, spanning)), "a long, b long").distinct()
 
 
 def confirm(texts: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -197,7 +197,7 @@ def confirm(texts: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int) -
             yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(similar))
 
     left, right = (bodies.select(F.col("same").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(tidy(compare), "a long, b long")
 
 
 def connect(links: DataFrame) -> DataFrame:

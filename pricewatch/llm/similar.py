@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import keyed, read_table, slices, stored, text_bytes
+from .common import keyed, read_table, slices, stored, text_bytes, tidy
 from .sets import examples, first_links, label, parity_bits, read_shingles, set_hashes, settle
 from .words import mix
 
@@ -134,12 +134,12 @@ def find_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Other columns are ignored, whatever their names."""
     texts = keyed(docs, id_col, text_col)
     id_type = docs.schema[id_col].dataType.simpleString()
-    facts = stored(texts.mapInArrow(_describe, f"doc_id {id_type}, tag int, n long, same long, bits binary, shingle long"), "sets")
+    facts = stored(texts.mapInArrow(tidy(_describe), f"doc_id {id_type}, tag int, n long, same long, bits binary, shingle long"), "sets")
     common = facts.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(COMMON)
     common = np.sort(np.array([r.shingle for r in common.select("shingle").collect()], np.int64).view(np.uint64))
     facts = facts.where("shingle is null").drop("shingle")
 
-    signed = texts.mapInArrow(_sign(common), "sign long, same long")
+    signed = texts.mapInArrow(tidy(_sign(common)), "sign long, same long")
     group = Window.partitionBy("sign")
     signed = signed.withColumn("first", F.min("same").over(group)).withColumn("last", F.max("same").over(group))
     groups = signed.where("first < last").select(F.col("sign").alias("group"), "same", "first").distinct()
