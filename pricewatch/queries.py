@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 
 from pricewatch.functions import codes
 from pricewatch.functions.text import encode_pairs, form_pairs
+from pricewatch.operators import audit as A
 from pricewatch.operators import combinations as C
 from pricewatch.operators import grids as G
 from pricewatch.operators import history as H
+from pricewatch.operators import indices as I
 from pricewatch.operators import normalize as N
 from pricewatch.operators import options as O
 from pricewatch.operators import responses as R
 from pricewatch.operators.competitors import compare_competitors as compare_sites
+from pricewatch.operators.formats import format_changes
 from pricewatch.operators.identity import identity_groups
 from pricewatch.plans.crawl import CrawlInputs, resolve_triggers
 from pricewatch.plans.history import rebuild_history
@@ -406,47 +409,38 @@ def parse_object_keys(spark, base_dir):
 
 def notification_status(spark, base_dir):
     t = Tables(spark, base_dir)
-    return notification_status_of(S.notification_records(t.file_events), t.snapshot_files, t.product_lines)
-
-
-def file_facts(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per snapshot file: bucket, file_key, routing reason, load action, target
-    table, stamp, last_modified and entry count (the content itself dropped)."""
-    f = S.load_action(S.with_entries(S.route(files, lines)))
-    return f.select("bucket", "file_key", F.col("reason").alias("route_reason"), "action", "target_table", "stamp",
-                    "last_modified", "n_entries")
-
-
-def notification_status_of(records: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Status of every notification record (see notification_status)."""
-    named = files.join(records.select("bucket", F.col("object_key").alias("file_key")).distinct(),
-                       ["bucket", "file_key"], "left_semi")
-    return statuses_from_facts(records, file_facts(named, lines))
-
-
-def statuses_from_facts(records: DataFrame, facts: DataFrame) -> DataFrame:
-    """Statuses from notification records and the facts of the files they name."""
-    f = facts.select("bucket", F.col("file_key").alias("object_key"), "route_reason", "action", "target_table",
-                     "stamp", "last_modified", F.col("file_key").alias("fk"))
-    j = records.join(f, ["bucket", "object_key"], "left")
-    # The first record naming a file decides its status; later ones repeat it.
-    first = (records.groupBy("bucket", "object_key")
-             .agg(F.min(F.struct("received_at", "event_id", "pos")).alias("f"))
-             .select("bucket", "object_key", F.col("f.event_id").alias("_fe"), F.col("f.pos").alias("_fp")))
-    j = j.join(first, ["bucket", "object_key"], "left")
-    is_first = (F.col("event_id") == F.col("_fe")) & (F.col("pos") == F.col("_fp"))
-    loadable = F.col("fk").isNotNull() & F.col("route_reason").isNull() & (F.col("action") == "load")
-    newest = (j.filter(is_first & loadable).withColumn("file_key", F.col("fk")).groupBy("target_table")
-              .agg(F.max(S.newest_key())["fk"].alias("_newest")))
-    j = j.join(newest, "target_table", "left")
-    status = (F.when(F.col("fk").isNull(), F.lit("missing"))
-              .when(~is_first, F.lit("duplicate"))
-              .when(F.col("route_reason").isNotNull(), F.col("route_reason"))
-              .when(F.col("action") == "skip", F.lit("empty"))
-              .when(F.col("action") == "reject", F.lit("malformed"))
-              .when(F.col("fk") == F.col("_newest"), F.lit("published"))
-              .otherwise(F.lit("superseded")))
-    return j.select("event_id", "pos", "object_key", status.alias("status"))
+    found = A.notification_statuses(S.notification_records(t.file_events), t.snapshot_files, t.product_lines)
+    return found.select("event_id", "pos", "object_key", "status")
+
+
+def trace_crawls(spark, base_dir):
+    """Every crawl run from its trigger to the published table, and where its prices got lost."""
+    t, ci = Tables(spark, base_dir), CrawlInputs(spark, base_dir)
+    statuses = A.notification_statuses(S.notification_records(t.file_events), t.snapshot_files, t.product_lines)
+    return A.trace_runs(ci.runs, ci.lines, resolve_triggers(ci.runs, ci.lines), ci.pages, ci.crawl_summary(), t.snapshot_files, statuses)
+
+
+def price_table_versions(spark, base_dir):
+    """Which snapshot each price table served from when to when."""
+    t = Tables(spark, base_dir)
+    return A.table_versions(S.notification_records(t.file_events), A.file_facts(t.snapshot_files, t.product_lines))
+
+
+def response_format_changes(spark, base_dir):
+    """Fields and value types that appear in or vanish from a site's answers."""
+    return format_changes(read_table(spark, base_dir, "price_responses"))
+
+
+def price_index(spark, base_dir):
+    """Each line's price level over time."""
+    return I.price_index(H.dedupe(_history(spark, base_dir)))
+
+
+def option_surcharges(spark, base_dir):
+    """What each competitor charges for one option against another."""
+    ci = CrawlInputs(spark, base_dir)
+    rows = N.crawl_prices(ci.counted_once(), keep=I.OPTIONS).join(ci.runs.select("run_id", "line_id"), "run_id")
+    return I.option_surcharges(rows)
 
 
 # -- price history ----------------------------------------------------------------------------
