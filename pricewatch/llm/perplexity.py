@@ -19,7 +19,7 @@ from .language import held_out
 from .ppm import Trie, read_grams, sums
 from .words import NON_SPACE, Lookup, read_words
 
-ORDER = 4
+ORDER = 5
 WORD, BYTES = 0, 1
 # Larger slices than elsewhere, as each makes a list of distinct keys.
 COUNT_BYTES = 1 << 19
@@ -51,6 +51,14 @@ def _count(batch):
         yield {"kind": pa.array(np.full(len(keys), kind, np.int8)), "key": pa.array(keys.view(np.int64)), "n": pa.array(counts)}
 
 
+def _ask(batch):
+    """Every distinct key of a chunk."""
+    texts = text_bytes(batch.column("text"))
+    for kind in (WORD, BYTES):
+        keys = np.unique(np.concatenate([np.unique(_keys(texts[first:last], kind)[0]) for first, last in slices(texts, COUNT_BYTES)]))
+        yield {"kind": pa.array(np.full(len(keys), kind, np.int8)), "key": pa.array(keys.view(np.int64))}
+
+
 def _score(batch, answers):
     """Adds up the values of each document's keys."""
     texts = text_bytes(batch.column("text"))
@@ -86,8 +94,8 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
     scored.  With nothing to learn from, every byte is equally likely.  Other
     columns are ignored, whatever their names."""
     chunks = pack(keyed(docs, id_col, text_col).withColumn("learn", F.coalesce(learn, F.lit(False))))
-    keys = ask(chunks, _count, "kind byte, key long, n long")
-    totals = stored(keys.groupBy("kind", "key").agg(F.sum("n").alias("n")), "corpus-counts")
+    counts = ask(chunks, _count, "kind byte, key long, n long")
+    totals = stored(counts.groupBy("kind", "key").agg(F.sum("n").alias("n")), "corpus-counts")
 
     tokens, kinds = totals.where((F.col("kind") == WORD) & (F.col("n") > 0)).agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -100,13 +108,13 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
 
     def code_lengths(group: pa.Table) -> pa.Table:
         key, n = group.column("key").to_numpy(), group.column("n").to_numpy()
-        bits = Trie(key.view(np.uint64), n, ORDER, pairs).log2(key.view(np.uint64))
+        bits = Trie(key.view(np.uint64), n, ORDER, pairs, "D").log2(key.view(np.uint64))
         return pa.table({"kind": pa.array(np.full(len(key), BYTES, np.int8)), "key": pa.array(key),
                          "value": pa.array(bits * math.log10(2)), "known": pa.array(n > 0)})
 
     context = F.expr("shiftrightunsigned(key, 8) & 65535").alias("context")
     grams = grams.groupBy(context).applyInArrow(code_lengths, "kind byte, key long, value double, known boolean")
-    priced = keys.select("chunk", "kind", "key").join(words.unionByName(grams), ["kind", "key"])
+    priced = ask(chunks, _ask, "kind byte, key long").join(words.unionByName(grams), ["kind", "key"])
     id_type = docs.schema[id_col].dataType.simpleString()
     scored = answer(chunks, priced, _score, f"doc_id {id_type}, learn boolean, n_tokens long, n_known long, "
                                             "base_score double, score double")

@@ -1,9 +1,10 @@
 """Prediction by partial matching over bytes, with frozen statistics.
 
 A byte is predicted from the longest context seen in training.  If it never
-followed that context, the model pays for an escape (method C: as many escapes
-as distinct successors) and tries the context without its first byte, from
-which the bytes already ruled out are excluded.  Below the empty context all
+followed that context, the model pays for an escape and tries the context without
+its first byte, from which the bytes already ruled out are excluded.  Escape method
+C counts an escape for every distinct successor, method D takes half of one from the
+successor's own count.  Below the empty context all
 bytes not yet excluded are equally likely.
 
 A gram is a context and the byte after it, packed into one integer with the
@@ -35,6 +36,10 @@ class _Level:
         self.first = first
 
 
+# Per escape method what each successor loses of its count, and what its escapes add.
+ESCAPES = {"C": (0, 1), "D": (0.5, 0)}
+
+
 class Trie:
     """Counts of grams of order + 1 bytes, and of their shorter contexts.
 
@@ -43,8 +48,8 @@ class Trie:
     bytes with those asked for."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int,
-                 pairs: tuple[np.ndarray, np.ndarray] | None = None):
-        self.order, self.levels = order, []
+                 pairs: tuple[np.ndarray, np.ndarray] | None = None, escapes: str = "C"):
+        self.order, self.levels, self.escapes = order, [], ESCAPES[escapes]
         kept = counts > 0
         grams, counts = grams[kept], counts[kept].astype(np.float64)
         for length in range(order, -1, -1):
@@ -63,6 +68,7 @@ class Trie:
     def log2(self, grams: np.ndarray) -> np.ndarray:
         """log2 of the probability of each gram's last byte after its context."""
         out = np.zeros(len(grams))
+        less, more = self.escapes
         left = np.arange(len(grams))
         gone_count, gone_distinct = np.zeros(len(grams)), np.zeros(len(grams))
         for i, level in enumerate(self.levels):
@@ -71,12 +77,12 @@ class Trie:
             if not len(level.contexts):
                 continue
             distinct = np.where(known, level.distinct[at] - gone_distinct, 0)
-            room = np.where(known, level.total[at] - gone_count + distinct, 0)
+            room = np.where(known, level.total[at] - gone_count + more * distinct, 0)
             use = room > 0
             found_at, found = _find(level.grams, gram)
             found &= use
             with np.errstate(divide="ignore", invalid="ignore"):
-                step = np.log2(np.where(found, level.counts[found_at], distinct) / room)
+                step = np.log2(np.where(found, level.counts[found_at] - less, (less + more) * distinct) / room)
             out[left] += np.where(use, step, 0)
             if i + 1 < len(self.levels):
                 gone_count = np.where(known, level.excluded[at], 0)[~found]
