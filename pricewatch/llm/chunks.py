@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from .common import slices, text_bytes
+from .common import slices, text_bytes, tidy
 
 CHUNK_BYTES = 8 << 20
 _OPTIONS = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
@@ -54,7 +54,7 @@ def ask(chunks: DataFrame, questions: Callable[[pa.RecordBatch], Iterator[dict[s
                     n = len(next(iter(columns.values())))
                     yield pa.record_batch({"chunk": pa.repeat(chunk, n)} | columns)
 
-    return chunks.mapInArrow(run, f"chunk long, {schema}")
+    return chunks.mapInArrow(tidy(run), f"chunk long, {schema}")
 
 
 def answer(chunks: DataFrame, answers: DataFrame, combine: Callable[[pa.RecordBatch, pa.Table], pa.Table],

@@ -18,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import keyed, read_table, slices, stored, text_bytes, whole_row
+from .common import keyed, read_table, slices, stored, text_bytes, tidy, whole_row
 from .words import NON_SPACE, mix, read_words
 
 SPAN = 35
@@ -85,7 +85,7 @@ def find_repeats(docs: DataFrame, span: int = SPAN, id_col: str = "doc_id", text
     repeated stretch (they may overlap)."""
     texts = keyed(docs, id_col, text_col)
     key = f"doc_id {docs.schema[id_col].dataType.simpleString()}, tag int"
-    anchors = stored(texts.mapInArrow(_anchors(span), f"{key}, anchor long, run long, first int, last int"), "anchors")
+    anchors = stored(texts.mapInArrow(tidy(_anchors(span)), f"{key}, anchor long, run long, first int, last int"), "anchors")
 
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("run") != F.max("run")).alias("varied"))
     seeds = stored(anchors.join(shared.where("n > 1").drop("n"), "anchor"), "seeds")
@@ -100,7 +100,7 @@ def find_repeats(docs: DataFrame, span: int = SPAN, id_col: str = "doc_id", text
         F.collect_list(F.struct("anchor", "first", "last")).alias("runs")).withColumnsRenamed({"doc_id": "_id", "tag": "_tag"})
     opened = texts.join(open_runs, texts["doc_id"].eqNullSafe(open_runs["_id"]) & (texts["tag"] == open_runs["_tag"]))
     windows = stored(opened.select("doc_id", "tag", "text", "runs").mapInArrow(
-        _extend(span), f"{key}, anchor long, window long, first int"), "windows")
+        tidy(_extend(span)), f"{key}, anchor long, window long, first int"), "windows")
     again = windows.groupBy("anchor", "window").count().where("count > 1").drop("count")
     partial = windows.join(again, ["anchor", "window"]).select("doc_id", "tag", "first", F.col("first").alias("last"))
     return whole.union(partial).groupBy("doc_id", "tag").agg(
@@ -138,16 +138,18 @@ def remove_repeats(docs: DataFrame, span: int = SPAN, id_col: str = "doc_id", te
                                    pa.array(kept, pa.binary()).cast(pa.string())], ["row", "n_words", "n_removed", "kept"])
 
     row_type = rows.schema["row"].dataType.simpleString()
-    return rows.select("row", "spans").mapInArrow(cut, f"row {row_type}, n_words long, n_removed long, kept string")
+    return rows.select("row", "spans").mapInArrow(tidy(cut), f"row {row_type}, n_words long, n_removed long, kept string")
 
 
 def strip_repeats(docs: DataFrame) -> DataFrame:
     """The documents with their repeated passages cut out; those of which
-    nothing is left go.  All columns stay; n_chars follows the text.  Untouched
+    nothing is left go.  All columns stay; n_chars, if there is one, follows the text.  Untouched
     texts keep their white space."""
     cut = remove_repeats(docs).where("n_removed = 0 or kept <> ''")
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("row.text"))
-    new = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+    new = {"text": text}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
     return cut.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .chunks import answer, ask, pack
-from .common import keyed, read_table
+from .common import keyed, read_table, tidy
 
 # The split pattern that belongs to the vocabulary files.
 PATTERN = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -123,7 +123,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PA
 
     chunks = pack(keyed(docs, id_col, text_col))
     words = ask(chunks, distinct_words, "bin int, words binary")
-    encoded = words.repartition("bin").sortWithinPartitions("bin").mapInArrow(encode, "chunk long, bin int, ids binary")
+    encoded = words.repartition("bin").sortWithinPartitions("bin").mapInArrow(tidy(encode), "chunk long, bin int, ids binary")
     id_type = docs.schema[id_col].dataType.simpleString()
     return answer(chunks, encoded, assemble, f"doc_id {id_type}, n_tokens long, tokens binary")
 
@@ -139,7 +139,7 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             texts = [b"".join(map(token_bytes, np.frombuffer(t, "<u4").tolist())) for t in batch.column("tokens").to_pylist()]
             yield batch.append_column("decoded", pa.array(texts, pa.binary()))
 
-    return encoded.mapInArrow(run, encoded.schema.simpleString()[7:-1].replace(":", " ", len(encoded.columns)) + ", decoded binary")
+    return encoded.mapInArrow(tidy(run), encoded.schema.simpleString()[7:-1].replace(":", " ", len(encoded.columns)) + ", decoded binary")
 
 
 def encode_corpus(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:

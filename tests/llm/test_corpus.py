@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewatch.llm import contamination, language, perplexity, repeats, sets, shards, similar, tokens, trees
+from tests.llm.test_models import plain_code_length
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
@@ -200,6 +201,14 @@ def test_word_scores_and_model_scores(docs, texts, empty):
     assert perplexity.score_documents(empty, learn).collect() == []
 
 
+def test_scores_equal_those_of_a_plain_model(docs, texts):
+    learn = F.col("doc_id") % 3 != 0
+    learned = [low(t) for i, t in texts.items() if i % 3 and i < 59]
+    rows = {r.doc_id: r.score for r in perplexity.score_documents(docs.where("doc_id < 59"), learn).collect()}
+    for i in (3, 50, 51, 54, 56, 58):
+        assert rows[i] == pytest.approx(-plain_code_length(learned, perplexity.ORDER, "D", low(texts[i])) * math.log10(2)), i
+
+
 def test_languages_are_told_apart(spark, docs, empty):
     # Made-up sentences; the digits and the null have no language.
     rows = [(1, "the house and the garden of the town", "en"), (2, "das haus und der garten der stadt", "de"),

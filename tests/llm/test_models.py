@@ -3,21 +3,61 @@
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pricewatch.llm import archives, neighbours, quality
-from pricewatch.llm.ppm import Trie, read_grams
+from pricewatch.llm.ppm import Trie, read_grams, sums
 from pricewatch.llm.warc import payload_digest
 
 
-def test_byte_probabilities_add_up_to_one():
+def plain_code_length(learned: list[bytes], order: int, escapes: str, text: bytes) -> float:
+    """Bits of a text and its end by prediction by partial matching over dictionaries."""
+    after = defaultdict(Counter)
+    for t in learned:
+        t = bytes(order) + t.lower() + b"\0"
+        for i in range(order, len(t)):
+            for k in range(order + 1):
+                after[t[i - k:i]][t[i]] += 1
+    text, bits = bytes(order) + text.lower() + b"\0", 0.0
+    for i in range(order, len(text)):
+        gone = set()
+        for k in range(order, -1, -1):
+            seen = {b: n for b, n in after.get(text[i - k:i], {}).items() if b not in gone}
+            if not seen:
+                continue
+            total, kinds = sum(seen.values()), len(seen)
+            found = text[i] in seen
+            if escapes == "C":
+                bits -= math.log2((seen[text[i]] if found else kinds) / (total + kinds))
+            else:
+                bits -= math.log2((seen[text[i]] - 0.5 if found else 0.5 * kinds) / total)
+            if found:
+                break
+            gone |= set(seen)
+        else:
+            bits += math.log2(256 - len(gone))
+    return bits
+
+
+@pytest.mark.parametrize("escapes", ["C", "D"])
+def test_code_lengths_equal_those_of_plain_matching(escapes):
+    learned, asked = [b"the cat sat on the mat", b"The dog ran", b"", b"aaaa"], [b"the cat ran", b"a dog!", b"", b"THE MAT", b"xyz \xc3\xa9"]
+    grams, counts = np.unique(read_grams(learned, 4)[0], return_counts=True)
+    wanted, offsets = read_grams(asked, 4)
+    bits = -sums(Trie(grams, counts, 4, escapes=escapes).log2(wanted), offsets)
+    assert bits.tolist() == pytest.approx([plain_code_length(learned, 4, escapes, t) for t in asked])
+
+
+@pytest.mark.parametrize("escapes", ["C", "D"])
+def test_byte_probabilities_add_up_to_one(escapes):
     rng = np.random.default_rng(0)
     texts = [bytes(rng.choice(list(b"abcd"), 200)) for _ in range(3)]
     grams, counts = np.unique(read_grams(texts, 3)[0], return_counts=True)
-    for trie in (Trie(grams, counts, 3), Trie(grams[:0], counts[:0], 3)):
+    for trie in (Trie(grams, counts, 3, escapes=escapes), Trie(grams[:0], counts[:0], 3, escapes=escapes)):
         for context in (b"abc", b"\0\0\0", b"xyz", b"xab", b"zza"):
             after = (int.from_bytes(context, "big") << 8) + np.arange(256)
             assert np.exp2(trie.log2(after.astype(np.uint64))).sum() == pytest.approx(1)
