@@ -572,7 +572,6 @@ def snapshot_roundtrip(spark, base_dir):
     """Writes every snapshot to a fresh landing folder, reads each back with the
     snapshot scanner and compares the two multisets of rows per run."""
     from pricewatch.plans.snapshots import read_snapshots, snapshot_entries, write_snapshot_entries
-    from pricewatch.session import new_job_dir
 
     ci = CrawlInputs(spark, base_dir)
     rows = ci.union_batches().select("run_id", "idx", *PRICE_ROW_COLUMNS).checkpoint()
@@ -599,7 +598,6 @@ def verify_row_counts(spark, base_dir):
     """Refreshes every target table into a fresh warehouse and reports the
     expected, staged and published row counts."""
     from pricewatch.plans.register import register_snapshots
-    from pricewatch.session import new_job_dir
 
     t = Tables(spark, base_dir)
     return register_snapshots(spark, t.snapshot_files, t.product_lines, new_job_dir(spark, "warehouse"),
@@ -619,7 +617,6 @@ def append_history(spark, base_dir):
 def stream_price_alerts(spark, base_dir):
     """Runs the streaming change job over the history table's files and returns
     the alerts it keeps, for every day after the first."""
-    from pricewatch.session import new_job_dir
     from pricewatch.streaming.alerts import read_alerts, stream_alerts
 
     out = stream_alerts(spark, base_dir, new_job_dir(spark, "stream-alerts"))
@@ -627,7 +624,6 @@ def stream_price_alerts(spark, base_dir):
 
 
 def stream_flatten_responses(spark, base_dir):
-    from pricewatch.session import new_job_dir
     from pricewatch.streaming.crawl import read_rows, stream_responses
 
     t = Tables(spark, base_dir)
@@ -637,7 +633,6 @@ def stream_flatten_responses(spark, base_dir):
 
 
 def stream_crawl_summary(spark, base_dir):
-    from pricewatch.session import new_job_dir
     from pricewatch.streaming.crawl import read_summary, stream_responses
 
     t = Tables(spark, base_dir)
@@ -646,8 +641,17 @@ def stream_crawl_summary(spark, base_dir):
     return read_summary(spark, outs["summary"])
 
 
+def stream_market_lows(spark, base_dir):
+    """Runs the market watch over the captured responses and returns every date on which a
+    spec's cheapest offer changed."""
+    from pricewatch.streaming.market import read_lows
+    from pricewatch.streaming.market import stream_market_lows as watch
+
+    t = Tables(spark, base_dir)
+    return read_lows(spark, watch(spark, base_dir, t.option_pages, t.product_lines, t.crawl_runs, new_job_dir(spark, "market")))
+
+
 def stream_register_snapshots(spark, base_dir):
-    from pricewatch.session import new_job_dir
     from pricewatch.streaming.register import published_rows, stream_register
 
     t = Tables(spark, base_dir)

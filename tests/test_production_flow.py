@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewatch import queries as Q
-from pricewatch.operators.competitors import SPEC, compare_competitors
+from pricewatch.operators.competitors import SPEC, compare_competitors, market_lows
 from pricewatch.plans.crawl import CrawlInputs
 from pricewatch.plans.refresh import newest_good_runs, publish_crawled_prices
 from pricewatch.plans.tracking import daily_prices, digests, track_prices, with_last_price
 from pricewatch.sources.tables import PRICE_ROW_COLUMNS, PRODUCT_LINES
+from pricewatch.streaming.market import read_lows, stream_market_lows
 from tests import brute
 from tests.conftest import rows_of
 
@@ -111,16 +112,41 @@ def test_late_days_revise_the_history_and_reruns_add_nothing(spark, tmp_path):
         assert [r.prev_price for r in rows] == [None, *(r.Actual_price for r in rows[:-1])]
 
 
-def test_competitors_are_ranked_by_their_newest_offer(spark):
-    def row(site, n, price, size="A", pid=None):
-        spec = {"product": "seal", "size": size, "path": "0", "is_variable": False, "pid": pid}
-        return (site, day(n), price, *(spec.get(c, 1) for c in SPEC))
+def offer(site, n, price, size="A", pid=None) -> tuple:
+    spec = {"product": "seal", "size": size, "path": "0", "is_variable": False, "pid": pid}
+    return (site, day(n), price, *(spec.get(c, 1) for c in SPEC))
+
+
+TYPES = {"product": "string", "size": "string", "path": "string", "is_variable": "boolean"}
+OFFERS = "site string, start_date date, campaign_price long, " + ", ".join(f"`{c}` {TYPES.get(c, 'long')}" for c in SPEC)
+
+
+def test_cheapest_offers_change_when_a_standing_one_does(spark):
+    rows = [offer("y", 1, 50), offer("y", 1, 40), offer("x", 2, 40), offer("z", 3, 90), offer("y", 4, 60), offer("x", 6, 70), offer("y", 8, 60),
+            offer("z", 9, 20), offer("x", 5, 1, pid=4), offer("x", 5, 1, pid=4)]
+    found = {(r.pid, r.start_date.day): (r.low_price, r.prev_low_price, r.low_sites) for r in market_lows(spark.createDataFrame(rows, OFFERS)).collect()}
+    assert found == {(None, 1): (40, None, ["y"]), (None, 6): (60, 40, ["y"]), (None, 9): (20, 60, ["z"]), (4, 5): (1, None, ["x"])}
 
-    types = {"product": "string", "size": "string", "path": "string", "is_variable": "boolean"}
-    schema = "site string, start_date date, campaign_price long, " + ", ".join(f"`{c}` {types.get(c, 'long')}" for c in SPEC)
+
+def test_market_watch_equals_a_batch_run_over_all_responses(spark, tmp_path):
+    ci = CrawlInputs(spark, FOLDER)
+    sites = ci.runs.join(ci.lines.select("line_id", "site"), "line_id").select("run_id", "site")
+    expected = market_lows(ci.union_batches().join(sites, "run_id"))
+    # Responses arrive in two files, retries often before what they repeat.
+    (tmp_path / "in").mkdir()
+    for i in range(2):
+        ci.responses.where(F.pmod(F.hash("response_id"), F.lit(2)) == i).coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+        next((tmp_path / f"part{i}").glob("*.parquet")).rename(tmp_path / "in" / f"price_responses-{i}.parquet")
+    for _ in range(2):  # the second run finds nothing new
+        folder = stream_market_lows(spark, str(tmp_path / "in"), ci.pages, ci.lines, ci.runs, str(tmp_path / "out"), max_files=1)
+        assert rows_of(read_lows(spark, folder)) == rows_of(expected)
+
+
+def test_competitors_are_ranked_by_their_newest_offer(spark):
+    row = offer
     rows = [row("x", 1, 10), row("x", 5, 80), row("x", 5, 100), row("x", 5, 80), row("y", 2, 80), row("z", 3, 100), row("x", 1, 5, "B"),
             row("x", 1, 0, "C"), row("y", 1, 7, "C"), row("y", 1, 9, pid=4)]
-    found = compare_competitors(spark.createDataFrame(rows, schema)).collect()
+    found = compare_competitors(spark.createDataFrame(rows, OFFERS)).collect()
     got = {(r["size"], r.pid, r.site): (r.price_date.day, r.offer_price, r.n_sites, r.best_price, r.price_rank, r.gap_pct) for r in found}
     assert got == {
         ("A", None, "x"): (5, 80, 3, 80, 1, 0.0), ("A", None, "y"): (2, 80, 3, 80, 1, 0.0), ("A", None, "z"): (3, 100, 3, 80, 3, 25.0),
