@@ -17,25 +17,26 @@ from pyspark.sql import DataFrame
 from .common import slices, text_bytes, tidy
 
 CHUNK_BYTES = 8 << 20
-_OPTIONS = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
 
 
-def _pack(batches):
-    number = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        for first, last in slices(text_bytes(batch.column("text")), CHUNK_BYTES):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.schema, options=_OPTIONS) as out:
-                out.write_batch(batch.slice(first, last - first))
-            yield pa.record_batch([pa.array([number]), pa.array([sink.getvalue().to_pybytes()])], ["chunk", "docs"])
-            number += 1
+def pack(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Chunks of consecutive rows with about `chunk_bytes` of text: their number and the
+    rows as compressed Arrow data.  The chunks are dealt out once; both the questions and
+    the final join read that same exchange.  Larger chunks ask less often for the same
+    key, and take more memory."""
 
-
-def pack(docs: DataFrame) -> DataFrame:
-    """Chunks of consecutive rows: their number and the rows as compressed
-    Arrow data.  The chunks are dealt out once; both the questions and the
-    final join read that same exchange."""
-    return docs.mapInArrow(_pack, "chunk long, docs binary").repartition("chunk")
+    def run(batches):
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for first, last in slices(text_bytes(batch.column("text")), chunk_bytes):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema, options=options) as out:
+                    out.write_batch(batch.slice(first, last - first))
+                yield pa.record_batch([pa.array([number]), pa.array([sink.getvalue().to_pybytes()])], ["chunk", "docs"])
+                number += 1
+
+    return docs.mapInArrow(run, "chunk long, docs binary").repartition("chunk")
 
 
 def unpack(docs: bytes) -> pa.RecordBatch:

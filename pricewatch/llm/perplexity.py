@@ -21,6 +21,8 @@ from .words import NON_SPACE, Lookup, read_words
 
 ORDER = 5
 WORD, BYTES = 0, 1
+# Larger chunks than elsewhere, as most contexts of a chunk are in every other one too.
+CHUNK_BYTES = 32 << 20
 # Larger slices than elsewhere, as each makes a list of distinct keys.
 COUNT_BYTES = 1 << 19
 # Stands for the end of a text among the word hashes.
@@ -35,6 +37,13 @@ def _keys(texts: list[bytes], kind: int) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.offsets[1:], END), words.offsets + np.arange(len(texts) + 1)
 
 
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """Sorted distinct keys.  Sorting is several times faster here than the hash table
+    that np.unique uses when nothing else is asked of it."""
+    keys = np.sort(keys)
+    return keys[np.append(True, keys[1:] != keys[:-1])[:len(keys)]]
+
+
 def _count(batch):
     """Every distinct key of a chunk and how often it is in training texts."""
     texts, learn = text_bytes(batch.column("text")), batch.column("learn").to_numpy(zero_copy_only=False)
@@ -42,9 +51,9 @@ def _count(batch):
         parts = []
         for first, last in slices(texts, COUNT_BYTES):
             keys, offsets = _keys(texts[first:last], kind)
-            learned = keys[np.repeat(learn[first:last], np.diff(offsets))]
-            parts += [(np.unique(keys, return_counts=True)[0], 0), np.unique(learned, return_counts=True)]
-        keys = np.unique(np.concatenate([part for part, _ in parts]), return_counts=True)[0]
+            learned = np.repeat(learn[first:last], np.diff(offsets))
+            parts += [np.unique(keys[learned], return_counts=True), (_distinct(keys[~learned]), 0)]
+        keys = _distinct(np.concatenate([part for part, _ in parts]))
         counts = np.zeros(len(keys), np.int64)
         for part, n in parts:
             counts[np.searchsorted(keys, part)] += n
@@ -55,7 +64,7 @@ def _ask(batch):
     """Every distinct key of a chunk."""
     texts = text_bytes(batch.column("text"))
     for kind in (WORD, BYTES):
-        keys = np.unique(np.concatenate([np.unique(_keys(texts[first:last], kind)[0]) for first, last in slices(texts, COUNT_BYTES)]))
+        keys = _distinct(np.concatenate([_distinct(_keys(texts[first:last], kind)[0]) for first, last in slices(texts, COUNT_BYTES)]))
         yield {"kind": pa.array(np.full(len(keys), kind, np.int8)), "key": pa.array(keys.view(np.int64))}
 
 
@@ -93,7 +102,7 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
     tokens with c > 0.  A-Z read as a-z.  Null reads as empty: the end alone is
     scored.  With nothing to learn from, every byte is equally likely.  Other
     columns are ignored, whatever their names."""
-    chunks = pack(keyed(docs, id_col, text_col).withColumn("learn", F.coalesce(learn, F.lit(False))))
+    chunks = pack(keyed(docs, id_col, text_col).withColumn("learn", F.coalesce(learn, F.lit(False))), CHUNK_BYTES)
     counts = ask(chunks, _count, "kind byte, key long, n long")
     totals = stored(counts.groupBy("kind", "key").agg(F.sum("n").alias("n")), "corpus-counts")
 
