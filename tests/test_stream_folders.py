@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from pricewatch.sources.tables import CRAWL_RUNS, OPTION_PAGES, PRICE_RESPONSES, PRODUCT_LINES
-from pricewatch.streaming.crawl import read_summary, stream_responses
+from pricewatch.streaming.crawl import read_rows, read_summary, stream_responses
 
 # Responses and prices are made up for the test.
 TS = dt.datetime(2026, 9, 1, 5)
@@ -27,3 +27,8 @@ def crawl(spark, tmp_path):
 
 def test_totals_of_a_table_in_parts(spark, crawl):
     assert sorted(map(tuple, read_summary(spark, crawl["summary"]).collect())) == [(r, 2, 1, 1, 100.0, 1) for r in (200, 201)]
+
+
+def test_rows_of_a_table_in_parts(spark, crawl):
+    found = read_rows(spark, crawl["rows"]).select("product", "run_id", "response_id", "set", "day", "List_price").collect()
+    assert sorted(map(tuple, found)) == [("sticker", r, r, 100, 3, 2650) for r in (200, 201)]
