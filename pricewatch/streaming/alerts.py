@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pricewatch.operators import history as H
 from pricewatch.sources.tables import HISTORY_COLUMNS, PRICE_HISTORY
-from pricewatch.streaming.common import date_list, run_to_end, table_stream
+from pricewatch.streaming.common import date_list, read_stored, run_to_end, table_stream
 
 ALERT_COLUMNS = ["line_id", "org_spec_id", "item_name", "Actual_price", "prev_price", "alert_line"]
 
@@ -88,5 +88,4 @@ def stream_alerts(spark: SparkSession, source_folder: str, out_dir: str, max_fil
 def read_alerts(spark: SparkSession, alerts_root: str) -> DataFrame:
     schema = ("line_id bigint, org_spec_id string, item_name string, Actual_price bigint, prev_price bigint, "
               "alert_line string, alert_date date")
-    return (spark.read.schema(schema).option("basePath", alerts_root).parquet(alerts_root)
-            .select("alert_date", *ALERT_COLUMNS))
+    return read_stored(spark, alerts_root, schema).select("alert_date", *ALERT_COLUMNS)

@@ -6,8 +6,10 @@ import datetime as dt
 
 import pytest
 
-from pricewatch.sources.tables import CRAWL_RUNS, OPTION_PAGES, PRICE_RESPONSES, PRODUCT_LINES
+from pricewatch.sources.tables import CRAWL_RUNS, OPTION_PAGES, PRICE_HISTORY, PRICE_RESPONSES, PRODUCT_LINES
+from pricewatch.streaming.alerts import read_alerts, stream_alerts
 from pricewatch.streaming.crawl import read_rows, read_summary, stream_responses
+from tests.test_history import D, hist_row
 
 # Responses and prices are made up for the test.
 TS = dt.datetime(2026, 9, 1, 5)
@@ -32,3 +34,14 @@ def test_totals_of_a_table_in_parts(spark, crawl):
 def test_rows_of_a_table_in_parts(spark, crawl):
     found = read_rows(spark, crawl["rows"]).select("product", "run_id", "response_id", "set", "day", "List_price").collect()
     assert sorted(map(tuple, found)) == [("sticker", r, r, 100, 3, 2650) for r in (200, 201)]
+
+
+def test_alerts_of_a_table_in_parts(spark, tmp_path):
+    days = [hist_row("a", D, 500), hist_row("a", D + dt.timedelta(days=1), 450)]
+    spark.createDataFrame(days, PRICE_HISTORY).repartition(2, "start_date").write.parquet(f"{tmp_path}/in/price_history.parquet")
+    found = read_alerts(spark, stream_alerts(spark, f"{tmp_path}/in", f"{tmp_path}/out")).collect()
+    assert [(r.alert_date, r.org_spec_id, r.Actual_price, r.prev_price) for r in found] == [(D + dt.timedelta(days=1), "a", 450, 500)]
+
+
+def test_nothing_stored_is_no_rows(spark, tmp_path):
+    assert [read(spark, f"{tmp_path}/none").count() for read in (read_rows, read_summary, read_alerts)] == [0, 0, 0]
