@@ -236,17 +236,26 @@ def in_parts(groups: DataFrame, parts: DataFrame) -> DataFrame:
     return placed.withColumn("part", F.coalesce("part", "same"))
 
 
-def settle(texts: DataFrame, sets: DataFrame, groups: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """What all similar members of groups are connected to (id, part), given the first
-    links.  Only members in different parts are compared: first as many pairs as could
-    connect them, then all that are left."""
-    parts = connect(links)
+def join_parts(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """The parts (id, part) after further links (a, b).  Only parts that a link joins are
+    connected, not their members once more."""
+    ends = links.join(parts.select(F.col("id").alias("a"), F.col("part").alias("part_a")), "a", "left").join(
+        parts.select(F.col("id").alias("b"), F.col("part").alias("part_b")), "b", "left")
+    moved = connect(ends.select(F.coalesce("part_a", "a").alias("a"), F.coalesce("part_b", "b").alias("b")))
+    new = moved.select(F.col("id").alias("part"), F.col("part").alias("new"))
+    # Ids that had no link before are in `moved` alone.
+    return stored(parts.join(new, "part", "left").select("id", F.coalesce("new", "part").alias("part")).union(moved).distinct(), "parts")
+
+
+def settle(texts: DataFrame, sets: DataFrame, groups: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """What all similar members of groups are connected to (id, part), given the parts
+    that the first links make.  Only members in different parts are compared: first as
+    many pairs as could connect them, then all that are left."""
     for spanning in (True, False):
         pairs = stored(candidates(in_parts(groups, parts), sets, percent, spanning), "pairs")
         more = stored(confirm(texts, sets, pairs, percent), "links")
         if not more.isEmpty():
-            links = links.union(more)
-            parts = connect(links)
+            parts = join_parts(parts, more)
     return parts
 
 

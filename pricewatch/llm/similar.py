@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import keyed, read_table, slices, stored, text_bytes, tidy
-from .sets import examples, first_links, label, parity_bits, read_shingles, set_hashes, settle
+from .sets import connect, examples, first_links, label, parity_bits, read_shingles, set_hashes, settle
 from .words import mix
 
 # Similarity from which documents are near copies.
@@ -146,8 +146,8 @@ def find_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     groups = stored(groups, "signatures")
 
     sets = stored(examples(facts, groups), "examples")
-    links = first_links(texts, sets, groups, PERCENT)
-    return label(facts, settle(texts, sets, groups, links, PERCENT))
+    parts = connect(first_links(texts, sets, groups, PERCENT))
+    return label(facts, settle(texts, sets, groups, parts, PERCENT))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ A pair can be missed in one tree, hardly in all of them."""
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,8 @@ TOKENS = 48
 TREES = 12
 # Documents of a node that is compared exhaustively.
 NODE = 256
-# How often large nodes are parted again.  What is large even then is compared in blocks.
+# How often large nodes are parted again, as long as that helps.  What is large even then
+# is compared in blocks.
 ROUNDS = 5
 
 
@@ -112,21 +115,23 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
 
     nodes = sized(planted)
     sets = stored(examples(facts, nodes), "examples")
-    links = first_links(texts, sets, nodes, PERCENT)
-    parts = connect(links)
+    parts = connect(first_links(texts, sets, nodes, PERCENT))
     small = nodes.where(f"size <= {NODE}").select("group", "same")
-    for _ in range(ROUNDS):
+    before = math.inf
+    for left in range(ROUNDS, -1, -1):
         large = in_parts(nodes.where(f"size > {NODE}"), parts)
         # A node whose documents are all connected has nothing more to tell.
         split = large.groupBy("group").agg(F.count("*").alias("size"), F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
         large = stored(large.join(split, "group").join(sets.select("same", "tokens"), "same").select("group", "same", "size", "tokens"), "large")
-        if large.isEmpty():
+        rows = large.count()
+        # Documents that share nearly all tokens stay together however often they are parted.
+        if not left or not 0 < rows < before:
             break
+        before = rows
         nodes = sized(large.mapInArrow(_part, "group long, same long").distinct())
         small = small.union(nodes.where(f"size <= {NODE}").select("group", "same"))
-    else:
-        small = small.union(nodes.where(f"size > {NODE}").select("group", "same"))
-    return label(facts, settle(texts, sets, small, links, PERCENT))
+    small = small.union(large.select("group", "same"))
+    return label(facts, settle(texts, sets, small, parts, PERCENT))
 
 
 def corpus_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:

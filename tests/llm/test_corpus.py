@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewatch.llm import contamination, language, perplexity, repeats, sets, shards, similar, tokens, trees
+from pricewatch.llm.common import stored
 from tests.llm.test_models import plain_code_length
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -126,6 +127,24 @@ def test_large_node_is_parted_without_losing_links(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == components(texts, 85)
 
 
+def test_parting_ends_when_it_leaves_nodes_as_large(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(trees, "NODE", 8)
+    monkeypatch.setattr(trees, "_part", lambda batches: (batch.select(["group", "same"]) for batch in batches))
+    monkeypatch.setattr(trees, "stored", lambda df, name: written.append(name) or stored(df, name))
+    texts = variants()
+    found = trees.find_near_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == components(texts, 85)
+    assert written.count("large") == 2
+
+
+def test_further_links_join_parts(spark):
+    parts = spark.createDataFrame([(1, 1), (5, 1), (2, 2), (6, 2), (3, 3), (7, 3)], "id long, part long")
+    links = spark.createDataFrame([(6, 5), (9, 8), (9, 7)], "a long, b long")
+    found = sets.join_parts(parts, links)
+    assert sorted(map(tuple, found.collect())) == [(1, 1), (2, 1), (3, 3), (5, 1), (6, 1), (7, 3), (8, 3), (9, 3)]
+
+
 def test_large_group_in_many_parts_loses_no_link(spark, monkeypatch):
     monkeypatch.setattr(sets, "BLOCK", 20)
     texts = variants()
