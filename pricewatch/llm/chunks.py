@@ -36,7 +36,7 @@ def pack(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
                 yield pa.record_batch([pa.array([number]), pa.array([sink.getvalue().to_pybytes()])], ["chunk", "docs"])
                 number += 1
 
-    return docs.mapInArrow(run, "chunk long, docs binary").repartition("chunk")
+    return docs.mapInArrow(tidy(run), "chunk long, docs binary").repartition("chunk")
 
 
 def unpack(docs: bytes) -> pa.RecordBatch:

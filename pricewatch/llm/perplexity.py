@@ -7,6 +7,7 @@ over each document.  A word-frequency score is given for comparison."""
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ WORD, BYTES = 0, 1
 CHUNK_BYTES = 32 << 20
 # Larger slices than elsewhere, as each makes a list of distinct keys.
 COUNT_BYTES = 1 << 19
+# Keys of slices that wait to be merged.  A chunk's slices have several times as many keys
+# as the chunk has distinct ones.
+WAITING = 1 << 20
 # Stands for the end of a text among the word hashes.
 END = np.uint64(0)
 
@@ -44,19 +48,41 @@ def _distinct(keys: np.ndarray) -> np.ndarray:
     return keys[np.append(True, keys[1:] != keys[:-1])[:len(keys)]]
 
 
+def _merge(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of all parts and their total counts.  parts: distinct keys and
+    the count of each, or one for all."""
+    keys = _distinct(np.concatenate([np.zeros(0, np.uint64), *(part for part, _ in parts)]))
+    counts = np.zeros(len(keys), np.int64)
+    for part, n in parts:
+        if np.ndim(n) or n:
+            counts[np.searchsorted(keys, part)] += n
+    return keys, counts
+
+
+def _merged(parts: Iterator[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """What _merge gives for all parts, holding only some at a time."""
+    held, waiting = [], 0
+    for part in parts:
+        held.append(part)
+        waiting += len(part[0])
+        if waiting > WAITING:
+            held, waiting = [_merge(held)], 0
+    return _merge(held)
+
+
 def _count(batch):
     """Every distinct key of a chunk and how often it is in training texts."""
     texts, learn = text_bytes(batch.column("text")), batch.column("learn").to_numpy(zero_copy_only=False)
-    for kind in (WORD, BYTES):
-        parts = []
+
+    def parts(kind: int) -> Iterator[tuple]:
         for first, last in slices(texts, COUNT_BYTES):
             keys, offsets = _keys(texts[first:last], kind)
             learned = np.repeat(learn[first:last], np.diff(offsets))
-            parts += [np.unique(keys[learned], return_counts=True), (_distinct(keys[~learned]), 0)]
-        keys = _distinct(np.concatenate([part for part, _ in parts]))
-        counts = np.zeros(len(keys), np.int64)
-        for part, n in parts:
-            counts[np.searchsorted(keys, part)] += n
+            yield np.unique(keys[learned], return_counts=True)
+            yield _distinct(keys[~learned]), 0
+
+    for kind in (WORD, BYTES):
+        keys, counts = _merged(parts(kind))
         yield {"kind": pa.array(np.full(len(keys), kind, np.int8)), "key": pa.array(keys.view(np.int64)), "n": pa.array(counts)}
 
 
@@ -64,7 +90,7 @@ def _ask(batch):
     """Every distinct key of a chunk."""
     texts = text_bytes(batch.column("text"))
     for kind in (WORD, BYTES):
-        keys = _distinct(np.concatenate([_distinct(_keys(texts[first:last], kind)[0]) for first, last in slices(texts, COUNT_BYTES)]))
+        keys, _ = _merged((_distinct(_keys(texts[first:last], kind)[0]), 0) for first, last in slices(texts, COUNT_BYTES))
         yield {"kind": pa.array(np.full(len(keys), kind, np.int8)), "key": pa.array(keys.view(np.int64))}
 
 
