@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
+
 from pricewatch.operators import combinations as C
 from pricewatch.operators import options as O
+from pricewatch.sources import pages
 from pricewatch.sources.pages import page_options, parse_page
 from pricewatch.sources.tables import OPTION_PAGES, PRODUCT_LINES
 
@@ -144,3 +147,11 @@ def test_multi_requests_of_a_page(spark):
     reqs = C.multi_requests(C.multi_combinations(page_options(pages, lines)))
     body = "c_id=249&size_id=4&kakou1_id={}&kami_mei_id=404&houhou_id=2&irokazu_id=1&tax_flag=False"
     assert sorted(r.form_body for r in reqs.collect()) == sorted(body.format(k) for k in (118, 638, 110, 604))
+
+
+def test_a_batch_of_pages_is_parsed_in_slices():
+    ids = range(3 * pages.SLICE_PAGES + 1)
+    batch = pd.DataFrame({"page_id": ids, "line_id": 1, "run_id": 1, "fetched_at": pd.Timestamp("2024-01-01"), "product": "seal", "html": SEAL})
+    parts = list(pages._parse_batches([batch, batch[:0]]))
+    assert [part["page_id"].nunique() for part in parts] == [*[pages.SLICE_PAGES] * 3, 1]
+    assert pd.concat(parts)["page_id"].drop_duplicates().tolist() == list(ids)
