@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from pricewatch import queries as Q
 from pricewatch.operators import history as H
 from pricewatch.plans import history as HS
-from pricewatch.sources.tables import read_table
+from pricewatch.plans.snapshots import snapshot_entries
+from pricewatch.sources.tables import CRAWL_RUNS, PRICE_ROW, PRODUCT_LINES, read_table
 
 FOLDER = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
@@ -43,3 +46,21 @@ def test_stored_history_prunes_day_partitions(spark):
 def test_code_tables_need_no_join(spark):
     df = Q.normalize_seal(spark, FOLDER)
     assert "BroadcastNestedLoopJoin" not in plan(df) and "CartesianProduct" not in plan(df)
+
+
+def test_snapshots_broadcast_file_names_and_never_entries(spark, tmp_path):
+    # Stored rows of one repeated price take far less room than the runs beside them.
+    def stored(name, ids, fields):
+        path = str(tmp_path / name)
+        ids.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in fields if f.name not in ids.columns)).coalesce(1).write.parquet(path)
+        return spark.read.parquet(path)
+
+    number = F.col("id")
+    rows = stored("rows", spark.range(1000).select(F.lit(1).cast("long").alias("run_id"), number.alias("idx")), PRICE_ROW)
+    runs = stored("runs", spark.range(20_000).select(number.alias("run_id"), F.lit(1).cast("long").alias("line_id"),
+                                                     F.sha2(number.cast("string"), 256).alias("target")), CRAWL_RUNS)
+    lines = stored("lines", spark.range(1, 2).select(number.alias("line_id"), F.lit("a-seal").alias("prefix")), PRODUCT_LINES)
+    entries = snapshot_entries(rows, runs, lines)
+    assert "Inner, BuildLeft" not in plan(entries) and "SortMergeJoin" not in plan(entries)
+    entries.collect()
+    assert "Inner, BuildLeft" not in plan(entries)  # as adapted while it ran
