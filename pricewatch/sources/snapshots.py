@@ -68,10 +68,11 @@ def with_entries(files: DataFrame) -> DataFrame:
     (array<struct<key, value>> of row texts in file order)."""
     strict = let(parse_object(F.col("content"), ROWS_OF_OBJECTS),
                  lambda rows: F.when(F.forall(F.map_values(rows), lambda row: row.isNotNull()), F.lit(True)))
-    raw = parse_object(F.col("content"))
     return (files
-            .withColumn("well_formed", strict.isNotNull() & raw.isNotNull())
-            .withColumn("entries", F.when(F.col("well_formed"), F.map_entries(raw)))
+            .withColumn("_raw", parse_object(F.col("content")))
+            .withColumn("well_formed", strict.isNotNull() & F.col("_raw").isNotNull())
+            .withColumn("entries", F.when(F.col("well_formed"), F.map_entries("_raw")))
+            .drop("_raw")
             .withColumn("n_entries", F.size("entries").cast("long")))
 
 
@@ -108,8 +109,10 @@ def entry_index(key: Column) -> Column:
 def scan_rows(files_with_entries: DataFrame, keep=("file_key",)) -> DataFrame:
     """One row per entry of well-formed files: keep columns, pos (1-based file
     order), idx and the 18 typed fields."""
-    e = (files_with_entries.filter("well_formed")
-         .select(*keep, F.posexplode("entries").alias("pos", "e"))
+    # The test for well-formed files goes into the generator: as a filter it would be
+    # pushed below the parse of the content and repeat it.
+    e = (files_with_entries
+         .select(*keep, F.posexplode(F.when(F.col("well_formed"), F.col("entries"))).alias("pos", "e"))
          .select(*keep, (F.col("pos") + 1).alias("pos"), entry_index(F.col("e.key")).alias("idx"),
                  F.col("e.value").alias("_row")))
     return with_parsed_row(e, "_row").select(*keep, "pos", "idx", *typed_fields())

@@ -108,6 +108,26 @@ def test_snapshot_round_trip(spark):
     assert res and all(r["same"] and r["rows_written"] == r["rows_read"] for r in res)
 
 
+def test_round_trip_covers_each_written_run_once(spark):
+    from pricewatch import queries as Q
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    runs = Q.read_table(spark, folder, "crawl_runs").select("run_id")
+    want = {r["run_id"]: r["count"] for r in Q.union_batches(spark, folder).join(runs, "run_id", "left_semi").groupBy("run_id").count().collect()}
+    res = Q.snapshot_roundtrip(spark, folder).collect()
+    assert want and len(res) == len(want) and {r["run_id"]: r["rows_written"] for r in res} == want
+
+
+def test_scanning_parses_each_file_once(spark):
+    # Snapshot contents made up for the test, some deliberately malformed.
+    content = json.dumps({"1": ROW, "2": ROW})
+    f = S.with_entries(files(spark, [("good", content, None), ("cut", content[:-1], None), ("text", '{"1": "a"}', None), ("empty", "{}", None)]))
+    rows = S.scan_rows(f)
+    assert [(r["file_key"], r["pos"], r["idx"]) for r in rows.orderBy("pos").collect()] == [("good", 1, 1), ("good", 2, 2)]
+    # One parse tells whether every row is an object, the other takes the rows' texts.
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(ArrayType") == 2
+
+
 def test_stamps_ignore_the_session_time_zone(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
