option_surcharges: gather the options that meet in one sort

Symptom: The query spilled to disk: tasks held every price row several times over, once for each option it can be compared by.
Evidence: Rows were first multiplied by option and then summed up, twice hashed; collecting the options of each group then sorted all 8.4 million rows before and again after they were dealt out. With six cores and a heap of 3 GB, Spark's event log shows 967 MB spilled on 53,163 responses.
Fix: Rows of equal options are summed up before they are multiplied, and each option meets the lesser ones through a window, which sorts once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1773 -> 957 s, shuffle 9.66 -> 7.91 GB, spill 2.12 -> 0.00 GB, read 0.27 -> 0.36 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 969 -> 399 MB; at 6 GB of input CPU 10646 -> 4987 s, shuffle 65.55 -> 50.30 GB, spill 61.90 -> 0.38 GB, read 1.59 -> 2.17 GB, longest task 27 -> 34 s, peak JVM execution memory of a task 880 -> 988 MB; with hot keys, at 1 GB of input CPU 1408 -> 854 s, shuffle 7.76 -> 6.25 GB, spill 1.67 -> 0.00 GB, read 0.27 -> 0.34 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 928 -> 330 MB.

@@ -27,16 +27,17 @@ def option_surcharges(rows: DataFrame) -> DataFrame:
     """What an option costs against another: the geometric mean of the price ratios of all
     rows of one run, quantity and lead time that differ in that option alone.
     rows: line_id, run_id, set, day, Actual_price and OPTIONS."""
+    cell = ["line_id", "run_id", "set", "day"]
+    # Rows of equal options are summed up first; what meets then is bounded by a page's options.
+    prices = rows.filter("Actual_price > 0").groupBy(*cell, *OPTIONS).agg(F.count("*").alias("n"), F.sum(F.log("Actual_price")).alias("total"))
     cases = [F.struct(F.lit(name).alias("dimension"), F.col(name).alias("option"),
                       F.struct(*[F.col(o) for o in OPTIONS if o != name]).cast(_REST).alias("rest")) for name in OPTIONS]
-    each = rows.filter("Actual_price > 0").select("line_id", "run_id", "set", "day", F.log("Actual_price").alias("price"), F.explode(F.array(*cases)).alias("c"))
-    key = ["line_id", "run_id", "set", "day", "dimension", "rest"]
-    each = each.select("line_id", "run_id", "set", "day", "price", "c.*").filter("option is not null")
-    # Rows of an option are summed up first; what meets then is bounded by a page's options.
-    options = each.groupBy(*key, "option").agg(F.count("*").alias("n"), F.sum("price").alias("total"))
-    met = options.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("option", "n", "total"))).alias("all")).filter("size(all) > 1")
-    pairs = met.select("line_id", "run_id", "dimension", "all", F.posexplode("all").alias("at", "a")).select(
-        "line_id", "run_id", "dimension", "a", F.explode(F.expr("slice(all, at + 2, size(all))")).alias("b"))
+    each = prices.select(*cell, "n", "total", F.explode(F.array(*cases)).alias("c")).select(*cell, "n", "total", "c.*").filter("option is not null")
+    # Each option meets the lesser ones in a single sort; collecting the options of a group
+    # would sort all rows twice, before and after they are dealt out.
+    lesser = Window.partitionBy(*cell, "dimension", "rest").orderBy("option").rowsBetween(Window.unboundedPreceding, -1)
+    met = each.withColumn("lesser", F.collect_list(F.struct("option", "n", "total")).over(lesser))
+    pairs = met.select("line_id", "run_id", "dimension", F.struct("option", "n", "total").alias("b"), F.explode("lesser").alias("a"))
     count, ratio = F.col("a.n") * F.col("b.n"), F.col("a.n") * F.col("b.total") - F.col("b.n") * F.col("a.total")
     return pairs.groupBy("line_id", "dimension", F.col("a.option").alias("option_a"), F.col("b.option").alias("option_b")).agg(
         F.sum(count).alias("n_pairs"), F.count_distinct("run_id").alias("n_runs"), F.exp(F.sum(ratio) / F.sum(count)).alias("price_ratio"))

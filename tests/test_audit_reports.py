@@ -122,3 +122,19 @@ def test_surcharges_equal_those_of_all_pairs(spark):
     assert found == {k: (n, len(runs[k]), pytest.approx(math.exp(logs[k] / n))) for k, n in pairs.items()} != {}
     none = spark.createDataFrame(rows, "line_id long, run_id long, set long, day long, Actual_price long, " + ", ".join(f"{o} string" for o in OPTIONS)).limit(0)
     assert option_surcharges(none).collect() == []
+
+
+def test_surcharges_of_repeated_and_odd_rows(spark):
+    schema = "line_id long, run_id long, set long, day long, Actual_price long, " + ", ".join(f"{o} string" for o in OPTIONS)
+
+    def row(size, finish, price, day=1):
+        return 7, 1, 100, day, price, size, "p", None, None, finish, None
+
+    rows = [row("a", "x", 100), row("a", "x", 400), row("b", "x", 800), row("c", "x", 1600), row("b", None, 50), row(None, "x", 60),
+            row("b", "y", 800), row("c", "x", 0), row("d", "x", None), row("a", "x", 100, None), row("b", "x", 300, None)]
+    result = option_surcharges(spark.createDataFrame(rows, schema))
+    found = {tuple(r)[1:4]: (r.n_pairs, r.n_runs, r.price_ratio) for r in result.collect()}
+    assert found == {("size_id", "a", "b"): (3, 1, pytest.approx((8 * 2 * 3) ** (1 / 3))), ("size_id", "a", "c"): (2, 1, pytest.approx(8)),
+                     ("size_id", "b", "c"): (1, 1, pytest.approx(2)), ("finish_id", "x", "y"): (1, 1, pytest.approx(1))}
+    # The options that meet are gathered in one sort, not by a grouping that sorts every row twice.
+    assert "ObjectHashAggregate" not in result._jdf.queryExecution().executedPlan().toString()
