option_surcharges: parse each response once

Symptom: Most of the query's time went into reading price grids, three times as much as the responses needed.
Evidence: Numbering the price rows reads the counted responses three times, and without a written copy each time parsed all of them again: three stages with the parser, 19 to 23 task seconds each.
Fix: The counted responses are written once and read from there, as the crawl jobs do.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1773 -> 957 s, shuffle 9.66 -> 7.91 GB, spill 2.12 -> 0.00 GB, read 0.27 -> 0.36 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 969 -> 399 MB; at 6 GB of input CPU 10646 -> 4987 s, shuffle 65.55 -> 50.30 GB, spill 61.90 -> 0.38 GB, read 1.59 -> 2.17 GB, longest task 27 -> 34 s, peak JVM execution memory of a task 880 -> 988 MB; with hot keys, at 1 GB of input CPU 1408 -> 854 s, shuffle 7.76 -> 6.25 GB, spill 1.67 -> 0.00 GB, read 0.27 -> 0.34 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 928 -> 330 MB.

@@ -439,7 +439,9 @@ def price_index(spark, base_dir):
 def option_surcharges(spark, base_dir):
     """What each competitor charges for one option against another."""
     ci = CrawlInputs(spark, base_dir)
-    rows = N.crawl_prices(ci.counted_once(), keep=I.OPTIONS).join(ci.runs.select("run_id", "line_id"), "run_id")
+    # Numbering the rows reads the responses several times, so they are parsed and written once.
+    counted = ci.kept(ci.counted_once(), "counted-responses")
+    rows = N.crawl_prices(counted, keep=I.OPTIONS).join(ci.runs.select("run_id", "line_id"), "run_id")
     return I.option_surcharges(rows)
 
 

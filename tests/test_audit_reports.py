@@ -138,3 +138,7 @@ def test_surcharges_of_repeated_and_odd_rows(spark):
                      ("size_id", "b", "c"): (1, 1, pytest.approx(2)), ("finish_id", "x", "y"): (1, 1, pytest.approx(1))}
     # The options that meet are gathered in one sort, not by a grouping that sorts every row twice.
     assert "ObjectHashAggregate" not in result._jdf.queryExecution().executedPlan().toString()
+
+
+def test_surcharges_parse_responses_once(spark):
+    assert "MapInArrow" not in Q.option_surcharges(spark, FOLDER)._jdf.queryExecution().executedPlan().toString()
