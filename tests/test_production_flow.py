@@ -11,10 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewatch import queries as Q
+from pricewatch.operators import normalize as N
 from pricewatch.operators.competitors import SPEC, compare_competitors, market_lows
 from pricewatch.plans.crawl import CrawlInputs
 from pricewatch.plans.refresh import newest_good_runs, publish_crawled_prices
 from pricewatch.plans.tracking import daily_prices, digests, track_prices, with_last_price
+from pricewatch.products import Product, register, unregister
 from pricewatch.sources.tables import PRICE_ROW_COLUMNS, PRODUCT_LINES
 from pricewatch.streaming.market import read_lows, stream_market_lows
 from tests import brute
@@ -157,3 +159,26 @@ def test_competitors_are_ranked_by_their_newest_offer(spark):
 @pytest.mark.parametrize("name", ["publish_crawled_prices", "plan_recrawl", "track_production_prices", "compare_competitors"])
 def test_flows_run_over_odd_tables(spark, name):
     assert getattr(Q, name)(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd")).count() > 0
+
+
+def test_price_rows_read_only_their_fields_of_a_cell(spark):
+    before = spark.conf.get("spark.sql.maxMetadataStringLength")
+    try:
+        spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+        plan = CrawlInputs(spark, FOLDER).union_batches()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", before)
+    assert "price2_n:bigint" in plan and "irokazu_id" not in plan
+
+
+def test_rows_of_a_registered_product_may_read_any_field_of_a_cell(spark):
+    ci = CrawlInputs(spark, FOLDER)
+    expected = rows_of(ci.union_batches())
+    register(Product("poster", requests=lambda lines: lines.select("line_id"), row=lambda: {"size": F.col("c.qty_key")}))
+    try:
+        assert rows_of(ci.union_batches()) == expected
+        posters = ci.counted.withColumn("product", F.when(F.col("product") == "seal", "poster"))
+        found = N.crawl_prices(posters, "poster").select("size", "set").distinct().collect()
+        assert found and all(int(r["size"]) == r["set"] for r in found)
+    finally:
+        unregister("poster")
